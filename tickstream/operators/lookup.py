@@ -1,0 +1,33 @@
+"""Size-checked broadcast of small lookup sides.
+
+Broadcasting a table is only safe when its size is bounded. Lookup tables
+here (the watchlist, per-symbol or per-second dimension tables) are bounded
+by the number of symbols or by the data period, not by the number of trades,
+but the bound is still checked at planning time: the side is broadcast only
+when Catalyst's size estimate is below ``limit_bytes``; otherwise it is left
+to a shuffle join, which scales with any size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_size_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, if available."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def small_side(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is within the limit."""
+    size = estimated_size_bytes(df)
+    if size is not None and size <= limit_bytes:
+        return F.broadcast(df)
+    return df
