@@ -20,3 +20,27 @@ def daily_symbol_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve measures per symbol and UTC trade date."""
     trades = R.valid_trades(T.trade_records(spark, tables_dir))
     return S.daily_symbol_summary(trades).select("symbol", "trade_date", *M.SUMMARY_COLUMNS)
+
+
+def partial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mergeable per-symbol, per-hour partial summaries of topic trades."""
+    trades = R.valid_trades(T.trade_records(spark, tables_dir))
+    return S.hourly_partials(trades).select("symbol", "hour_start", *M.PARTIAL_COLUMNS)
+
+
+def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly partials merged into finished per-symbol daily summaries."""
+    partials = partial_summary(spark, tables_dir)
+    return S.merge_hourly_to_daily(partials).select("symbol", "trade_date", *M.SUMMARY_COLUMNS)
+
+
+def arrival_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last-arrived trade time and first volume over count per symbol."""
+    trades = R.valid_trades(T.trade_records(spark, tables_dir))
+    return S.arrival_order_stats(trades)
+
+
+def interval_summary_arrival(spark: SparkSession, tables_dir: str, width_ms: int = 60_000) -> DataFrame:
+    """The twelve measures per symbol and arrival-time window."""
+    trades = R.valid_trades(T.trade_records(spark, tables_dir))
+    return S.interval_summary_by_arrival(trades, width_ms)
