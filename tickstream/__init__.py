@@ -8,3 +8,18 @@ expressions; all heavy work runs inside Spark.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Pickle this package's functions by value when Spark ships them to
+    Python workers, so executors need pandas but not this package."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

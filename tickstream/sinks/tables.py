@@ -95,13 +95,33 @@ def upsert(
     return write_version(merged, root, partition_by)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` into ``path``, replacing only the partitions it holds."""
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str],
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    spread_by: list[str] | None = None,
+) -> None:
+    """Write ``df`` into ``path``, replacing only the partitions it holds.
+
+    Rows are first hash-partitioned by the partition columns (plus
+    ``spread_by``, to allow several files per table partition) so each table
+    partition is written by as many tasks, and files, as there are distinct
+    ``spread_by`` values -- one by default -- instead of one file per task.
+    """
     spark = df.sparkSession
+    keys = [*partition_by, *(spread_by or [])]
+    df = df.repartition(*keys).sortWithinPartitions(*partition_by)
+    if spread_by:
+        df = df.drop(*spread_by)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.format(fmt).save(path)
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
