@@ -43,10 +43,9 @@ FRAME_JSON_DDL = "type string, data array<string>, _corrupt string"
 ARCHIVE_CSV_DDL = "price string, symbol string, ts_ms string, volume string"
 ARCHIVE_CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
-# A plain decimal or scientific number, optionally padded with white space.
-FINITE_NUMBER_RE = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# NaN and infinities, quoted or not (the JSON reader re-quotes bare NaN).
-NON_FINITE_RE = r'(?i)^\s*"?\s*[+-]?(nan|inf|infinity)\s*"?\s*$'
+# Characters a plain decimal or scientific number may contain (with padding);
+# anything else (hex, type suffixes, words) makes the text "not a number".
+NUMBER_CHARS = "0123456789.eE+- \t"
 # Quoted CSV sections, removed before counting the fields of a line.
 CSV_QUOTED_RE = r'"([^"]|"")*"'
 BLANK_LINE_RE = r"^\s*$"
@@ -56,16 +55,27 @@ FRAME_REASONS = ("unparseable_frame", "null_element")
 ARCHIVE_REASONS = ("short_line", "empty_symbol", "bad_number", "non_finite")
 
 
+def _unquoted(text: Column) -> Column:
+    # The JSON reader re-quotes bare NaN and infinities when it hands a
+    # number over as text; drop the quotes so they parse.
+    return F.translate(text, '"', "")
+
+
+def _only_number_chars(text: Column) -> Column:
+    return F.translate(text, NUMBER_CHARS, "") == F.lit("")
+
+
 def _double_status(text: Column) -> tuple[Column, Column]:
     """Return (value, status) for a numeric text; status is one of
-    'missing', 'ok', 'bad_number', 'non_finite'."""
-    value = text.try_cast("double")
-    finite_text = text.rlike(FINITE_NUMBER_RE)
-    is_finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    'missing', 'ok', 'bad_number', 'non_finite'. Checks are character
+    translations and casts, all code-generated (no regular expressions)."""
+    bare = _unquoted(text)
+    value = bare.try_cast("double")
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     status = (
         F.when(text.isNull(), F.lit("missing"))
-        .when(finite_text & value.isNotNull() & is_finite, F.lit("ok"))
-        .when(text.rlike(NON_FINITE_RE) | (finite_text & value.isNotNull()), F.lit("non_finite"))
+        .when(value.isNotNull() & finite & _only_number_chars(bare), F.lit("ok"))
+        .when(value.isNotNull() & ~finite, F.lit("non_finite"))
         .otherwise(F.lit("bad_number"))
     )
     return value, status
@@ -73,50 +83,23 @@ def _double_status(text: Column) -> tuple[Column, Column]:
 
 def _integral_status(text: Column) -> tuple[Column, Column]:
     """Return (bigint value, status) for an integral numeric text; a
-    fractional or out-of-range value is 'bad_number'."""
-    exact = text.try_cast("decimal(38,18)")
-    as_long = exact.try_cast("bigint")
+    fractional or out-of-range value is 'bad_number'. Plain integers take a
+    direct cast; other spellings (``5.0``, ``1.7E12``) go through an exact
+    decimal."""
+    bare = _unquoted(text)
+    direct = bare.try_cast("bigint")
+    exact = F.when(direct.isNull(), bare.try_cast("decimal(38,18)"))
+    as_long = F.coalesce(direct, F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+    as_double = bare.try_cast("double")
     status = (
         F.when(text.isNull(), F.lit("missing"))
-        .when(text.rlike(NON_FINITE_RE), F.lit("non_finite"))
-        .when(
-            text.rlike(FINITE_NUMBER_RE)
-            & exact.isNotNull()
-            & (exact == F.floor(exact))
-            & as_long.isNotNull(),
-            F.lit("ok"),
-        )
+        .when(as_long.isNotNull() & _only_number_chars(bare), F.lit("ok"))
+        .when(F.isnan(as_double) | (F.abs(as_double) == F.lit(float("inf"))), F.lit("non_finite"))
         .otherwise(F.lit("bad_number"))
     )
     return as_long, status
 
 
-def _trade_columns(parsed: Column, raw: Column, strict: bool) -> dict[str, Column]:
-    """Typed trade columns and the bad-object reason from a parsed struct."""
-    price, p_status = _double_status(parsed["p"])
-    volume, v_status = _double_status(parsed["v"])
-    ts_ms, t_status = _integral_status(parsed["t"])
-    statuses = [p_status, v_status, t_status]
-    symbol = parsed["s"]
-
-    reason = (
-        F.when(raw.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("unparseable"))
-        .when(symbol.isNull() | (symbol == F.lit("")), F.lit("missing_symbol"))
-        .when(_any_eq(statuses, "bad_number"), F.lit("bad_number"))
-        .when(_any_eq(statuses, "non_finite"), F.lit("non_finite"))
-    )
-    if strict:
-        reason = reason.when(_any_eq(statuses, "missing"), F.lit("missing_number"))
-    good = reason.isNull()
-    return {
-        "price": F.when(good, F.coalesce(price, F.lit(0.0))),
-        "symbol": F.when(good, symbol),
-        "ts_ms": F.when(good, F.coalesce(ts_ms, F.lit(0).cast("bigint"))),
-        "volume": F.when(good, F.coalesce(volume, F.lit(0.0))),
-        "reason": reason,
-    }
-
-
 def _any_eq(cols: list[Column], value: str) -> Column:
     cond = F.lit(False)
     for c in cols:
@@ -124,6 +107,17 @@ def _any_eq(cols: list[Column], value: str) -> Column:
     return cond
 
 
+def _parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name`` through a one-row generator.
+
+    Filters on decoded values are otherwise pushed by the optimizer below
+    any repartitioning, all the way to the scan, with the parser inlined at
+    every reference. A generator's output is a barrier to that, so each
+    value is parsed once, after the rows have been spread over tasks.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(parsed.alias(name)))))
+
+
 def with_trade_decoded(
     df: DataFrame, value_col: str = "value", strict: bool = False, prefix: str = ""
 ) -> DataFrame:
@@ -133,12 +127,40 @@ def with_trade_decoded(
     null. With ``strict=True`` a missing or null number is the reason
     ``missing_number`` instead of 0. ``prefix`` names the added columns.
     """
-    parsed_name = f"__{prefix}trade_json"
-    df = df.withColumn(parsed_name, F.from_json(F.col(value_col), TRADE_JSON_DDL, JSON_OPTIONS))
-    cols = _trade_columns(F.col(parsed_name), F.col(value_col), strict)
-    for name, expr in cols.items():
-        df = df.withColumn(prefix + name, expr)
-    return df.drop(parsed_name)
+    raw = F.col(value_col)
+    j = f"__{prefix}trade_json"
+    df = _parse_once(df, j, F.from_json(raw, TRADE_JSON_DDL, JSON_OPTIONS))
+    parsed = F.col(j)
+    price, p_status = _double_status(parsed["p"])
+    volume, v_status = _double_status(parsed["v"])
+    ts_ms, t_status = _integral_status(parsed["t"])
+    st = {"p": p_status, "v": v_status, "t": t_status}
+    val = {"p": price, "v": volume, "t": ts_ms}
+    df = df.select("*", *[c.alias(f"__{prefix}{k}_st") for k, c in st.items()], *[
+        c.alias(f"__{prefix}{k}_val") for k, c in val.items()
+    ])
+    statuses = [F.col(f"__{prefix}{k}_st") for k in st]
+    symbol = parsed["s"]
+    reason = (
+        F.when(raw.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("unparseable"))
+        .when(symbol.isNull() | (symbol == F.lit("")), F.lit("missing_symbol"))
+        .when(_any_eq(statuses, "bad_number"), F.lit("bad_number"))
+        .when(_any_eq(statuses, "non_finite"), F.lit("non_finite"))
+    )
+    if strict:
+        reason = reason.when(_any_eq(statuses, "missing"), F.lit("missing_number"))
+    r = prefix + "reason"
+    df = df.withColumn(r, reason)
+    good = F.col(r).isNull()
+    temps = [j, *[f"__{prefix}{k}_{x}" for k in st for x in ("st", "val")]]
+    return df.select(
+        *[c for c in df.columns if c != r and c not in temps],
+        F.when(good, F.coalesce(F.col(f"__{prefix}p_val"), F.lit(0.0))).alias(prefix + "price"),
+        F.when(good, symbol).alias(prefix + "symbol"),
+        F.when(good, F.coalesce(F.col(f"__{prefix}t_val"), F.lit(0).cast("bigint"))).alias(prefix + "ts_ms"),
+        F.when(good, F.coalesce(F.col(f"__{prefix}v_val"), F.lit(0.0))).alias(prefix + "volume"),
+        F.col(r),
+    )
 
 
 def with_frame_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -150,19 +172,21 @@ def with_frame_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``null_element``, null when good) and ``kept`` (good with elements).
     The frame ``type`` never decides whether a frame is kept.
     """
+    raw = F.col(value_col)
+    df = _parse_once(df, "__frame_json", F.from_json(raw, FRAME_JSON_DDL, JSON_OPTIONS))
     parsed = F.col("__frame_json")
-    df = df.withColumn("__frame_json", F.from_json(F.col(value_col), FRAME_JSON_DDL, JSON_OPTIONS))
-    unparseable = F.col(value_col).isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull()
-    has_null = F.coalesce(F.exists(parsed["data"], lambda x: x.isNull()), F.lit(False))
-    reason = F.when(unparseable, F.lit("unparseable_frame")).when(has_null, F.lit("null_element"))
-    good = reason.isNull()
+    unparseable = raw.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull()
+    has_null = F.coalesce(F.exists(parsed["data"], lambda e: e.isNull()), F.lit(False))
+    df = df.withColumn(
+        "frame_reason", F.when(unparseable, F.lit("unparseable_frame")).when(has_null, F.lit("null_element"))
+    )
+    good = F.col("frame_reason").isNull()
     n_elements = F.when(good, F.coalesce(F.size(parsed["data"]), F.lit(0))).cast("int")
     return (
-        df.withColumn("frame_reason", reason)
-        .withColumn("type", F.when(good, parsed["type"]))
+        df.withColumn("type", F.when(good, parsed["type"]))
         .withColumn("data", F.when(good, parsed["data"]))
         .withColumn("n_elements", n_elements)
-        .withColumn("kept", good & (n_elements > 0))
+        .withColumn("kept", good & (F.col("n_elements") > 0))
         .drop("__frame_json")
     )
 
@@ -177,15 +201,20 @@ def with_archive_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     :func:`is_blank_line`.
     """
     value = F.col(value_col)
+    df = _parse_once(df, "__csv", F.from_csv(value, ARCHIVE_CSV_DDL, ARCHIVE_CSV_OPTIONS))
     parsed = F.col("__csv")
-    df = df.withColumn("__csv", F.from_csv(value, ARCHIVE_CSV_DDL, ARCHIVE_CSV_OPTIONS))
     n_fields = F.size(F.split(F.regexp_replace(value, CSV_QUOTED_RE, ""), ",", -1))
     # An empty numeric field is not a number here (unlike JSON, where a
     # missing number counts as 0).
     price, p_status = _double_status(F.coalesce(parsed["price"], F.lit("")))
     volume, v_status = _double_status(F.coalesce(parsed["volume"], F.lit("")))
     ts_ms, t_status = _integral_status(F.coalesce(parsed["ts_ms"], F.lit("")))
-    statuses = [p_status, v_status, t_status]
+    df = df.select(
+        "*",
+        p_status.alias("__p_st"), v_status.alias("__v_st"), t_status.alias("__t_st"),
+        price.alias("__p_val"), volume.alias("__v_val"), ts_ms.alias("__t_val"),
+    )
+    statuses = [F.col("__p_st"), F.col("__v_st"), F.col("__t_st")]
     symbol = parsed["symbol"]
     reason = (
         F.when(value.isNull() | (n_fields < 4), F.lit("short_line"))
@@ -193,14 +222,16 @@ def with_archive_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(_any_eq(statuses, "bad_number"), F.lit("bad_number"))
         .when(_any_eq(statuses, "non_finite"), F.lit("non_finite"))
     )
-    good = reason.isNull()
-    return (
-        df.withColumn("price", F.when(good, price))
-        .withColumn("symbol", F.when(good, symbol))
-        .withColumn("ts_ms", F.when(good, ts_ms))
-        .withColumn("volume", F.when(good, volume))
-        .withColumn("reason", reason)
-        .drop("__csv")
+    df = df.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    temps = ["__csv", "__p_st", "__v_st", "__t_st", "__p_val", "__v_val", "__t_val"]
+    return df.select(
+        *[c for c in df.columns if c != "reason" and c not in temps],
+        F.when(good, F.col("__p_val")).alias("price"),
+        F.when(good, symbol).alias("symbol"),
+        F.when(good, F.col("__t_val")).alias("ts_ms"),
+        F.when(good, F.col("__v_val")).alias("volume"),
+        F.col("reason"),
     )
 
 

@@ -362,3 +362,174 @@ def price_outliers(trades: DataFrame, threshold: float = 0.05) -> DataFrame:
         .select("topic", "partition", "offset", "symbol", "ts_ms", "price", "median", "deviation")
     )
 
+
+
+def _records_sql(body: str) -> str:
+    from tickstream.operators.records import DECODED_RECORDS_SQL
+
+    return "WITH " + DECODED_RECORDS_SQL + body
+
+
+# DuckDB reference SQL for the reports above, over the ``trade_records`` and
+# ``watchlist`` views (valid trades as decoded by DECODED_RECORDS_SQL).
+_DATE = "DATE '1970-01-01' + CAST(ts_ms // 86400000 AS INTEGER)"
+_CLASSED = """, classed AS (
+  SELECT t.*, coalesce(w.asset_class, 'unlisted') AS asset_class
+  FROM valid_trades t LEFT JOIN (SELECT DISTINCT symbol, asset_class FROM watchlist) w USING (symbol)
+)
+"""
+
+ZERO_NEGATIVE_VOLUME_SQL = _records_sql(
+    """
+SELECT symbol, count(*) AS n_trades, count(*) FILTER (WHERE volume = 0) AS n_zero,
+       count(*) FILTER (WHERE volume < 0) AS n_negative, min(volume) AS min_volume
+FROM valid_trades GROUP BY symbol HAVING count(*) FILTER (WHERE volume <= 0) > 0
+"""
+)
+
+UNSUBSCRIBED_SYMBOLS_SQL = _records_sql(
+    """
+SELECT symbol, count(*) AS n_trades, sum(price * volume) AS value_total,
+       min(ts_ms) AS ts_first, max(ts_ms) AS ts_last
+FROM valid_trades WHERE symbol NOT IN (SELECT symbol FROM watchlist) GROUP BY symbol
+"""
+)
+
+WATCHLIST_COVERAGE_DAILY_SQL = _records_sql(
+    f"""
+, per_day AS (
+  SELECT symbol, {_DATE} AS trade_date, count(*) AS n, max(ts_ms) AS last_ts_ms
+  FROM valid_trades WHERE symbol IN (SELECT symbol FROM watchlist) GROUP BY ALL
+),
+grid AS (
+  SELECT w.symbol, CAST(d AS DATE) AS trade_date
+  FROM (SELECT DISTINCT symbol FROM watchlist) w,
+       generate_series(DATE '2025-11-03', DATE '2025-11-16', INTERVAL 1 DAY) g(d)
+)
+SELECT g.symbol, g.trade_date, coalesce(p.n, 0) AS n_trades, p.last_ts_ms
+FROM grid g LEFT JOIN per_day p USING (symbol, trade_date)
+"""
+)
+
+FEED_THROUGHPUT_SQL = _records_sql(
+    """
+SELECT arrival_ms // 1000 AS arrival_second, count(*) AS n_records,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(DISTINCT symbol) FILTER (WHERE reason IS NULL) AS n_symbols,
+       max(arrival_ms - ts_ms) FILTER (WHERE reason IS NULL) AS max_lag_ms
+FROM decoded_records GROUP BY ALL
+"""
+)
+
+LATE_TRADE_REPORT_SQL = _records_sql(
+    f"""
+SELECT symbol, {_DATE} AS trade_date, count(*) AS n_trades,
+       count(*) FILTER (WHERE arrival_ms - ts_ms > 5000) AS n_late,
+       count(*) FILTER (WHERE arrival_ms - ts_ms < 0) AS n_early,
+       max(arrival_ms - ts_ms) AS max_lag_ms
+FROM valid_trades GROUP BY ALL
+"""
+)
+
+VWAP_DAILY_SQL = _records_sql(
+    f"""
+SELECT symbol, {_DATE} AS trade_date, sum(volume) AS volume_total, sum(price * volume) AS value_total,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap
+FROM valid_trades GROUP BY ALL
+"""
+)
+
+OHLCV_1M_SQL = _records_sql(
+    """
+SELECT symbol, (ts_ms // 60000) * 60000 AS minute_start,
+       arg_min(price, (ts_ms, arrival_ms, topic, "partition", "offset")) AS open,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, (ts_ms, arrival_ms, topic, "partition", "offset")) AS close,
+       sum(volume) AS volume, count(*) AS n_trades,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap
+FROM valid_trades GROUP BY ALL
+"""
+)
+
+TOP_SYMBOLS_DAILY_SQL = _records_sql(
+    f"""
+, per_day AS (
+  SELECT {_DATE} AS trade_date, symbol, sum(price * volume) AS value_total FROM valid_trades GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY value_total DESC, symbol) AS rank
+  FROM per_day
+)
+SELECT trade_date, CAST(rank AS INTEGER) AS rank, symbol, value_total FROM ranked WHERE rank <= 10
+"""
+)
+
+ASSET_CLASS_ROLLUP_SQL = _records_sql(
+    _CLASSED
+    + """
+SELECT CAST(2 - grouping(asset_class) - grouping(symbol) AS INTEGER) AS level, asset_class, symbol,
+       count(*) AS n_trades, sum(volume) AS volume_total, sum(price * volume) AS value_total
+FROM classed GROUP BY ROLLUP (asset_class, symbol)
+"""
+)
+
+HOURLY_CUBE_SQL = _records_sql(
+    _CLASSED
+    + """
+SELECT CAST(grouping(asset_class) + 2 * grouping(hour_of_day) AS INTEGER) AS "grouping", asset_class,
+       hour_of_day, count(*) AS n_trades, sum(price * volume) AS value_total
+FROM (SELECT *, CAST((ts_ms // 3600000) % 24 AS INTEGER) AS hour_of_day FROM classed)
+GROUP BY CUBE (asset_class, hour_of_day)
+"""
+)
+
+TRADE_SIZE_HISTOGRAM_SQL = _records_sql(
+    _CLASSED
+    + """
+SELECT asset_class, CASE WHEN volume > 0 THEN CAST(floor(log10(volume)) AS INTEGER) END AS bucket,
+       count(*) AS n_trades, sum(price * volume) AS value_total
+FROM classed GROUP BY ALL
+"""
+)
+
+SLIDING_WINDOW_SUMMARY_SQL = _records_sql(
+    """
+, fanned AS (
+  SELECT symbol, price, volume, (ts_ms // 60000) * 60000 - k * 60000 AS window_ms
+  FROM valid_trades, range(5) r(k)
+)
+SELECT make_timestamp(window_ms * 1000) AS window_start, symbol, count(*) AS n_trades,
+       sum(volume) AS volume_total, sum(price * volume) AS value_total,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap
+FROM fanned GROUP BY window_ms, symbol
+"""
+)
+
+TOP_TRADES_BY_VALUE_SQL = _records_sql(
+    """
+, ranked AS (
+  SELECT *, price * volume AS trade_value,
+         row_number() OVER (ORDER BY price * volume DESC, arrival_ms, topic, "partition", "offset") AS rk
+  FROM valid_trades
+)
+SELECT CAST(rk AS INTEGER) AS rank, topic, "partition", "offset", symbol, price, volume, trade_value AS value
+FROM ranked WHERE rk <= 100
+"""
+)
+
+LAG_QUANTILES_SQL = _records_sql(
+    """
+, lags AS (
+  SELECT symbol, arrival_ms - ts_ms AS lag,
+         row_number() OVER (PARTITION BY symbol ORDER BY arrival_ms - ts_ms) AS rn,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM valid_trades
+)
+SELECT symbol, any_value(n) AS n_trades,
+       max(lag) FILTER (WHERE rn = greatest(1, ceil(0.5 * n))) AS p50,
+       max(lag) FILTER (WHERE rn = greatest(1, ceil(0.95 * n))) AS p95,
+       max(lag) FILTER (WHERE rn = greatest(1, ceil(0.99 * n))) AS p99,
+       max(lag) AS max_lag
+FROM lags GROUP BY symbol
+"""
+)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tickstream.functions import measures as M
 from tickstream.functions.decode import is_blank_line, with_archive_decoded
 from tickstream.functions.timecols import utc_date
+from tickstream.operators.parallel import spread
 
 TUPLE = ["symbol", "ts_ms", "price", "volume"]
 
 
 def archive_decode(lines: DataFrame) -> DataFrame:
     """Every non-blank archive line as a typed trade or a bad-line reason."""
-    non_blank = lines.where(~is_blank_line(F.col("value")))
+    non_blank = spread(lines).where(~is_blank_line(F.col("value")))
     return with_archive_decoded(non_blank).select(
         "path", "line_no", "price", "symbol", "ts_ms", "volume", "reason"
     )

@@ -145,3 +145,67 @@ def legacy_docs_hourly(docs: DataFrame) -> DataFrame:
             F.max("price.max").alias("price_max"),
         )
     )
+
+
+# DuckDB reference SQL over the ``summary_docs`` view.
+LEGACY_DOC_FLATTEN_SQL = """
+SELECT _id, collection, symbol, CAST(numberOfTrades AS BIGINT) AS n_trades,
+       volume.total AS volume_total, volume.min AS volume_min, volume.max AS volume_max,
+       volume.avg AS volume_avg, price.total AS price_total, price.min AS price_min,
+       price.max AS price_max, price.avg AS price_avg, "timestamp".first AS ts_first,
+       "timestamp".last AS ts_last, "timestamp".avg AS ts_avg, created_at
+FROM summary_docs
+"""
+
+LEGACY_DOC_AUDIT_SQL = """
+WITH f AS (
+  SELECT _id, collection, symbol,
+    coalesce(volume.avg < volume.min OR volume.avg > volume.max, false) AS volume_avg_out,
+    coalesce(price.avg < price.min OR price.avg > price.max, false) AS price_avg_out,
+    coalesce("timestamp".first > "timestamp".avg OR "timestamp".avg > "timestamp".last, false) AS ts_order,
+    numberOfTrades IS NULL OR numberOfTrades < 1 AS bad_count,
+    price IS NULL OR price.total IS NULL OR price.min IS NULL OR price.max IS NULL OR price.avg IS NULL AS missing
+  FROM summary_docs
+)
+SELECT * FROM f WHERE volume_avg_out OR price_avg_out OR ts_order OR bad_count OR missing
+"""
+
+LEGACY_DOC_RERUN_DEDUP_SQL = """
+SELECT arg_min(_id, (created_at, _id)) AS _id, collection, symbol, min(created_at) AS created_at,
+       count(*) AS n_copies, max(created_at) AS last_created_at
+FROM summary_docs GROUP BY collection, symbol, volume, price, "timestamp", numberOfTrades
+"""
+
+LATEST_DOC_PER_SYMBOL_SQL = """
+SELECT collection, symbol, arg_max(_id, (created_at, _id)) AS _id, max(created_at) AS created_at,
+       count(*) AS n_docs
+FROM summary_docs WHERE symbol IS NOT NULL GROUP BY collection, symbol
+"""
+
+DOC_WRITE_LAG_SQL = """
+WITH l AS (
+  SELECT collection, created_at - "timestamp".last AS lag FROM summary_docs WHERE "timestamp".last IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY collection ORDER BY lag) AS rn,
+         count(*) OVER (PARTITION BY collection) AS n
+  FROM l
+)
+SELECT collection, any_value(n) AS n_docs,
+       max(lag) FILTER (WHERE rn = greatest(1, ceil(0.5 * n))) AS p50,
+       max(lag) FILTER (WHERE rn = greatest(1, ceil(0.99 * n))) AS p99,
+       max(lag) AS max_lag, count(*) FILTER (WHERE lag < 0) AS n_negative
+FROM r GROUP BY collection
+"""
+
+LEGACY_DOCS_HOURLY_SQL = """
+WITH firsts AS (
+  SELECT arg_min(_id, (created_at, _id)) AS _id
+  FROM summary_docs WHERE collection = 'trades_aggregations'
+  GROUP BY collection, symbol, volume, price, "timestamp", numberOfTrades
+)
+SELECT symbol, (created_at // 3600000) * 3600000 AS hour_start, count(*) AS n_docs,
+       CAST(sum(numberOfTrades) AS BIGINT) AS reported_trades, sum(volume.total) AS volume_total,
+       min(price.min) AS price_min, max(price.max) AS price_max
+FROM summary_docs JOIN firsts USING (_id) GROUP BY ALL
+"""

@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.decode import with_trade_decoded
 from tickstream.functions.timecols import epoch_ms
+from tickstream.operators.parallel import spread
 
 IDENTITY = ["topic", "partition", "offset"]
 TRADE_COLUMNS = ["price", "symbol", "ts_ms", "volume"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record identity (copies landed twice removed)."""
-    return records.dropDuplicates(IDENTITY)
+    """One row per record identity (copies landed twice removed).
+
+    Rows sharing an identity are whole copies, so removing duplicate rows
+    of the projected columns (which include the identity) removes exactly
+    the copies. This runs as a hash aggregation keyed on the columns, and
+    when the rows are already hash-partitioned by identity (see
+    :func:`tickstream.operators.parallel.spread`) it needs no new shuffle.
+    """
+    return records.distinct()
 
 
 def decoded_records(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -30,7 +38,7 @@ def decoded_records(records: DataFrame, strict: bool = False) -> DataFrame:
     Columns: ``topic, partition, offset, key, price, symbol, ts_ms, volume,
     arrival_ms, bad``. For a bad record the four trade values are null.
     """
-    decoded = with_trade_decoded(records, strict=strict).select(
+    decoded = with_trade_decoded(spread(records, IDENTITY), strict=strict).select(
         *IDENTITY,
         "key",
         *TRADE_COLUMNS,
@@ -47,7 +55,7 @@ def valid_trades(records: DataFrame, extra: tuple[str, ...] = (), strict: bool =
     ``extra`` source columns (e.g. ``key``, ``timestamp``). Bad records are
     filtered before the deduplication shuffle.
     """
-    decoded = with_trade_decoded(records, strict=strict)
+    decoded = with_trade_decoded(spread(records, IDENTITY), strict=strict)
     good = decoded.where(F.col("reason").isNull()).select(
         *IDENTITY,
         *TRADE_COLUMNS,
@@ -67,7 +75,7 @@ def record_quarantine(records: DataFrame) -> DataFrame:
 
     Columns: ``topic, partition, offset, raw, reason, arrival_ms``.
     """
-    decoded = with_trade_decoded(records).where(F.col("reason").isNotNull())
+    decoded = with_trade_decoded(spread(records, IDENTITY)).where(F.col("reason").isNotNull())
     return distinct_records(
         decoded.select(
             *IDENTITY,
@@ -242,7 +250,8 @@ decoded_records AS (
          CASE WHEN reason IS NULL THEN s_txt END AS symbol,
          CASE WHEN reason IS NULL THEN coalesce(CAST(t_dec AS BIGINT), 0) END AS ts_ms,
          CASE WHEN reason IS NULL THEN coalesce(v_d, 0.0) END AS volume,
-         reason
+         reason,
+         p_txt IS NULL OR v_txt IS NULL OR t_txt IS NULL AS any_missing
   FROM classified
 ),
 valid_trades AS (SELECT * FROM decoded_records WHERE reason IS NULL)
@@ -321,3 +330,21 @@ SELECT topic, "partition", CAST(n_records AS BIGINT) AS n_records,
        n_keys, top_key, top_key_records
 FROM p
 """
+
+TRADE_DECODE_STRICT_SQL = (
+    "WITH "
+    + DECODED_RECORDS_SQL
+    + """
+SELECT topic, "partition", "offset", price, symbol, ts_ms, volume
+FROM valid_trades WHERE NOT any_missing
+"""
+)
+
+WATCHLIST_FILTER_SQL = (
+    "WITH "
+    + DECODED_RECORDS_SQL
+    + """
+SELECT topic, "partition", "offset", price, symbol, ts_ms, volume
+FROM valid_trades WHERE symbol IN (SELECT symbol FROM watchlist)
+"""
+)

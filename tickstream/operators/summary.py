@@ -111,3 +111,38 @@ DAILY_SYMBOL_SUMMARY_SQL = _records_sql(
     + SUMMARY_MEASURES_SQL
     + "FROM valid_trades GROUP BY ALL"
 )
+
+PARTIAL_SUMMARY_SQL = _records_sql(
+    """
+SELECT symbol, (ts_ms // 3600000) * 3600000 AS hour_start, count(*) AS n,
+       sum(volume) AS volume_sum, min(volume) AS volume_min, max(volume) AS volume_max,
+       sum(price) AS price_sum, sum(price * volume) AS notional_sum,
+       min(price) AS price_min, max(price) AS price_max, min(ts_ms) AS ts_min, max(ts_ms) AS ts_max,
+       CAST(sum(CAST(ts_ms AS HUGEINT)) AS DECIMAL(38,0)) AS ts_sum
+FROM valid_trades GROUP BY ALL
+"""
+)
+
+MERGE_SUMMARIES_SQL = _records_sql(
+    "SELECT symbol, DATE '1970-01-01' + CAST(ts_ms // 86400000 AS INTEGER) AS trade_date,"
+    + SUMMARY_MEASURES_SQL
+    + "FROM valid_trades GROUP BY ALL"
+)
+
+ARRIVAL_ORDER_STATS_SQL = _records_sql(
+    """
+SELECT symbol, count(*) AS n_trades,
+       arg_max(ts_ms, (arrival_ms, topic, "partition", "offset")) AS ts_last_arrived,
+       arg_min(volume, (arrival_ms, topic, "partition", "offset")) / count(*) AS first_volume_over_n
+FROM valid_trades GROUP BY symbol
+"""
+)
+
+INTERVAL_SUMMARY_ARRIVAL_SQL = _records_sql(
+    """
+SELECT make_timestamp((arrival_ms // 60000) * 60000 * 1000) AS window_start,
+       make_timestamp(((arrival_ms // 60000) * 60000 + 60000) * 1000) AS window_end,
+       symbol,"""
+    + SUMMARY_MEASURES_SQL
+    + "FROM valid_trades GROUP BY ALL"
+)
