@@ -7,10 +7,11 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_query
 from tickstream.operators import analytics as A
+from tickstream.operators import archive as AR
 from tickstream.operators import legacy as L
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
-from tickstream.plans import analytics_jobs, legacy_jobs, record_jobs, summary_jobs
+from tickstream.plans import analytics_jobs, archive_jobs, legacy_jobs, record_jobs, summary_jobs
 
 # job, reference SQL, key columns
 CASES = {
@@ -69,6 +70,15 @@ CASES = {
     "latest_doc_per_symbol": (legacy_jobs.latest_doc_per_symbol, L.LATEST_DOC_PER_SYMBOL_SQL, ["collection", "symbol"]),
     "doc_write_lag": (legacy_jobs.doc_write_lag, L.DOC_WRITE_LAG_SQL, ["collection"]),
     "legacy_docs_hourly": (legacy_jobs.legacy_docs_hourly, L.LEGACY_DOCS_HOURLY_SQL, ["symbol", "hour_start"]),
+    "archive_decode": (archive_jobs.archive_decode, AR.ARCHIVE_DECODE_SQL, ["path", "line_no"]),
+    "archive_symbol_summary": (archive_jobs.archive_symbol_summary, AR.ARCHIVE_SYMBOL_SUMMARY_SQL, ["symbol"]),
+    "archive_replay_files": (archive_jobs.archive_replay_files, AR.ARCHIVE_REPLAY_FILES_SQL, ["path"]),
+    "archive_vs_topic_daily": (
+        archive_jobs.archive_vs_topic_daily,
+        AR.ARCHIVE_VS_TOPIC_DAILY_SQL,
+        ["symbol", "trade_date"],
+    ),
+    "archive_compaction": (archive_jobs.archive_compaction, AR.ARCHIVE_COMPACTION_SQL, ["path", "line_no"]),
 }
 
 

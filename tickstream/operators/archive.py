@@ -144,3 +144,114 @@ def archive_vs_topic_daily(archive: DataFrame, topic: DataFrame) -> DataFrame:
         F.coalesce("volume_topic", F.lit(0.0)).alias("volume_topic"),
         (nt - na).alias("diff_n"),
     )
+
+
+# DuckDB reference SQL for archive lines over the ``archive_lines`` view:
+# fields split by a quote-aware pattern, quotes undone, numbers checked the
+# same way as the decoder above. Yields ``decoded_lines``.
+DECODED_LINES_SQL = r"""
+csv_lines AS (
+  SELECT path, line_no, value FROM archive_lines WHERE NOT regexp_full_match(value, '\s*')
+),
+csv_split AS (
+  SELECT *,
+    length(regexp_replace(value, '"([^"]|"")*"', '', 'g'))
+      - length(replace(regexp_replace(value, '"([^"]|"")*"', '', 'g'), ',', '')) + 1 AS n_fields,
+    regexp_extract(value,
+      '^("(?:[^"]|"")*"|[^,]*),("(?:[^"]|"")*"|[^,]*),("(?:[^"]|"")*"|[^,]*),("(?:[^"]|"")*"|[^,]*)',
+      ['f_price', 'f_symbol', 'f_ts', 'f_volume']) AS m
+  FROM csv_lines
+),
+csv_fields AS (
+  SELECT path, line_no, value, n_fields,
+    list_transform([m.f_price, m.f_symbol, m.f_ts, m.f_volume],
+      lambda x: CASE WHEN x LIKE '"%"' AND length(x) >= 2 THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+  FROM csv_split
+),
+csv_nums AS (
+  SELECT *, f[1] AS p_txt, f[2] AS s_txt, f[3] AS t_txt, f[4] AS v_txt,
+    TRY_CAST(f[1] AS DOUBLE) AS p_d, TRY_CAST(f[4] AS DOUBLE) AS v_d, TRY_CAST(f[3] AS DOUBLE) AS t_d,
+    TRY_CAST(f[3] AS DECIMAL(38,18)) AS t_dec
+  FROM csv_fields
+),
+csv_classified AS (
+  SELECT *,
+    CASE
+      WHEN n_fields < 4 THEN 'short_line'
+      WHEN s_txt IS NULL OR s_txt = '' THEN 'empty_symbol'
+      WHEN NOT regexp_full_match(coalesce(p_txt, ''), '[0-9.eE+\- \t]+') AND NOT (p_d IS NOT NULL AND NOT isfinite(p_d))
+        OR p_d IS NULL THEN 'bad_number'
+      WHEN NOT regexp_full_match(coalesce(v_txt, ''), '[0-9.eE+\- \t]+') AND NOT (v_d IS NOT NULL AND NOT isfinite(v_d))
+        OR v_d IS NULL THEN 'bad_number'
+      WHEN (t_d IS NULL OR isfinite(t_d))
+        AND (NOT regexp_full_match(coalesce(t_txt, ''), '[0-9.eE+\- \t]+') OR t_dec IS NULL OR t_dec <> floor(t_dec))
+        THEN 'bad_number'
+      WHEN NOT isfinite(p_d) OR NOT isfinite(v_d) OR NOT isfinite(t_d) THEN 'non_finite'
+    END AS reason
+  FROM csv_nums
+),
+decoded_lines AS (
+  SELECT path, line_no,
+    CASE WHEN reason IS NULL THEN p_d END AS price,
+    CASE WHEN reason IS NULL THEN s_txt END AS symbol,
+    CASE WHEN reason IS NULL THEN CAST(t_dec AS BIGINT) END AS ts_ms,
+    CASE WHEN reason IS NULL THEN v_d END AS volume,
+    reason
+  FROM csv_classified
+),
+valid_lines AS (SELECT * FROM decoded_lines WHERE reason IS NULL)
+"""
+
+ARCHIVE_DECODE_SQL = "WITH " + DECODED_LINES_SQL + "SELECT * FROM decoded_lines"
+
+
+def _lines_sql(body: str) -> str:
+    from tickstream.operators.summary import SUMMARY_MEASURES_SQL
+
+    return "WITH " + DECODED_LINES_SQL + body.replace("{measures}", SUMMARY_MEASURES_SQL)
+
+
+ARCHIVE_SYMBOL_SUMMARY_SQL = _lines_sql("SELECT symbol,{measures}FROM valid_lines GROUP BY symbol")
+
+ARCHIVE_REPLAY_FILES_SQL = """
+WITH files AS (
+  SELECT path, count(*) AS n_lines, string_agg(value, chr(10) ORDER BY line_no) AS body
+  FROM archive_lines GROUP BY path
+),
+groups AS (
+  SELECT *, min(path) OVER (PARTITION BY n_lines, body) AS original,
+         count(*) OVER (PARTITION BY n_lines, body) AS members
+  FROM files
+)
+SELECT path, original, path <> original AS is_copy, n_lines FROM groups WHERE members >= 2
+"""
+
+
+def _vs_topic_sql() -> str:
+    from tickstream.operators.records import DECODED_RECORDS_SQL
+
+    day = "DATE '1970-01-01' + CAST(ts_ms // 86400000 AS INTEGER)"
+    return (
+        "WITH "
+        + DECODED_LINES_SQL
+        + ", "
+        + DECODED_RECORDS_SQL
+        + f"""
+, a AS (SELECT symbol, {day} AS trade_date, count(*) AS n, sum(volume) AS v FROM valid_lines GROUP BY ALL),
+t AS (SELECT symbol, {day} AS trade_date, count(*) AS n, sum(volume) AS v FROM valid_trades GROUP BY ALL)
+SELECT coalesce(a.symbol, t.symbol) AS symbol, coalesce(a.trade_date, t.trade_date) AS trade_date,
+       coalesce(a.n, 0) AS n_archive, coalesce(t.n, 0) AS n_topic,
+       coalesce(a.v, 0.0) AS volume_archive, coalesce(t.v, 0.0) AS volume_topic,
+       coalesce(t.n, 0) - coalesce(a.n, 0) AS diff_n
+FROM a FULL OUTER JOIN t ON a.symbol = t.symbol AND a.trade_date = t.trade_date
+"""
+    )
+
+
+ARCHIVE_VS_TOPIC_DAILY_SQL = _vs_topic_sql()
+
+ARCHIVE_COMPACTION_SQL = _lines_sql(
+    """SELECT path, line_no, price, symbol, ts_ms, volume,
+       DATE '1970-01-01' + CAST(ts_ms // 86400000 AS INTEGER) AS trade_date
+FROM valid_lines"""
+)

@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def reason_counts(bad: DataFrame, good_count: DataFrame, source: str) -> DataFrame:
@@ -30,7 +31,7 @@ def quality_report(parts: list[DataFrame]) -> DataFrame:
     return rows.select("source", "reason", F.col("n").cast("bigint").alias("n"), (F.col("n") / total).alias("share"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def unicode_norm(symbols: pd.Series) -> pd.Series:
     """NFKC form, trimmed of white space, in Unicode upper case."""
     return symbols.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())

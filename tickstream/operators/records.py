@@ -108,12 +108,13 @@ def key_symbol_mismatch(records: DataFrame) -> DataFrame:
 
 
 def landed_duplicate_records(records: DataFrame) -> DataFrame:
-    """One row per record identity with the number of landed copies."""
-    return records.groupBy(*IDENTITY).agg(
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.first("timestamp").alias("timestamp"),
-        F.count(F.lit(1)).alias("n_copies"),
+    """One row per record identity with the number of landed copies.
+
+    Copies are equal in every column, so grouping by all of them counts the
+    copies per identity with a plain hash aggregation.
+    """
+    return records.groupBy(*IDENTITY, "key", "value", "timestamp").agg(
+        F.count(F.lit(1)).alias("n_copies")
     )
 
 
