@@ -170,3 +170,20 @@ def test_running_totals_carry_state(spark):
             last[r.symbol] = r
     assert last["AAA"].n_trades == 4 and last["AAA"].volume_total == 20.0
     assert last["X:BBB"].n_trades == 2 and last["X:BBB"].ts_last == BASE + 801
+
+
+def test_feed_to_topic_stream_matches_batch(spark, sf001):
+    from tickstream.operators import frames as FR
+    from tickstream.sources import tables as T
+    from tickstream.streaming.feed import start_feed_to_topic
+    from tickstream.streaming.sources import frame_file_stream
+
+    work = tempfile.mkdtemp(prefix="feed-topic-")
+    stream = frame_file_stream(spark, T.table_path(sf001, T.FEED_FRAMES))
+    watchlist = T.watchlist(spark, sf001)
+    start_feed_to_topic(spark, stream, watchlist, f"{work}/out", f"{work}/ck", {"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(f"{work}/out/topic").drop("epoch")
+    want = FR.feed_to_topic(T.feed_frames(spark, sf001), watchlist)
+    cols = ["frame_seq", "pos", "key", "symbol", "price", "ts_ms", "volume"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    assert spark.read.parquet(f"{work}/out/quarantine").count() == FR.frame_quarantine(T.feed_frames(spark, sf001)).count()
