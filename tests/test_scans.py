@@ -179,3 +179,32 @@ def test_price_outliers_median(spark, sf001):
 def test_odd_tables_run(spark, odd_dir):
     assert os.path.isdir(odd_dir)
     assert scans.activity_sessions(_trades(spark, odd_dir)).count() > 0
+
+
+def test_approx_distinct_symbols_hourly_bounds(spark, sf001):
+    from tickstream.functions.timecols import MS_PER_HOUR, floor_ms, ms_timestamp
+
+    got = sketches.approx_distinct_symbols_hourly(_trades(spark, sf001))
+    exact = _trades(spark, sf001).groupBy(ms_timestamp(floor_ms("arrival_ms", MS_PER_HOUR)).alias("hour_start")).agg(
+        F.countDistinct("symbol").alias("exact"), F.count(F.lit(1)).alias("n")
+    )
+    j = got.join(exact, "hour_start").toPandas()
+    assert len(j) == got.count() == exact.count()
+    assert (j["n"] == j["n_trades"]).all()
+    small = j[j["exact"] < 20]
+    assert (small["approx_symbols"] == small["exact"]).all()
+    rel = (j["approx_symbols"] - j["exact"]).abs() / j["exact"]
+    assert (rel <= 0.05).mean() >= 0.95
+
+
+def test_approx_price_quantiles_rank_bound(spark, sf001):
+    got = {r.symbol: r for r in sketches.approx_price_quantiles(_trades(spark, sf001)).collect()}
+    pdf = _pd(spark, sf001)
+    for sym, g in pdf.groupby("symbol"):
+        prices = np.sort(g["price"].to_numpy())
+        n = len(prices)
+        for q, value in ((0.5, got[sym].p50), (0.95, got[sym].p95)):
+            target = math.ceil(q * n)
+            lo = np.searchsorted(prices, value, side="left") + 1
+            hi = np.searchsorted(prices, value, side="right")
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (sym, q)

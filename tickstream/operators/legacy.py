@@ -123,11 +123,14 @@ def doc_write_lag(docs: DataFrame) -> DataFrame:
         "collection", (F.col("created_at") - F.col("timestamp.last")).alias("lag")
     )
     q = exact_rank_quantiles(lags, ["collection"], "lag", {"p50": 0.5, "p99": 0.99})
-    extra = lags.groupBy("collection").agg(
-        F.max("lag").alias("max_lag"), F.count(F.when(F.col("lag") < 0, 1)).alias("n_negative")
-    )
-    return q.join(extra, "collection").select(
-        "collection", F.col("n").alias("n_docs"), "p50", "p99", "max_lag", "n_negative"
+    negative = lags.where(F.col("lag") < 0).groupBy("collection").agg(F.count(F.lit(1)).alias("n_negative"))
+    return q.join(negative, "collection", "left").select(
+        "collection",
+        F.col("n").alias("n_docs"),
+        "p50",
+        "p99",
+        F.col("max").alias("max_lag"),
+        F.coalesce("n_negative", F.lit(0)).cast("bigint").alias("n_negative"),
     )
 
 

@@ -210,15 +210,17 @@ def exact_rank_quantiles(
     locates the bucket holding each target rank with a running sum over the
     occupied buckets. Pass 2 counts exact values only inside those target
     buckets. No group ever holds raw rows, so a key with a third of the data
-    costs the same as any other. Returns ``keys``, ``n`` and one column per
-    quantile name.
+    costs the same as any other. Returns ``keys``, ``n``, the exact ``max``
+    (taken from the coarse pass) and one column per quantile name.
     """
     v = F.col(value).cast("bigint")
     base = df.select(*keys, v.alias("v")).withColumn("coarse", F.shiftright(F.col("v"), coarse_bits))
-    coarse = base.groupBy(*keys, "coarse").agg(F.count(F.lit(1)).alias("c"))
+    coarse = base.groupBy(*keys, "coarse").agg(F.count(F.lit(1)).alias("c"), F.max("v").alias("top"))
     w = Window.partitionBy(*keys).orderBy("coarse")
     coarse = coarse.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    coarse = coarse.withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
+    coarse = coarse.withColumn("n", F.sum("c").over(Window.partitionBy(*keys))).withColumn(
+        "max", F.max("top").over(Window.partitionBy(*keys))
+    )
 
     targets = None
     for name, q in quantiles.items():
@@ -230,6 +232,7 @@ def exact_rank_quantiles(
             *keys,
             "coarse",
             "n",
+            "max",
             F.lit(name).alias("q"),
             (F.col("rank") - (F.col("cum") - F.col("c"))).alias("local_rank"),
         )
@@ -246,5 +249,5 @@ def exact_rank_quantiles(
     picked = fine.join(targets, on=[*keys, "coarse"]).where(
         (F.col("cum") - F.col("c") < F.col("local_rank")) & (F.col("local_rank") <= F.col("cum"))
     )
-    wide = picked.groupBy(*keys, "n").pivot("q", list(quantiles)).agg(F.first("v"))
-    return wide.select(*keys, F.col("n").cast("bigint").alias("n"), *[F.col(k) for k in quantiles])
+    wide = picked.groupBy(*keys, "n", "max").pivot("q", list(quantiles)).agg(F.first("v"))
+    return wide.select(*keys, F.col("n").cast("bigint").alias("n"), "max", *[F.col(k) for k in quantiles])

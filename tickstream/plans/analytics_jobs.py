@@ -110,10 +110,7 @@ def lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank arrival-lag quantiles per symbol."""
     trades = _trades(spark, tables_dir).withColumn("lag", F.col("arrival_ms") - F.col("ts_ms"))
     q = scans.exact_rank_quantiles(trades, ["symbol"], "lag", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    mx = trades.groupBy("symbol").agg(F.max("lag").alias("max_lag"))
-    return q.join(mx, "symbol").select(
-        "symbol", F.col("n").alias("n_trades"), "p50", "p95", "p99", "max_lag"
-    )
+    return q.select("symbol", F.col("n").alias("n_trades"), "p50", "p95", "p99", F.col("max").alias("max_lag"))
 
 
 def ewma_price(spark: SparkSession, tables_dir: str) -> DataFrame:
