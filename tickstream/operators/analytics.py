@@ -25,6 +25,7 @@ from tickstream.functions.timecols import (
     utc_hour_of_day,
 )
 from tickstream.operators.lookup import small_side
+from tickstream.operators.parallel import materialize
 
 UNLISTED = "unlisted"
 
@@ -351,7 +352,11 @@ def price_outliers(trades: DataFrame, threshold: float = 0.05) -> DataFrame:
     The exact median is computed per (symbol, minute) group, whose size is
     bounded by one minute of one symbol's trades, and joined back.
     """
-    minute = trades.withColumn("minute", floor_ms("ts_ms", MS_PER_MINUTE))
+    minute = materialize(
+        trades.select("topic", "partition", "offset", "symbol", "ts_ms", "price").withColumn(
+            "minute", floor_ms("ts_ms", MS_PER_MINUTE)
+        )
+    )
     medians = minute.groupBy("symbol", "minute").agg(F.percentile("price", 0.5).alias("median"))
     joined = minute.join(medians, on=["symbol", "minute"])
     deviation = (F.col("price") - F.col("median")) / F.col("median")

@@ -25,3 +25,20 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     if current >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the session's checkpoint folder (a shared file system on a cluster).
+
+    Multi-pass operators (two-level histograms, block scans, joins of an
+    aggregate back to its rows) read their input more than once; without
+    this, each pass would re-read and re-decode the raw records. Callers
+    pass a compact projection, so what is written is a few typed columns.
+    Lost executors are recovered from the checkpoint, not by recomputing
+    the decode.
+    """
+    from tickstream.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -26,14 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.operators.lookup import small_side
+from tickstream.operators.parallel import materialize
 
 
 def out_of_order_report(trades: DataFrame, block_offsets: int = 1 << 16) -> DataFrame:
     """Per topic partition, records whose trade time is below the greatest
     trade time of any earlier offset, and the largest such shortfall."""
     keys = ["topic", "partition"]
-    t = trades.select(*keys, "offset", "ts_ms").withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block_offsets)).cast("bigint")
+    t = materialize(
+        trades.select(*keys, "offset", "ts_ms").withColumn(
+            "block", F.floor(F.col("offset") / F.lit(block_offsets)).cast("bigint")
+        )
     )
     blocks = t.groupBy(*keys, "block").agg(F.max("ts_ms").alias("block_max"))
     before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,8 +69,10 @@ def activity_sessions(
     non-empty block. Session ids are global start counts, so sessions that
     span blocks are reassembled by one final aggregation.
     """
-    t = trades.select("symbol", "ts_ms", "volume").withColumn(
-        "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
+    t = materialize(
+        trades.select("symbol", "ts_ms", "volume").withColumn(
+            "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
+        )
     )
     by_block = Window.partitionBy("symbol", "block").orderBy("ts_ms")
     marked = t.withColumn("prev_in_block", F.lag("ts_ms").over(by_block))
@@ -128,8 +133,10 @@ def ewma_by_symbol(trades: DataFrame, alpha: float = 0.1, block_ms: int = 3_600_
     per-batch functions are self-contained closures so executors need only
     pandas, not this package.
     """
-    t = trades.select("symbol", "price", *EWMA_ORDER).withColumn(
-        "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
+    t = materialize(
+        trades.select("symbol", "price", *EWMA_ORDER).withColumn(
+            "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
+        )
     )
     decay = 1.0 - alpha
     by_block = t.repartition("symbol", "block").sortWithinPartitions("symbol", "block", *EWMA_ORDER)
@@ -214,7 +221,9 @@ def exact_rank_quantiles(
     (taken from the coarse pass) and one column per quantile name.
     """
     v = F.col(value).cast("bigint")
-    base = df.select(*keys, v.alias("v")).withColumn("coarse", F.shiftright(F.col("v"), coarse_bits))
+    base = materialize(
+        df.select(*keys, v.alias("v")).withColumn("coarse", F.shiftright(F.col("v"), coarse_bits))
+    )
     coarse = base.groupBy(*keys, "coarse").agg(F.count(F.lit(1)).alias("c"), F.max("v").alias("top"))
     w = Window.partitionBy(*keys).orderBy("coarse")
     coarse = coarse.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.timecols import floor_ms, ms_timestamp, unit_index
 from tickstream.operators.lookup import small_side
+from tickstream.operators.parallel import materialize
 
 def window_aggs() -> list:
     """Measures of an event-time window summary."""
@@ -49,7 +50,11 @@ def with_watermark_replay(
 ) -> DataFrame:
     """Trades with ``window_ms``, the watermark before their arrival batch
     (``watermark_ms``, null before any data) and ``dropped``."""
-    t = trades.withColumn("arrival_batch", unit_index("arrival_ms", batch_ms))
+    t = materialize(
+        trades.select("symbol", "price", "volume", "ts_ms", "arrival_ms").withColumn(
+            "arrival_batch", unit_index("arrival_ms", batch_ms)
+        )
+    )
     per_batch = t.groupBy("arrival_batch").agg(F.max("ts_ms").alias("batch_max"))
     earlier = Window.orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
