@@ -8,10 +8,11 @@ import pytest
 from tests.compare import assert_same_rows, duck_query
 from tickstream.operators import analytics as A
 from tickstream.operators import archive as AR
+from tickstream.operators import frames as FR
 from tickstream.operators import legacy as L
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
-from tickstream.plans import analytics_jobs, archive_jobs, legacy_jobs, record_jobs, summary_jobs
+from tickstream.plans import analytics_jobs, archive_jobs, feed_jobs, legacy_jobs, record_jobs, summary_jobs
 
 # job, reference SQL, key columns
 CASES = {
@@ -79,6 +80,15 @@ CASES = {
         ["symbol", "trade_date"],
     ),
     "archive_compaction": (archive_jobs.archive_compaction, AR.ARCHIVE_COMPACTION_SQL, ["path", "line_no"]),
+    "frame_decode": (feed_jobs.frame_decode, FR.FRAME_DECODE_SQL, ["frame_seq"]),
+    "frame_trades": (feed_jobs.frame_trades, FR.FRAME_TRADES_SQL, ["frame_seq", "pos"]),
+    "ingest_counts": (feed_jobs.ingest_counts, FR.INGEST_COUNTS_SQL, ["frame_seq"]),
+    "frame_size_histogram": (feed_jobs.frame_size_histogram, FR.FRAME_SIZE_HISTOGRAM_SQL, ["n_elements"]),
+    "ingest_totals_per_second": (
+        feed_jobs.ingest_totals_per_second,
+        FR.INGEST_TOTALS_PER_SECOND_SQL,
+        ["arrival_second"],
+    ),
 }
 
 
