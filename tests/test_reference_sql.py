@@ -12,7 +12,17 @@ from tickstream.operators import frames as FR
 from tickstream.operators import legacy as L
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
-from tickstream.plans import analytics_jobs, archive_jobs, feed_jobs, legacy_jobs, record_jobs, summary_jobs
+from tickstream.plans import (
+    analytics_jobs,
+    archive_jobs,
+    feed_jobs,
+    legacy_jobs,
+    quality_jobs,
+    record_jobs,
+    reference_sql,
+    stream_jobs,
+    summary_jobs,
+)
 
 # job, reference SQL, key columns
 CASES = {
@@ -89,6 +99,33 @@ CASES = {
         FR.INGEST_TOTALS_PER_SECOND_SQL,
         ["arrival_second"],
     ),
+    "activity_sessions": (analytics_jobs.activity_sessions, reference_sql.ACTIVITY_SESSIONS_SQL, ["symbol", "session_start"]),
+    "out_of_order_report": (analytics_jobs.out_of_order_report, reference_sql.OUT_OF_ORDER_REPORT_SQL, ["topic", "partition"]),
+    "returns_volatility_daily": (
+        analytics_jobs.returns_volatility_daily,
+        reference_sql.RETURNS_VOLATILITY_DAILY_SQL,
+        ["symbol", "trade_date"],
+    ),
+    "last_price_snapshot": (quality_jobs.last_price_snapshot, reference_sql.LAST_PRICE_SNAPSHOT_SQL, ["symbol"]),
+    "incremental_daily_summary": (
+        stream_jobs.incremental_daily_summary,
+        reference_sql.INCREMENTAL_DAILY_SUMMARY_SQL,
+        ["symbol", "trade_date"],
+    ),
+    "running_symbol_totals": (
+        stream_jobs.running_symbol_totals,
+        reference_sql.RUNNING_SYMBOL_TOTALS_SQL,
+        ["batch_id", "symbol"],
+    ),
+    "interval_summary_event": (
+        stream_jobs.interval_summary_event,
+        reference_sql.INTERVAL_SUMMARY_EVENT_SQL,
+        ["window_start", "symbol"],
+    ),
+    "late_drop_report": (stream_jobs.late_drop_report, reference_sql.LATE_DROP_REPORT_SQL, ["symbol"]),
+    "price_outliers": (analytics_jobs.price_outliers, reference_sql.PRICE_OUTLIERS_SQL, ["topic", "partition", "offset"]),
+    "heavy_hitter_symbols": (analytics_jobs.heavy_hitter_symbols, reference_sql.HEAVY_HITTER_SYMBOLS_SQL, ["symbol"]),
+    "co_trading_pairs": (analytics_jobs.co_trading_pairs, reference_sql.CO_TRADING_PAIRS_SQL, ["rank"]),
 }
 
 
