@@ -138,3 +138,19 @@ def test_job_matches_reference_sql(spark, name, scale):
     expected = duck_query(sql, folder)
     expected.columns = list(actual.columns) if len(expected.columns) == len(actual.columns) else expected.columns
     assert_same_rows(actual, expected, keys)
+
+
+# Jobs that replay the whole record history through the streaming archive;
+# checked at one scale because each writes one CSV file per ten-second batch.
+SLOW_CASES = {
+    "topic_to_archive": (stream_jobs.topic_to_archive, reference_sql.TOPIC_TO_ARCHIVE_SQL, ["symbol", "ts_ms", "price", "volume"]),
+    "stream_fanout": (stream_jobs.stream_fanout, reference_sql.STREAM_FANOUT_SQL, ["symbol"]),
+    "live_batch_reconcile": (stream_jobs.live_batch_reconcile, reference_sql.LIVE_BATCH_RECONCILE_SQL, ["symbol"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_CASES))
+def test_streaming_job_matches_reference_sql(spark, name):
+    job, sql, keys = SLOW_CASES[name]
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert_same_rows(job(spark, folder).toPandas(), duck_query(sql, folder), keys)
