@@ -126,6 +126,7 @@ CASES = {
     "price_outliers": (analytics_jobs.price_outliers, reference_sql.PRICE_OUTLIERS_SQL, ["topic", "partition", "offset"]),
     "heavy_hitter_symbols": (analytics_jobs.heavy_hitter_symbols, reference_sql.HEAVY_HITTER_SYMBOLS_SQL, ["symbol"]),
     "co_trading_pairs": (analytics_jobs.co_trading_pairs, reference_sql.CO_TRADING_PAIRS_SQL, ["rank"]),
+    "data_quality_report": (quality_jobs.data_quality_report, reference_sql.DATA_QUALITY_REPORT_SQL, ["source", "reason"]),
 }
 
 

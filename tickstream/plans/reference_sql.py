@@ -166,3 +166,34 @@ r AS (SELECT *, row_number() OVER (ORDER BY n_seconds DESC, symbol_a, symbol_b)
 SELECT CAST(rk AS INTEGER) AS rank, symbol_a, symbol_b, n_seconds FROM r WHERE rk <= 20
 """
 )
+
+
+def _quality_sql() -> str:
+    from tickstream.operators.archive import DECODED_LINES_SQL
+    from tickstream.operators.frames import FRAME_ELEMENTS_SQL
+
+    return (
+        "WITH "
+        + FRAME_ELEMENTS_SQL
+        + ", "
+        + DECODED_RECORDS_SQL
+        + ", "
+        + DECODED_LINES_SQL
+        + """
+, parts AS (
+  SELECT 'frame' AS source, frame_reason AS reason, count(*) AS n FROM frame_env
+  WHERE frame_reason IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'frame', reason, count(*) FROM frame_elements WHERE reason IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'frame', 'ok', count(*) FROM frame_env WHERE frame_reason IS NULL
+  UNION ALL SELECT 'record', reason, count(*) FROM decoded_records WHERE reason IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'record', 'ok', count(*) FROM decoded_records WHERE reason IS NULL
+  UNION ALL SELECT 'archive', reason, count(*) FROM decoded_lines WHERE reason IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT 'archive', 'ok', count(*) FROM decoded_lines WHERE reason IS NULL
+),
+totals AS (SELECT source, reason, sum(n) AS n FROM parts GROUP BY ALL HAVING sum(n) > 0)
+SELECT source, reason, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY source) AS share FROM totals
+"""
+    )
+
+
+DATA_QUALITY_REPORT_SQL = _quality_sql()
