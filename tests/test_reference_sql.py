@@ -127,6 +127,11 @@ CASES = {
     "heavy_hitter_symbols": (analytics_jobs.heavy_hitter_symbols, reference_sql.HEAVY_HITTER_SYMBOLS_SQL, ["symbol"]),
     "co_trading_pairs": (analytics_jobs.co_trading_pairs, reference_sql.CO_TRADING_PAIRS_SQL, ["rank"]),
     "data_quality_report": (quality_jobs.data_quality_report, reference_sql.DATA_QUALITY_REPORT_SQL, ["source", "reason"]),
+    "symbol_correlation": (
+        analytics_jobs.symbol_correlation,
+        reference_sql.SYMBOL_CORRELATION_SQL,
+        ["symbol_a", "symbol_b"],
+    ),
 }
 
 

@@ -197,3 +197,27 @@ SELECT source, reason, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY sou
 
 
 DATA_QUALITY_REPORT_SQL = _quality_sql()
+
+SYMBOL_CORRELATION_SQL = _sql(
+    f"""
+, bars AS (
+  SELECT symbol, (ts_ms // 60000) * 60000 AS minute_start, arg_max(price, {_ORDER}) AS close
+  FROM valid_trades WHERE symbol IN (SELECT symbol FROM watchlist) GROUP BY ALL
+),
+r AS (
+  SELECT *, lag(close) OVER (PARTITION BY symbol, minute_start // 86400000 ORDER BY minute_start) AS prev
+  FROM bars
+),
+rets AS (SELECT symbol, minute_start, ln(close / prev) AS ret FROM r WHERE prev > 0 AND close > 0),
+syms AS (SELECT DISTINCT symbol FROM watchlist),
+pairs AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b FROM syms a JOIN syms b ON a.symbol < b.symbol),
+j AS (
+  SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, x.ret AS rx, y.ret AS ry
+  FROM rets x JOIN rets y ON x.minute_start = y.minute_start AND x.symbol < y.symbol
+)
+SELECT p.symbol_a, p.symbol_b, count(j.rx) AS n_common,
+       CASE WHEN count(j.rx) >= 30 AND var_samp(j.rx) > 0 AND var_samp(j.ry) > 0 THEN corr(j.rx, j.ry) END AS corr
+FROM pairs p LEFT JOIN j ON p.symbol_a = j.symbol_a AND p.symbol_b = j.symbol_b
+GROUP BY p.symbol_a, p.symbol_b
+"""
+)
