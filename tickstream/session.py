@@ -3,17 +3,18 @@ work folder for checkpoints and written tables.
 
 Jobs that cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a
-cluster). Only when that setting is absent, as in local tests, is a private
-temporary folder chosen and registered as the checkpoint folder.
+cluster). Only a local session, whose one process does all the work, may go
+without that setting; it gets a private temporary folder. Everything written
+there belongs to the run and goes when the Spark application ends.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app_name: str = "tickstream") -> SparkSession:
@@ -39,26 +40,43 @@ def local_session(cores: int = 8, app_name: str = "tickstream") -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, creates a private temporary folder and registers it.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a private temporary folder, and any
+    other session an error: its executors could not see each other's files.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tickstream-ckpt-")
-        spark.sparkContext.setCheckpointDir(configured)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+        _delete_at_end(spark, configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run
-    of a job (its written tables, streaming checkpoints and quarantine)."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tickstream/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    of a job (its written tables, streaming checkpoints and quarantine). It is
+    deleted when the application ends."""
+    path = f"{checkpoint_root(spark)}/tickstream/{purpose}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    _delete_at_end(spark, path)
     return path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once into a Parquet table in a fresh work folder and
+    read back: cuts the lineage, survives lost executors, and later passes
+    read only the columns they need."""
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete_at_end(spark: SparkSession, path: str) -> None:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
