@@ -67,13 +67,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``df`` computed once into a Parquet table in a fresh work folder and
     read back: cuts the lineage, survives lost executors, and later passes
-    read only the columns they need."""
+    read only the columns they need. ``options`` are those of the writer."""
     spark = df.sparkSession
     path = f"{new_work_dir(spark, purpose)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
