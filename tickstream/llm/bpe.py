@@ -22,6 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -247,6 +248,19 @@ class Tokenizer:
         ]
         return np.frombuffer(b"".join(parts), "<u4")
 
+    @cached_property
+    def _library(self) -> tiktoken.Encoding:
+        added = self.spec["added"]
+        ranks = {label: i for i, label in enumerate(self.labels) if label and i not in added.values()}
+        return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def library_ids(self, text: str) -> list[int]:
+        """The same ids from a compiled library, for jobs that only need these.
+        It takes the merges in the order of the ids they make."""
+        if any(mark in text for mark in self.spec["added"]):
+            return self._library.encode(text, allowed_special="all")
+        return self._library.encode_ordinary(text)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.labels.__getitem__, ids.tolist())).decode("utf-8", "replace")

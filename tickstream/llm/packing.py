@@ -53,10 +53,10 @@ def pack_documents(
         mixed = (np.arange(max(len(encoder.labels), end_id + 1), dtype=np.uint64) + 1) * 0x9E3779B97F4A7C15
         first, second = (mixed >> 33).astype(np.int64), (mixed * 0xBF58476D1CE4E5B9 >> 33).astype(np.int64)
         for batch in batches:
-            ids = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in batch.column(1).to_pylist()]
+            ids = [np.array([*encoder.library_ids(t or ""), end_id], narrow) for t in batch.column(1).to_pylist()]
             route = [int(first[x].min()) << 31 | int(second[x].min()) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.astype(narrow).tobytes() for x in ids], pa.binary()),
+                [batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
                  pa.array([len(x) for x in ids], pa.int64()), pa.array(route, pa.int64())],
                 ["id", "tokens", "n_tokens", "route"],
             )
@@ -112,13 +112,16 @@ def _term_weights(tokens: DataFrame, rows: int) -> np.ndarray:
     vocabulary bounds its size."""
 
     def count(batches):
-        found = np.zeros(0, np.int64)
+        found, seen = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, bool)
         for batch in batches:
             for raw, length in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.unique(np.frombuffer(raw, "<u2" if len(raw) == 2 * length else "<u4"))
-                if ids[-1] >= len(found):
-                    found = np.pad(found, (0, max(1 << 16, int(ids[-1]) + 1) - len(found)))
-                found[ids] += 1
+                ids = np.frombuffer(raw, "<u2" if len(raw) == 2 * length else "<u4")
+                if length * 2 != len(raw) and (more := int(ids.max()) + 1 - len(found)) > 0:
+                    found, seen = np.pad(found, (0, more)), np.pad(seen, (0, more))
+                seen[ids] = True
+                terms = np.flatnonzero(seen)
+                found[terms] += 1
+                seen[terms] = False
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "docs"])
 
