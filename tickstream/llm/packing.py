@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -49,14 +51,15 @@ def pack_documents(
 
     def tokenize(batches):
         encoder = shared.value
-        narrow = "<u2" if len(encoder.labels) <= 1 << 16 and end_id < 1 << 16 else "<u4"
+        narrow = "H" if len(encoder.labels) <= 1 << 16 and end_id < 1 << 16 else "I"
         mixed = (np.arange(max(len(encoder.labels), end_id + 1), dtype=np.uint64) + 1) * 0x9E3779B97F4A7C15
         first, second = (mixed >> 33).astype(np.int64), (mixed * 0xBF58476D1CE4E5B9 >> 33).astype(np.int64)
         for batch in batches:
-            ids = [np.array([*encoder.library_ids(t or ""), end_id], narrow) for t in batch.column(1).to_pylist()]
+            raw = [array(narrow, [*encoder.library_ids(t or ""), end_id]).tobytes() for t in batch.column(1).to_pylist()]
+            ids = [np.frombuffer(x, narrow) for x in raw]
             route = [int(first[x].min()) << 31 | int(second[x].min()) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
+                [batch.column(0), pa.array(raw, pa.binary()),
                  pa.array([len(x) for x in ids], pa.int64()), pa.array(route, pa.int64())],
                 ["id", "tokens", "n_tokens", "route"],
             )
@@ -136,10 +139,8 @@ def _related_order(ids, weights, mean_length, window: int, query_terms: int) ->
     """The order in which one shard's documents follow each other."""
     n, lengths = len(ids), np.array([len(x) for x in ids])
     width = len(weights)
-    doc_terms, counts = np.unique(
-        np.concatenate(ids).astype(np.int64) + np.repeat(np.arange(n) * width, lengths), return_counts=True
-    )
-    doc, term = np.divmod(doc_terms, width)
+    terms, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
+    doc, term, counts = np.repeat(np.arange(n), list(map(len, terms))), np.concatenate(terms), np.concatenate(counts)
     norm = K1 * (1 - B + B * lengths[doc] / mean_length)
     impact = (weights[term] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
     by_term = np.argsort(term, kind="stable")
@@ -149,7 +150,7 @@ def _related_order(ids, weights, mean_length, window: int, query_terms: int) ->
 
     def neighbours(seed: int):
         span = slice(of_doc[seed], of_doc[seed + 1])
-        terms = term[span]
+        terms = term[span].astype(np.int64)
         if len(terms) > query_terms:
             terms = terms[np.argpartition(-impact[span], query_terms)[:query_terms]]
         hits = [slice(a, b) for a, b in zip(starts[terms].tolist(), starts[terms + 1].tolist())]
