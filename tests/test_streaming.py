@@ -96,6 +96,7 @@ def test_live_writer_replay_replaces(spark):
     records = LV.decode_for_stream(spark.read.parquet(f"{work}/in")).withColumn(
         "batch_id", F.floor(F.col("arrival_ms") / 1000).cast("bigint")
     )
+    records = records.withColumn("first_epoch", F.lit(3))
     writer = LV.LiveSummaryWriter(f"{work}/view", f"{work}/q")
     writer(records, 3)
     first = sorted((r.batch_id, r.symbol, r.numberOfTrades) for r in LV.read_live_view(spark, f"{work}/view").collect())
@@ -109,8 +110,7 @@ def test_restart_adds_nothing_and_resumes(spark):
     files = _files()
     _stage(spark, files[:2], f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    query, batcher = LV.start_live_summary(spark, stream, f"{work}/view", f"{work}/ck", trigger={"availableNow": True})
-    query.awaitTermination()
+    LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
     # restart on the same checkpoint with one more landed file
     _stage(spark, files, f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
@@ -187,3 +187,27 @@ def test_feed_to_topic_stream_matches_batch(spark, sf001):
     cols = ["frame_seq", "pos", "key", "symbol", "price", "ts_ms", "volume"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     assert spark.read.parquet(f"{work}/out/quarantine").count() == FR.frame_quarantine(T.feed_frames(spark, sf001)).count()
+
+
+def test_late_records_restarts_and_outer_spaces(spark):
+    """Records of finished intervals, one of them an hour behind, arrive after
+    a restart; both sinks then hold every record once, and the follower emits a
+    rewritten document once."""
+    work = tempfile.mkdtemp(prefix="late-")
+    files = _files() + [[
+        _record(20, BASE + 450, " AAA ", 3.0, BASE, 1.0, partition=1),
+        _record(21, BASE + 1_300, "AAA", 5.0, BASE, 1.0, partition=1),
+        _record(22, BASE - 3_600_000, "AAA", 6.0, BASE, 1.0, partition=1),
+    ]]
+    for landed in (files[:3], files):
+        _stage(spark, landed, f"{work}/in")
+        stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
+        LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/live_ck")
+        AS.run_topic_to_archive_to_end(spark, stream, f"{work}/archive", f"{work}/archive_ck")
+        CF.run_change_feed(spark, f"{work}/view", f"{work}/feed", f"{work}/feed_ck").awaitTermination()
+    view = {(d.batch_id, d.symbol): d.numberOfTrades for d in LV.read_live_view(spark, f"{work}/view").collect()}
+    assert view == {key: e.n_trades for key, e in _expected_docs(spark, files, 1000).items()}
+    archived = sorted(tuple(r) for r in AS.read_archive(spark, f"{work}/archive").collect())
+    trades = R.valid_trades(spark.read.parquet(f"{work}/in")).select("price", "symbol", "ts_ms", "volume")
+    assert archived == sorted(tuple(r) for r in trades.collect())
+    assert sorted((d.batch_id, d.symbol) for d in spark.read.parquet(f"{work}/feed").collect()) == sorted(view)

@@ -30,8 +30,12 @@ from tickstream.streaming import running as RT
 from tickstream.streaming.sources import distinct_record_stream, topic_file_stream
 
 
+#: Landed files that one micro-batch takes in at most.
+FILES_PER_TRIGGER = 256
+
+
 def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_file_stream(spark, T.table_path(tables_dir, T.TRADE_RECORDS))
+    return topic_file_stream(spark, T.table_path(tables_dir, T.TRADE_RECORDS), FILES_PER_TRIGGER)
 
 
 def live_summary(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000) -> DataFrame:
@@ -77,17 +81,15 @@ def run_stream_fanout(
     branches drain the input and finish."""
     trig_live = {"availableNow": True} if bounded else None
     trig_arch = {"availableNow": True} if bounded else None
-    live_q, live_b = LV.start_live_summary(
+    live_q = LV.start_live_summary(
         spark, records, f"{out_dir}/view", f"{out_dir}/live_checkpoint", live_interval_ms, trig_live
     )
-    arch_q, arch_b = AS.start_topic_to_archive(
+    arch_q = AS.start_topic_to_archive(
         spark, records, f"{out_dir}/archive", f"{out_dir}/archive_checkpoint", archive_batch_ms, 1, trig_arch
     )
     if bounded:
         live_q.awaitTermination()
         arch_q.awaitTermination()
-        live_b.flush()
-        arch_b.flush()
     return live_q, arch_q
 
 

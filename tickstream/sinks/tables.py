@@ -110,23 +110,12 @@ def replace_partitions(
     partition is written by as many tasks, and files, as there are distinct
     ``spread_by`` values -- one by default -- instead of one file per task.
     """
-    spark = df.sparkSession
     keys = [*partition_by, *(spread_by or [])]
     df = df.repartition(*keys).sortWithinPartitions(*partition_by)
     if spread_by:
         df = df.drop(*spread_by)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.format(fmt).save(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.options(**(options or {})).format(fmt).save(path)
 
 
 def write_quarantine(bad: DataFrame, root: str) -> str:

@@ -2,9 +2,9 @@
 file per non-empty ten-second arrival batch (the batch width and files per
 batch are parameters).
 
-Each complete arrival batch is written under ``archive/batch_id=<n>/`` with
-dynamic partition overwrite, so a replayed micro-batch replaces its batch
-folders instead of adding files, and an empty batch writes nothing. Within
+Each arrival batch is written, whole, under ``archive/batch_id=<n>/`` with
+dynamic partition overwrite, so a replayed micro-batch, or a record that
+comes later, replaces its batch folder instead of adding files, and an empty batch writes nothing. Within
 a write, rows are hash-partitioned by (batch, file slot) so every batch
 yields at most ``files_per_batch`` files. Bad records are set aside.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.sinks import tables as W
-from tickstream.streaming.arrival import ArrivalBatcher
+from tickstream.streaming.arrival import ArrivalBatcher, set_aside_bad
 from tickstream.streaming.live import decode_for_stream
-from tickstream.streaming.sources import distinct_record_stream
 
-ARCHIVE_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": ""}
+ARCHIVE_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": ""} | {
+    f"ignore{side}WhiteSpace": "false" for side in ("Leading", "Trailing")
+}
 ARCHIVE_DDL = "price double, symbol string, ts_ms bigint, volume double"
 
 
@@ -39,13 +40,7 @@ class ArchiveWriter:
                 W.replace_partitions(
                     rows, self.archive_path, ["batch_id"], "csv", ARCHIVE_CSV_OPTIONS, spread_by=["_slot"]
                 )
-            bad = records.where(F.col("reason").isNotNull())
-            if not bad.isEmpty():
-                quarantined = bad.select(
-                    "topic", "partition", "offset", F.col("value").alias("raw"), "reason", "arrival_ms",
-                    F.lit(epoch).alias("epoch"),
-                )
-                W.replace_partitions(quarantined, self.quarantine_path, ["epoch"])
+            set_aside_bad(records, self.quarantine_path, epoch)
         finally:
             records.unpersist()
 
@@ -60,18 +55,17 @@ def start_topic_to_archive(
     trigger: dict | None = None,
 ):
     """Start appending valid trades of a record stream to the CSV archive.
-    Returns the streaming query and its batcher."""
-    decoded = decode_for_stream(distinct_record_stream(records))
+    Returns the streaming query."""
+    decoded = decode_for_stream(records)
     writer = ArchiveWriter(archive_path, f"{archive_path}_quarantine", files_per_batch)
-    batcher = ArrivalBatcher(spark, f"{checkpoint}/carry", batch_ms, writer)
+    batcher = ArrivalBatcher(spark, f"{checkpoint}/records", batch_ms, writer)
     trigger = trigger or {"processingTime": f"{batch_ms} milliseconds"}
-    query = (
+    return (
         decoded.writeStream.foreachBatch(batcher)
         .option("checkpointLocation", f"{checkpoint}/query")
         .trigger(**trigger)
         .start()
     )
-    return query, batcher
 
 
 def run_topic_to_archive_to_end(
@@ -82,12 +76,11 @@ def run_topic_to_archive_to_end(
     batch_ms: int = 10_000,
     files_per_batch: int = 1,
 ) -> str:
-    """Drain a bounded record stream into the archive and finish it."""
-    query, batcher = start_topic_to_archive(
+    """Drain a bounded record stream into the archive."""
+    query = start_topic_to_archive(
         spark, records, archive_path, checkpoint, batch_ms, files_per_batch, trigger={"availableNow": True}
     )
     query.awaitTermination()
-    batcher.flush()
     return archive_path
 
 

@@ -1,23 +1,16 @@
-"""Cutting a record stream into fixed arrival-time batches, exactly once.
-
-Structured Streaming cuts micro-batches by trigger time, so one arrival
-interval (say one second) can straddle two micro-batches. Records come in
-arrival order, so only the newest interval of a micro-batch can still grow.
-:class:`ArrivalBatcher` therefore holds that interval back as a small
-*carry* (at most one interval of records) and finishes it in the next
-micro-batch:
-
-* epoch ``E`` reads the carry written by epoch ``E - 1``, adds its own
-  records, hands every interval older than the newest one to the writer and
-  writes the newest interval as carry ``E``;
-* replaying epoch ``E`` after a failure reads the same carry and writes the
-  same outputs, and the writer replaces whole intervals, so nothing is ever
-  added twice;
-* :meth:`ArrivalBatcher.flush` finishes the last carry once a bounded input
-  is drained.
-
-Carry files live under the job's checkpoint folder (a shared file system on
-a cluster), next to Spark's own checkpoint.
+"""Cutting a record stream into fixed arrival-time intervals, exactly once.
+
+Structured Streaming cuts micro-batches by trigger time, so the records of one
+arrival interval (say one second) can come in several micro-batches: at their
+edge, after a restart, or much later when a producer or a partition lags.
+:class:`ArrivalBatcher` therefore logs the decoded records of each micro-batch
+under its number, and then rebuilds exactly the intervals that the micro-batch
+touched from all that the log holds of them. Nothing is late, and nothing has
+to be finished at the end of a bounded input. A replayed micro-batch replaces
+its own part of the log and rebuilds the same intervals.
+
+The log lies under the job's checkpoint folder, cut by hour of arrival, so that
+a micro-batch only reads the hours it adds to.
 """
 
 from __future__ import annotations
@@ -27,79 +20,66 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.functions.timecols import unit_index
+from tickstream.functions.timecols import MS_PER_HOUR, unit_index
 from tickstream.sinks import tables as W
 
 INTERVAL_COLUMN = "batch_id"
 
 
 class ArrivalBatcher:
-    """Group a micro-batch's records into whole arrival intervals.
+    """The ``foreachBatch`` body that groups records into arrival intervals.
 
-    ``write(records, epoch)`` receives decoded records (with ``batch_id``,
-    the arrival interval index) for intervals that are complete.
+    ``write(records, epoch)`` receives all distinct records so far of every
+    interval that micro-batch ``epoch`` touched, with ``batch_id`` (the arrival
+    interval index) and ``first_epoch`` (the micro-batch that brought the
+    record), and has to replace what it wrote for these intervals before.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        carry_root: str,
+        log_root: str,
         interval_ms: int,
         write: Callable[[DataFrame, int], None],
         arrival_col: str = "arrival_ms",
     ) -> None:
         self.spark = spark
-        self.carry_root = carry_root.rstrip("/")
+        self.log_root = log_root.rstrip("/")
         self.interval_ms = interval_ms
         self.write = write
         self.arrival_col = arrival_col
 
-    def _carry_path(self, epoch: int) -> str:
-        return f"{self.carry_root}/epoch={epoch}"
-
-    def _read_carry(self, epoch: int) -> DataFrame | None:
-        path = self._carry_path(epoch)
-        if epoch < 0 or not W.path_exists(self.spark, f"{path}/_SUCCESS"):
-            return None
-        return self.spark.read.parquet(path)
-
-    def _last_carry_epoch(self) -> int | None:
-        fs, root = W._fs(self.spark, self.carry_root)
-        if not fs.exists(root):
-            return None
-        epochs = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("epoch=") and name[6:].isdigit():
-                epochs.append(int(name[6:]))
-        return max(epochs) if epochs else None
-
     def __call__(self, records: DataFrame, epoch: int) -> None:
-        """The ``foreachBatch`` body."""
-        records = records.withColumn(INTERVAL_COLUMN, unit_index(self.arrival_col, self.interval_ms))
-        carried = self._read_carry(epoch - 1)
-        merged = records if carried is None else carried.select(*records.columns).unionByName(records)
-        merged = merged.persist()
+        rows = records.withColumn(INTERVAL_COLUMN, unit_index(self.arrival_col, self.interval_ms)).persist()
         try:
-            newest = merged.agg(F.max(INTERVAL_COLUMN)).first()[0]
-            if newest is None:
-                self._write_carry(merged.limit(0), epoch)
+            hour = unit_index(self.arrival_col, MS_PER_HOUR)
+            hours = [row[0] for row in rows.select(hour).distinct().collect()]
+            if not hours:
                 return
-            complete = merged.where(F.col(INTERVAL_COLUMN) < newest)
-            if not complete.isEmpty():
-                self.write(complete, epoch)
-            self._write_carry(merged.where(F.col(INTERVAL_COLUMN) == newest), epoch)
+            logged = rows.withColumn("hour", hour).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            W.replace_partitions(
+                logged.withColumn("_slot", F.col(INTERVAL_COLUMN)), self.log_root, ["hour", "epoch"], spread_by=["_slot"]
+            )
         finally:
-            merged.unpersist()
-
-    def _write_carry(self, held: DataFrame, epoch: int) -> None:
-        held.coalesce(1).write.mode("overwrite").parquet(self._carry_path(epoch))
-
-    def flush(self) -> None:
-        """Finish the newest carry once a bounded input is fully drained."""
-        epoch = self._last_carry_epoch()
-        if epoch is None:
-            return
-        held = self._read_carry(epoch)
-        if held is not None and not held.isEmpty():
-            self.write(held, epoch)
+            rows.unpersist()
+        log = (
+            self.spark.read.schema(logged.schema)
+            .option("basePath", self.log_root)
+            .parquet(*[f"{self.log_root}/hour={h}" for h in hours])
+            .where(F.col("epoch") <= epoch)
+        )
+        touched = log.where(F.col("epoch") == epoch).select(INTERVAL_COLUMN).distinct()
+        whole = log.join(touched, INTERVAL_COLUMN, "left_semi")
+        self.write(whole.groupBy(*rows.columns).agg(F.min("epoch").alias("first_epoch")), epoch)
+
+
+def set_aside_bad(records: DataFrame, quarantine_path: str, epoch: int) -> None:
+    """Writes the bad records that micro-batch ``epoch`` brought, replacing what
+    an earlier attempt at it set aside."""
+    bad = records.where(F.col("reason").isNotNull() & (F.col("first_epoch") == epoch))
+    if not bad.isEmpty():
+        quarantined = bad.select(
+            "topic", "partition", "offset", F.col("value").alias("raw"), "reason", "arrival_ms",
+            F.lit(epoch).alias("epoch"), F.col(INTERVAL_COLUMN).alias("_slot"),
+        )
+        W.replace_partitions(quarantined, quarantine_path, ["epoch"], spread_by=["_slot"])

@@ -1,11 +1,10 @@
 """Change feed over the live view: each written summary document emitted
 exactly once, resumable from its checkpoint.
 
-The follower reads the live view's Parquet files as a file stream. A
-replayed batch rewrites its partition under new file names, so the same
-documents can be listed twice; the follower therefore drops documents whose
-``(batch_id, symbol)`` it has already emitted, keeping that state bounded
-with a watermark on the write time.
+The follower reads the live view's Parquet files as a file stream. A replayed
+or completed interval is written again under new file names, so the follower
+leaves out every ``(batch_id, symbol)`` that its sink already holds. That holds
+however late the file comes, and keeps no state beside the sink.
 """
 
 from __future__ import annotations
@@ -13,23 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.sinks import tables as W
 from tickstream.streaming.live import DOC_COLUMNS, LIVE_DOC_DDL
 
 
-def follow_live_view(
-    spark: SparkSession,
-    view_path: str,
-    after_batch_id: int | None = None,
-    dedup_delay: str = "1 hour",
-) -> DataFrame:
-    """Streaming DataFrame of live-view documents with ``batch_id`` above
-    ``after_batch_id`` (all documents when it is ``None``)."""
+def follow_live_view(spark: SparkSession, view_path: str, after_batch_id: int | None = None) -> DataFrame:
+    """Stream of all documents written to the live view with ``batch_id`` above
+    ``after_batch_id`` (all when it is ``None``), repeated writes included."""
     docs = spark.readStream.schema(LIVE_DOC_DDL).option("basePath", view_path).parquet(view_path)
-    if after_batch_id is not None:
-        docs = docs.where(F.col("batch_id") > after_batch_id)
-    written = docs.withColumn("_written", F.timestamp_millis("created_at"))
-    unique = written.withWatermark("_written", dedup_delay).dropDuplicatesWithinWatermark(["batch_id", "symbol"])
-    return unique.select(*DOC_COLUMNS)
+    return docs if after_batch_id is None else docs.where(F.col("batch_id") > after_batch_id)
 
 
 def run_change_feed(
@@ -42,13 +33,25 @@ def run_change_feed(
 ):
     """Append the change feed to a Parquet sink. With the default trigger
     the follower drains what is there and stops; rerun to resume."""
-    feed = follow_live_view(spark, view_path, after_batch_id)
-    query = (
-        feed.writeStream.format("parquet")
-        .option("path", sink_path)
+    keys = ["batch_id", "symbol"]
+
+    def emit(docs: DataFrame, epoch: int) -> None:
+        rest = F.struct("created_at", *[c for c in DOC_COLUMNS if c not in (*keys, "created_at")])
+        latest = docs.groupBy(*keys).agg(F.max_by(rest, "created_at").alias("d")).select(*keys, "d.*").select(*DOC_COLUMNS)
+        first, last = docs.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if first is None:
+            return
+        if W.path_exists(spark, sink_path):
+            sent = spark.read.schema(f"{LIVE_DOC_DDL}, feed_epoch bigint").parquet(sink_path)
+            sent = sent.where(F.col("batch_id").between(first, last) & (F.col("feed_epoch") != epoch))
+            latest = latest.join(sent.select(*keys), keys, "left_anti")
+        emitted = latest.withColumn("feed_epoch", F.lit(epoch).cast("bigint")).withColumn("_slot", F.col("batch_id"))
+        W.replace_partitions(emitted, sink_path, ["feed_epoch"], spread_by=["_slot"])
+
+    return (
+        follow_live_view(spark, view_path, after_batch_id)
+        .writeStream.foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return query

@@ -1,11 +1,9 @@
 """Live summary: per arrival interval (one second by default), the twelve
 measures per symbol written as nested documents to the live view.
 
-The view is partitioned by ``batch_id`` (the arrival interval index).
-Each interval is written whole, once it is complete (see
-:class:`tickstream.streaming.arrival.ArrivalBatcher`), with dynamic
-partition overwrite, so replaying a micro-batch replaces its intervals and
-never adds rows. Bad records are set aside per epoch. One ``created_at`` is
+Each interval is written whole whenever records of it arrive (see
+:class:`tickstream.streaming.arrival.ArrivalBatcher`), in place of what was
+written before, so replaying a micro-batch never adds rows. Bad records are set aside per epoch. One ``created_at`` is
 stamped per write.
 """
 
@@ -20,8 +18,7 @@ from tickstream.functions import measures as M
 from tickstream.functions.decode import with_trade_decoded
 from tickstream.functions.timecols import epoch_ms
 from tickstream.sinks import tables as W
-from tickstream.streaming.arrival import ArrivalBatcher
-from tickstream.streaming.sources import distinct_record_stream
+from tickstream.streaming.arrival import ArrivalBatcher, set_aside_bad
 
 DOC_COLUMNS = ["batch_id", "symbol", "volume", "price", "timestamp", "numberOfTrades", "created_at"]
 LIVE_DOC_DDL = (
@@ -56,15 +53,14 @@ def summary_documents(valid: DataFrame, created_at_ms: int) -> DataFrame:
 
 
 class LiveSummaryWriter:
-    """Writes complete arrival intervals to the live view and sets bad
+    """Writes the documents of arrival intervals to the live view and sets bad
     records aside under ``quarantine_path/epoch=E``.
 
-    ``layout="batch_id"`` gives one view partition per arrival interval.
-    ``layout="epoch"`` groups the intervals finished by one micro-batch into
-    one partition named by the micro-batch; every interval is finished by
-    exactly one micro-batch, so replacing that partition still replaces
-    whole intervals, while a bulk replay writes a few files instead of one
-    folder per second.
+    ``layout="batch_id"`` gives one view partition per arrival interval, which
+    a later write replaces. ``layout="epoch"`` gives one partition per
+    micro-batch, and an interval's documents are those of its latest one (see
+    :func:`read_live_view`); a bulk replay then writes a few files instead of
+    one folder per second.
     """
 
     def __init__(self, view_path: str, quarantine_path: str, layout: str = "epoch") -> None:
@@ -77,17 +73,11 @@ class LiveSummaryWriter:
         try:
             valid = records.where(F.col("reason").isNull())
             if not valid.isEmpty():
-                docs = summary_documents(valid, int(time.time() * 1000))
+                docs = summary_documents(valid, int(time.time() * 1000)).withColumn("_slot", F.col("batch_id"))
                 if self.layout == "epoch":
                     docs = docs.withColumn("epoch", F.lit(epoch).cast("bigint"))
-                W.replace_partitions(docs, self.view_path, [self.layout])
-            bad = records.where(F.col("reason").isNotNull())
-            if not bad.isEmpty():
-                quarantined = bad.select(
-                    "topic", "partition", "offset", F.col("value").alias("raw"), "reason", "arrival_ms",
-                    F.lit(epoch).alias("epoch"),
-                )
-                W.replace_partitions(quarantined, self.quarantine_path, ["epoch"])
+                W.replace_partitions(docs, self.view_path, [self.layout], spread_by=["_slot"])
+            set_aside_bad(records, self.quarantine_path, epoch)
         finally:
             records.unpersist()
 
@@ -104,25 +94,22 @@ def start_live_summary(
     """Start the live summary over a record stream.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
-    processing-time trigger of the interval). Returns the streaming query
-    and its batcher (call ``batcher.flush()`` after draining a bounded
-    input).
+    processing-time trigger of the interval). Returns the streaming query.
     """
-    decoded = decode_for_stream(distinct_record_stream(records))
+    decoded = decode_for_stream(records)
     batcher = ArrivalBatcher(
         spark,
-        f"{checkpoint}/carry",
+        f"{checkpoint}/records",
         interval_ms,
         LiveSummaryWriter(view_path, f"{view_path}_quarantine", layout),
     )
     trigger = trigger or {"processingTime": f"{interval_ms} milliseconds"}
-    query = (
+    return (
         decoded.writeStream.foreachBatch(batcher)
         .option("checkpointLocation", f"{checkpoint}/query")
         .trigger(**trigger)
         .start()
     )
-    return query, batcher
 
 
 def run_live_summary_to_end(
@@ -133,15 +120,18 @@ def run_live_summary_to_end(
     interval_ms: int = 1_000,
     layout: str = "epoch",
 ) -> str:
-    """Drain a bounded record stream into the live view and finish it."""
-    query, batcher = start_live_summary(
+    """Drain a bounded record stream into the live view."""
+    query = start_live_summary(
         spark, records, view_path, checkpoint, interval_ms, trigger={"availableNow": True}, layout=layout
     )
     query.awaitTermination()
-    batcher.flush()
     return view_path
 
 
 def read_live_view(spark: SparkSession, view_path: str) -> DataFrame:
-    """The live view's documents, whichever partition layout wrote it."""
-    return spark.read.parquet(view_path).select(*DOC_COLUMNS)
+    """The live view's current documents, whichever partition layout wrote it."""
+    docs = spark.read.parquet(view_path)
+    if "epoch" in docs.columns:
+        latest = docs.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+        docs = docs.join(latest, ["batch_id", "epoch"], "left_semi")
+    return docs.select(*DOC_COLUMNS)

@@ -74,8 +74,7 @@ def frame_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def distinct_record_stream(records: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
-    """Drop records landed twice. Copies are equal in every column, arrival
-    time included, so deduplicating on identity plus arrival time with an
-    arrival-time watermark keeps the state bounded to ``dedup_delay``."""
-    return records.withWatermark("timestamp", dedup_delay).dropDuplicates([*IDENTITY, "timestamp"])
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """Drop records landed twice, however far apart. The identities seen are
+    kept as streaming state."""
+    return records.dropDuplicates(IDENTITY)
