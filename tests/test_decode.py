@@ -4,6 +4,7 @@ inputs, including malformed ones (all rows here are invented for the test)."""
 from pyspark.sql import functions as F
 
 from tickstream.functions.decode import with_archive_decoded, with_frame_decoded, with_trade_decoded
+from tickstream.functions.timecols import utc_date
 from tickstream.operators import archive, frames
 
 
@@ -13,6 +14,21 @@ def _decode(spark, values, strict=False):
     return [(r.price, r.symbol, r.ts_ms, r.volume, r.reason) for r in rows]
 
 
+def test_text_after_the_object_is_bad(spark):
+    good = '{"p":1,"s":"A","t":1,"v":2}'
+    values = [good, f" {good} ", f"{good} junk", f'{good}{{"p":1', f"{good},{good}"]
+    assert [r[-1] for r in _decode(spark, values)] == [None, None, "unparseable", "unparseable", "unparseable"]
+    frame = f'{{"type":"trade","data":[{good}]}}'
+    frames_read = spark.createDataFrame([(0, frame), (1, frame + " x")], "i int, value string")
+    decoded = with_frame_decoded(frames_read).orderBy("i").collect()
+    assert [r.frame_reason for r in decoded] == [None, "unparseable_frame"]
+
+
+def test_times_beyond_the_calendar_keep_their_row(spark):
+    times = spark.createDataFrame([(0,), (1_762_389_618_532_000_000,)], "t long")
+    assert [str(r[0]) for r in times.select(utc_date("t")).collect()] == ["1970-01-01", "None"]
+
+
 def test_trade_json_rules(spark):
     values = [
         '{"p":1.5,"s":"A","t":1,"v":1.0E-5}',

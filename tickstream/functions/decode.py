@@ -38,8 +38,8 @@ JSON_OPTIONS = {
 
 # Numbers are read as text first: a typed decode would turn quoted numbers
 # into nulls, and the raw text lets us tell "missing" from "not a number".
-TRADE_JSON_DDL = "p string, s string, t string, v string, _corrupt string"
-FRAME_JSON_DDL = "type string, data array<string>, _corrupt string"
+TRADE_JSON_DDL = "p string, s string, t string, v string"
+FRAME_JSON_DDL = "type string, data array<string>"
 ARCHIVE_CSV_DDL = "price string, symbol string, ts_ms string, volume string"
 ARCHIVE_CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
@@ -118,6 +118,21 @@ def _parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(F.struct(parsed.alias(name)))))
 
 
+def _whole_object(raw: Column, fields: str) -> Column:
+    """The JSON object that ``raw`` consists of; null if it is anything else.
+
+    The parser stops at the end of an object, whatever follows. So the text is
+    parsed as a member of an outer object, of which the next member is only
+    found if nothing else stands between them.
+    """
+    outer = F.from_json(
+        F.concat(F.lit('{"whole":'), raw, F.lit(',"end":1}')),
+        f"whole struct<{fields}>, end int, _corrupt string",
+        JSON_OPTIONS,
+    )
+    return F.when(outer["_corrupt"].isNull() & outer["end"].isNotNull(), outer["whole"])
+
+
 def with_trade_decoded(
     df: DataFrame, value_col: str = "value", strict: bool = False, prefix: str = ""
 ) -> DataFrame:
@@ -129,7 +144,7 @@ def with_trade_decoded(
     """
     raw = F.col(value_col)
     j = f"__{prefix}trade_json"
-    df = _parse_once(df, j, F.from_json(raw, TRADE_JSON_DDL, JSON_OPTIONS))
+    df = _parse_once(df, j, _whole_object(raw, TRADE_JSON_DDL))
     parsed = F.col(j)
     price, p_status = _double_status(parsed["p"])
     volume, v_status = _double_status(parsed["v"])
@@ -142,7 +157,7 @@ def with_trade_decoded(
     statuses = [F.col(f"__{prefix}{k}_st") for k in st]
     symbol = parsed["s"]
     reason = (
-        F.when(raw.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull(), F.lit("unparseable"))
+        F.when(parsed.isNull(), F.lit("unparseable"))
         .when(symbol.isNull() | (symbol == F.lit("")), F.lit("missing_symbol"))
         .when(_any_eq(statuses, "bad_number"), F.lit("bad_number"))
         .when(_any_eq(statuses, "non_finite"), F.lit("non_finite"))
@@ -173,9 +188,9 @@ def with_frame_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     The frame ``type`` never decides whether a frame is kept.
     """
     raw = F.col(value_col)
-    df = _parse_once(df, "__frame_json", F.from_json(raw, FRAME_JSON_DDL, JSON_OPTIONS))
+    df = _parse_once(df, "__frame_json", _whole_object(raw, FRAME_JSON_DDL))
     parsed = F.col("__frame_json")
-    unparseable = raw.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull()
+    unparseable = parsed.isNull()
     has_null = F.coalesce(F.exists(parsed["data"], lambda e: e.isNull()), F.lit(False))
     df = df.withColumn(
         "frame_reason", F.when(unparseable, F.lit("unparseable_frame")).when(has_null, F.lit("null_element"))

@@ -134,7 +134,7 @@ def correlated_symbol_groups(spark: SparkSession, tables_dir: str, threshold: fl
     corr = symbol_correlation(spark, tables_dir)
     edges = corr.where(F.col("corr") >= threshold).select("symbol_a", "symbol_b")
     nodes = T.watchlist(spark, tables_dir).select("symbol").distinct()
-    return series.connected_groups(spark, nodes, edges)
+    return series.connected_groups(nodes, edges)
 
 
 def co_trading_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

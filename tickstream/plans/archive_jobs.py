@@ -118,5 +118,5 @@ def batch_summary(spark: SparkSession, tables_dir: str, run_id: str = "run-1") -
     docs = batch_summary_documents(lines, run_id)
     W.replace_partitions(docs, f"{out}/view", ["run_id"])
     W.write_quarantine(AR.archive_quarantine(lines), f"{out}/quarantine")
-    view = spark.read.parquet(f"{out}/view")
+    view = spark.read.schema(docs.schema).parquet(f"{out}/view")  # an empty archive leaves it without files
     return view.select("run_id", "symbol", "volume", "price", "timestamp", "numberOfTrades", "created_at")

@@ -233,21 +233,28 @@ def stream_preview(spark: SparkSession, tables_dir: str, batch_ms: int = 10_000,
 
 def apply_daily_increment(partials_root: str, ledger_root: str, new_trades: DataFrame, input_tag: str) -> bool:
     """Upsert the daily partials of ``new_trades`` into the partials table
-    and record ``input_tag`` in the ledger; an input already in the ledger
-    is skipped, so applying the same data twice changes nothing. Returns
-    whether the input was applied."""
+    unless the input ``input_tag`` is already in it. Returns whether it was
+    applied.
+
+    The ledger first notes which version of the table the input goes into. It
+    counts as applied if that version was committed and no later note claims
+    the same one. So a job killed anywhere between the two writes can be rerun.
+    """
     spark = new_trades.sparkSession
+    committed = W.committed_versions(spark, partials_root)
     ledger = W.read_current(spark, ledger_root)
-    if ledger is not None and not ledger.where(F.col("input_tag") == input_tag).isEmpty():
-        return False
-    incoming = S.daily_partials(new_trades)
+    if ledger is not None:
+        owners = ledger.groupBy("version").agg(F.max_by("input_tag", "noted_at").alias("input_tag"))
+        if not owners.where((F.col("input_tag") == input_tag) & F.col("version").isin(committed)).isEmpty():
+            return False
+    target = (committed[-1] if committed else 0) + 1
+    note = spark.createDataFrame([(input_tag, target, time.time_ns())], "input_tag string, version long, noted_at long")
+    W.write_version(note if ledger is None else ledger.unionByName(note), ledger_root)
 
     def merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         return M.merge_summaries(existing.unionByName(incoming), ["symbol", "trade_date"])
 
-    W.upsert(incoming, partials_root, ["symbol", "trade_date"], merge=merge)
-    entry = spark.createDataFrame([(input_tag, int(time.time() * 1000))], "input_tag string, applied_at long")
-    W.write_version(entry if ledger is None else ledger.unionByName(entry), ledger_root)
+    W.upsert(S.daily_partials(new_trades), partials_root, ["symbol", "trade_date"], merge=merge)
     return True
 
 
