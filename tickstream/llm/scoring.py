@@ -21,7 +21,9 @@ EDGE = FREQUENT + ENDINGS  # stands before the first word and after the last
 CLASSES = EDGE + 1
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
-BLOCK = 4096
+BLOCK = 1024
+ONES = np.ones(CLASSES, np.float32)
+ONE_HOT = np.eye(CLASSES, dtype=np.float32)
 
 
 @dataclass
@@ -54,24 +56,28 @@ class WindowModel:
         padded, total = np.pad(classes, 2, constant_values=EDGE), 0.0
         for start in range(0, len(classes), BLOCK):
             at = np.arange(start, min(start + BLOCK, len(classes)))
-            scores = self._hidden(padded, at) @ self.output + self.bias
+            scores = self._hidden(padded, at) @ self.output
+            scores += self.bias
             target = scores[np.arange(len(at)), classes[at]]
             top = scores.max(axis=1, keepdims=True)
-            total += float((target - top[:, 0] - np.log(np.exp(scores - top).sum(axis=1))).sum(dtype=np.float64))
+            scores -= top
+            np.exp(scores, out=scores)
+            total += float((target - top[:, 0] - np.log(scores @ ONES)).sum(dtype=np.float64))
         return total
 
     def learn(self, padded: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One gradient step on the masked words at ``at``."""
         hidden = self._hidden(padded, at)
-        scores = hidden @ self.output + self.bias
-        error = np.exp(scores - scores.max(axis=1, keepdims=True))
+        error = hidden @ self.output + self.bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
         error /= -error.sum(axis=1, keepdims=True)
         error[np.arange(len(at)), padded[at + 2]] += 1
         back = error @ self.output.T
         self.output += rate / len(at) * (hidden.T @ error)
         self.bias += rate / len(at) * error.sum(axis=0)
         for side, table in zip(SIDES, self.context):
-            seen = np.eye(CLASSES, dtype=np.float32)[padded[at + 2 + side]]
+            seen = ONE_HOT[padded[at + 2 + side]]
             table += rate / len(at) * (seen.T @ back)
 
 
