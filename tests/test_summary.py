@@ -97,3 +97,14 @@ def test_arrival_order_stats(spark):
     assert got["AAA"].ts_last_arrived == 1700000001100
     assert got["AAA"].first_volume_over_n == 0.5
     assert got["X:BBB"].ts_last_arrived == 1700000000801
+
+
+def test_groupings_add_up(spark, sf001):
+    """Grouping by key, or by day, neither drops nor repeats a trade."""
+    from tickstream.plans import archive_jobs, summary_jobs
+
+    def total(df):
+        return df.groupBy().sum("n_trades").first()[0]
+
+    assert total(summary_jobs.symbol_summary_by_key(spark, sf001)) == total(summary_jobs.symbol_summary(spark, sf001))
+    assert total(archive_jobs.archive_symbol_daily(spark, sf001)) == total(archive_jobs.archive_symbol_summary(spark, sf001))

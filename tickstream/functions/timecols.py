@@ -37,8 +37,9 @@ def unit_index(ms: Column | str, unit_ms: int) -> Column:
 
 
 def utc_date(ms: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds; null beyond what a date can hold."""
-    return F.date_from_unix_date(unit_index(ms, MS_PER_DAY).try_cast("int"))
+    """UTC calendar date of epoch milliseconds; null outside the years 1 to 9999."""
+    day = unit_index(ms, MS_PER_DAY)
+    return F.when(day.between(-719_162, 2_932_896), F.date_from_unix_date(day.try_cast("int")))
 
 
 def utc_hour_of_day(ms: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import measures as M
 from tickstream.operators import archive as AR
 from tickstream.operators import records as R
+from tickstream.operators import summary as S
 from tickstream.session import new_work_dir
 from tickstream.sinks import tables as W
 from tickstream.sources import tables as T
@@ -23,6 +24,13 @@ def archive_symbol_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.archive_symbol_summary(T.archive_lines(spark, tables_dir))
 
 
+def archive_symbol_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve measures per symbol and UTC trade date over every valid
+    archive line; times outside the calendar count under a null date."""
+    trades = AR.archive_trades(T.archive_lines(spark, tables_dir))
+    return S.daily_symbol_summary(trades).select("symbol", "trade_date", *M.SUMMARY_COLUMNS)
+
+
 def archive_replay_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive files written twice with identical lines."""
     return AR.archive_replay_files(T.archive_lines(spark, tables_dir))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstream.functions import measures as M
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
+from tickstream.session import new_work_dir
+from tickstream.sinks import tables as W
 from tickstream.sources import tables as T
 
 
@@ -16,6 +18,19 @@ def symbol_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.symbol_summary(trades).select("symbol", *M.SUMMARY_COLUMNS)
 
 
+def symbol_summary_by_key(spark: SparkSession, tables_dir: str, on_error: str = "quarantine") -> DataFrame:
+    """The twelve measures per record key as stored, whatever the payload
+    symbol. Bad records are set aside in a work folder; with
+    ``on_error="fail"`` one of them fails the job instead."""
+    records = T.trade_records(spark, tables_dir)
+    bad = R.record_quarantine(records)
+    if on_error != "fail":
+        W.write_quarantine(bad, f"{new_work_dir(spark, 'summary_by_key')}/quarantine")
+    elif not bad.isEmpty():
+        raise ValueError("bad records in the topic")
+    return S.symbol_summary(R.valid_trades(records, ("key",)), ["key"]).select("key", *M.SUMMARY_COLUMNS)
+
+
 def daily_symbol_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve measures per symbol and UTC trade date."""
     trades = R.valid_trades(T.trade_records(spark, tables_dir))
