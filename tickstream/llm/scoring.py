@@ -40,6 +40,13 @@ class WindowModel:
         self._class_of = Remembered(
             lambda word: self.frequent.get(word, FREQUENT + zlib.crc32(word[-3:].encode()) % ENDINGS), 200_000
         )
+        # Two more columns add the bias and lower all scores of a word alike, so
+        # that none is above zero and exp stays finite.
+        highest = (self.context @ self.output).max(axis=2, keepdims=True)
+        always = np.zeros_like(highest)
+        always[0] = 1
+        self._inputs = np.concatenate([self.context, -highest, always], axis=2)
+        self._outputs = np.stack([*self.output, ONES, self.bias - self.bias.max()])
 
     def __reduce__(self):
         return WindowModel, (self.frequent, self.context, self.output, self.bias)
@@ -51,19 +58,20 @@ class WindowModel:
     def _hidden(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         return sum(table[padded[at + 2 + side]] for side, table in zip(SIDES, self.context))
 
-    def log_likelihood(self, classes: np.ndarray) -> float:
-        """Sum over all words of the log-probability given both sides."""
-        padded, total = np.pad(classes, 2, constant_values=EDGE), 0.0
-        for start in range(0, len(classes), BLOCK):
-            at = np.arange(start, min(start + BLOCK, len(classes)))
-            scores = self._hidden(padded, at) @ self.output
-            scores += self.bias
-            target = scores[np.arange(len(at)), classes[at]]
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
+    def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
+        """For the classes of each text the sum over all words of the
+        log-probability given both sides."""
+        edge = np.full(2, EDGE, np.int32)
+        padded = np.concatenate([edge, *(part for classes in texts for part in (classes, edge))])
+        places, found = np.flatnonzero(padded[2:-2] != EDGE), []
+        for start in range(0, len(places), BLOCK):
+            at = places[start : start + BLOCK]
+            scores = sum(table[padded[at + 2 + side]] for side, table in zip(SIDES, self._inputs)) @ self._outputs
+            target = scores[np.arange(len(at)), padded[at + 2]]
             np.exp(scores, out=scores)
-            total += float((target - top[:, 0] - np.log(scores @ ONES)).sum(dtype=np.float64))
-        return total
+            found.append(target - np.log(scores @ ONES))
+        of = np.repeat(np.arange(len(texts)), [len(classes) for classes in texts])
+        return np.bincount(of, np.concatenate([np.zeros(0), *found]), len(texts)).astype(np.float64)
 
     def learn(self, padded: np.ndarray, at: np.ndarray, rate: float) -> None:
         """One gradient step on the masked words at ``at``."""
@@ -179,7 +187,7 @@ def score_documents(
     def score(batches):
         for batch in batches:
             found = [shared.value.classes(text or "") for text in batch.column(1).to_pylist()]
-            sums = [shared.value.log_likelihood(classes) for classes in found]
+            sums = shared.value.log_likelihoods(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(sums, pa.float64())],
                 ["id", "n_words", "log_likelihood"],
