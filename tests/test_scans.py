@@ -26,7 +26,7 @@ def _pd(spark, folder):
 
 def test_activity_sessions_brute_force(spark, sf001):
     gap = 60_000
-    got = scans.activity_sessions(_trades(spark, sf001), gap_ms=gap, block_ms=600_000).toPandas()
+    got = scans.activity_sessions(_trades(spark, sf001), gap_ms=gap).toPandas()
     pdf = _pd(spark, sf001).sort_values(["symbol", "ts_ms"])
     rows = []
     for sym, g in pdf.groupby("symbol"):
@@ -59,7 +59,7 @@ def test_out_of_order_brute_force(spark, sf001):
 
 def test_ewma_brute_force(spark, sf001):
     alpha = 0.1
-    got = scans.ewma_by_symbol(_trades(spark, sf001), alpha=alpha, block_ms=3_600_000).toPandas()
+    got = scans.ewma_by_symbol(_trades(spark, sf001), alpha=alpha).toPandas()
     pdf = _pd(spark, sf001).sort_values(["symbol", "ts_ms", "arrival_ms", "topic", "partition", "offset"])
     expect = {}
     for sym, g in pdf.groupby("symbol"):

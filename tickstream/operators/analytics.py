@@ -24,7 +24,6 @@ from tickstream.functions.timecols import (
     utc_date,
     utc_hour_of_day,
 )
-from tickstream.operators.lookup import small_side
 from tickstream.operators.parallel import materialize
 
 UNLISTED = "unlisted"
@@ -37,8 +36,8 @@ def _safe_ratio(num: Column, den: Column) -> Column:
 
 def with_asset_class(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Attach the watchlist asset class by exact symbol; others are
-    ``unlisted``. The watchlist side is size-checked and broadcast."""
-    classes = small_side(watchlist.select("symbol", "asset_class").dropDuplicates(["symbol"]))
+    ``unlisted``."""
+    classes = watchlist.select("symbol", "asset_class").dropDuplicates(["symbol"])
     return trades.join(classes, on="symbol", how="left").withColumn(
         "asset_class", F.coalesce(F.col("asset_class"), F.lit(UNLISTED))
     )
@@ -57,7 +56,7 @@ def zero_negative_volume(trades: DataFrame) -> DataFrame:
 
 def unsubscribed_symbols(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Activity of symbols that are not on the watchlist exactly."""
-    subscribed = small_side(watchlist.select("symbol").distinct())
+    subscribed = watchlist.select("symbol").distinct()
     others = trades.join(subscribed, on="symbol", how="left_anti")
     return others.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_trades"),
@@ -80,7 +79,7 @@ def watchlist_coverage_daily(
     """Valid trades per watchlist symbol and date, zeros included."""
     subscribed = watchlist.select("symbol").distinct()
     per_day = (
-        trades.join(small_side(subscribed), on="symbol", how="left_semi")
+        trades.join(subscribed, on="symbol", how="left_semi")
         .withColumn("trade_date", utc_date("ts_ms"))
         .groupBy("symbol", "trade_date")
         .agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("last_ts_ms"))
@@ -349,15 +348,22 @@ def top_trades_by_value(trades: DataFrame, top_n: int = 100) -> DataFrame:
 def price_outliers(trades: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Trades more than ``threshold`` away from their symbol-minute median.
 
-    The exact median is computed per (symbol, minute) group, whose size is
-    bounded by one minute of one symbol's trades, and joined back.
+    Trades are counted per price first; the middle prices of each symbol's
+    minute are then found from running counts over its different prices and
+    joined back.
     """
     minute = materialize(
         trades.select("topic", "partition", "offset", "symbol", "ts_ms", "price").withColumn(
             "minute", floor_ms("ts_ms", MS_PER_MINUTE)
         )
     )
-    medians = minute.groupBy("symbol", "minute").agg(F.percentile("price", 0.5).alias("median"))
+    prices = minute.groupBy("symbol", "minute", "price").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("symbol", "minute")
+    upto = F.sum("n").over(group.orderBy("price").rowsBetween(Window.unboundedPreceding, 0))
+    prices = prices.select("symbol", "minute", "price", (2 * upto - F.sum("n").over(group)).alias("past_middle"))
+    lower = F.min(F.when(F.col("past_middle") >= 0, F.col("price")))
+    upper = F.min(F.when(F.col("past_middle") > 0, F.col("price")))
+    medians = prices.groupBy("symbol", "minute").agg((lower * 0.5 + upper * 0.5).alias("median"))
     joined = minute.join(medians, on=["symbol", "minute"])
     deviation = (F.col("price") - F.col("median")) / F.col("median")
     return (

@@ -15,14 +15,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``df`` with at least the session's default parallelism."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    try:
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current >= target:
+    """``df`` with at least the session's default parallelism (a stream as it is)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
 

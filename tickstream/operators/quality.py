@@ -4,6 +4,7 @@ variants."""
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -11,24 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def reason_counts(bad: DataFrame, good_count: DataFrame, source: str) -> DataFrame:
-    """Rows ``source, reason, n`` from bad units (with ``reason``) and a
-    one-row count of good units (reason ``ok``)."""
-    per_reason = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return per_reason.unionByName(good_count.select(F.lit("ok").alias("reason"), "n")).select(
-        F.lit(source).alias("source"), "reason", "n"
-    )
+def reason_counts(decoded: DataFrame) -> DataFrame:
+    """Rows of ``decoded`` per ``reason``, good ones (without a reason) as ``ok``."""
+    reason = F.coalesce("reason", F.lit("ok")).alias("reason")
+    return decoded.groupBy(reason).agg(F.count(F.lit(1)).alias("n"))
 
 
-def quality_report(parts: list[DataFrame]) -> DataFrame:
-    """Union of per-source reason counts with each row's share of its
-    source's total; rows with no cases are dropped."""
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.where(F.col("n") > 0)
+def quality_report(sources: dict[str, DataFrame]) -> DataFrame:
+    """Reason counts of several sources with each row's share of its source's
+    total."""
+    parts = [counts.select(F.lit(name).alias("source"), "reason", "n") for name, counts in sources.items()]
     total = F.sum("n").over(Window.partitionBy("source"))
-    return rows.select("source", "reason", F.col("n").cast("bigint").alias("n"), (F.col("n") / total).alias("share"))
+    return reduce(DataFrame.unionByName, parts).select("source", "reason", "n", (F.col("n") / total).alias("share"))
 
 
 @F.pandas_udf(StringType())

@@ -86,16 +86,18 @@ def record_quarantine(records: DataFrame) -> DataFrame:
     )
 
 
+def record_reasons(records: DataFrame) -> DataFrame:
+    """Every distinct record's identity and ``reason``, null for a good one."""
+    return distinct_records(with_trade_decoded(spread(records, IDENTITY)).select(*IDENTITY, "reason"))
+
+
 def watchlist_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Trades whose symbol equals a watchlist symbol exactly.
 
-    The watchlist is a small fixed table, so the semi join is broadcast (see
-    :func:`tickstream.operators.lookup.small_side`), keeping the trades side
+    Spark broadcasts the watchlist while it is small, which keeps the trades
     free of any shuffle.
     """
-    from tickstream.operators.lookup import small_side
-
-    subscribed = small_side(watchlist.select("symbol").distinct())
+    subscribed = watchlist.select("symbol").distinct()
     return trades.join(subscribed, on="symbol", how="left_semi")
 
 

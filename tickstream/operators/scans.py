@@ -9,23 +9,21 @@ set by the key's range, not by the number of rows:
 
 * :func:`out_of_order_report` -- running maximum of earlier trade times per
   topic partition, blocked by offset.
-* :func:`activity_sessions` -- gap-based sessions per symbol, blocked by
-  time; session ids are block start counts plus in-block running counts.
+* :func:`activity_sessions` -- gap-based sessions per symbol, over sums per
+  gap-wide slot of time.
 * :func:`ewma_by_symbol` -- exponentially weighted moving average, an
-  affine recurrence composed across time blocks.
+  affine recurrence composed across ranges of sorted trades.
 * :func:`exact_rank_quantiles` -- nearest-rank quantiles of integers via a
   coarse and then a fine histogram (a two-pass radix select).
 """
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.operators.lookup import small_side
+from tickstream.functions.timecols import floor_ms
 from tickstream.operators.parallel import materialize
 
 
@@ -45,7 +43,7 @@ def out_of_order_report(trades: DataFrame, block_offsets: int = 1 << 16) -> Data
         Window.unboundedPreceding, -1
     )
     scanned = t.withColumn("local_max", F.max("ts_ms").over(in_block)).join(
-        small_side(carried), on=[*keys, "block"], how="left"
+        carried, on=[*keys, "block"], how="left"
     )
     prior = F.greatest(F.col("local_max"), F.col("carry_max"))
     flagged = scanned.withColumn("prior", prior).withColumn(
@@ -58,148 +56,92 @@ def out_of_order_report(trades: DataFrame, block_offsets: int = 1 << 16) -> Data
     )
 
 
-def activity_sessions(
-    trades: DataFrame, gap_ms: int = 60_000, block_ms: int = 600_000
-) -> DataFrame:
+def activity_sessions(trades: DataFrame, gap_ms: int = 60_000) -> DataFrame:
     """Split each symbol's trades into sessions separated by trade-time gaps
     of at least ``gap_ms``.
 
-    Within a (symbol, time block) the previous trade comes from ``lag``; the
-    first trade of a block looks at the last trade of the nearest earlier
-    non-empty block. Session ids are global start counts, so sessions that
-    span blocks are reassembled by one final aggregation.
+    Trades in the same gap-wide slot of time always share a session, so they
+    are summed up first. Sessions are then found over the slots, whose number
+    depends on the period and not on how often a symbol trades.
     """
-    t = materialize(
-        trades.select("symbol", "ts_ms", "volume").withColumn(
-            "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
-        )
-    )
-    by_block = Window.partitionBy("symbol", "block").orderBy("ts_ms")
-    marked = t.withColumn("prev_in_block", F.lag("ts_ms").over(by_block))
-
-    inner_start = F.col("prev_in_block").isNotNull() & (
-        F.col("ts_ms") - F.col("prev_in_block") >= gap_ms
-    )
-    blocks = marked.groupBy("symbol", "block").agg(
-        F.max("ts_ms").alias("block_last"),
-        F.min("ts_ms").alias("block_first"),
-        F.count(F.when(inner_start, 1)).alias("inner_starts"),
-    )
-    over_blocks = Window.partitionBy("symbol").orderBy("block")
-    blocks = blocks.withColumn("prev_block_last", F.lag("block_last").over(over_blocks))
-    first_is_start = F.col("prev_block_last").isNull() | (
-        F.col("block_first") - F.col("prev_block_last") >= gap_ms
-    )
-    blocks = blocks.withColumn(
-        "block_starts", F.col("inner_starts") + F.when(first_is_start, 1).otherwise(0)
-    )
-    upto = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn(
-        "starts_before", F.coalesce(F.sum("block_starts").over(upto), F.lit(0))
-    ).select("symbol", "block", "prev_block_last", "starts_before")
-
-    joined = marked.join(small_side(blocks), on=["symbol", "block"])
-    prev = F.coalesce(F.col("prev_in_block"), F.col("prev_block_last"))
-    is_start = prev.isNull() | (F.col("ts_ms") - prev >= gap_ms)
-    running = Window.partitionBy("symbol", "block").orderBy("ts_ms").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    sessions = joined.withColumn("start", F.when(is_start, 1).otherwise(0)).withColumn(
-        "session", F.col("starts_before") + F.sum("start").over(running)
-    )
-    return sessions.groupBy("symbol", "session").agg(
-        F.min("ts_ms").alias("session_start"),
-        (F.max("ts_ms") + F.lit(gap_ms)).alias("session_end"),
-        F.count(F.lit(1)).alias("n_trades"),
+    slots = trades.groupBy("symbol", floor_ms("ts_ms", gap_ms).alias("slot")).agg(
+        F.min("ts_ms").alias("first"),
+        F.max("ts_ms").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("volume").alias("volume"),
+    )
+    in_order = Window.partitionBy("symbol").orderBy("slot")
+    apart = F.try_subtract(F.col("first"), F.lag("last").over(in_order)) >= gap_ms
+    slots = slots.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+    slots = slots.withColumn("session", F.sum("starts").over(in_order))
+    return slots.groupBy("symbol", "session").agg(
+        F.min("first").alias("session_start"),
+        (F.max("last") + F.lit(gap_ms)).alias("session_end"),
+        F.sum("n").alias("n_trades"),
         F.sum("volume").alias("volume_total"),
     ).drop("session")
 
 
-EWMA_ORDER = ["ts_ms", "arrival_ms", "topic", "partition", "offset"]
+EWMA_ORDER = ["symbol", "ts_ms", "arrival_ms", "topic", "partition", "offset"]
 
 
-def ewma_by_symbol(trades: DataFrame, alpha: float = 0.1, block_ms: int = 3_600_000) -> DataFrame:
+def ewma_by_symbol(trades: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average price per symbol in trade order
     (trade time, then arrival, then identity): the first trade's value is its
     price, each later one ``alpha * price + (1 - alpha) * previous``.
 
-    The recurrence is affine, so a block of ``m`` trades maps an incoming
-    value ``e`` to ``(1 - alpha)**m * e + b``. Pass 1 finds ``m`` and ``b``
-    per (symbol, time block); pass 2 chains the small block table per symbol;
-    pass 3 replays each block from its incoming value. Passes 1 and 3
-    hash-partition by (symbol, block), so a hot symbol's history is spread
-    over many tasks, sort within partitions and stream Arrow batches through
-    ``mapInPandas``; the recurrence itself is a short loop per row. The
-    per-batch functions are self-contained closures so executors need only
-    pandas, not this package.
+    All trades are sorted into ranges of about equal size, so a symbol that
+    trades often spans several. A run of ``m`` trades maps an incoming value
+    ``e`` to ``(1 - alpha)**m * e + b``. The first pass finds ``m`` and ``b`` of
+    the last symbol in each range; the driver chains these, one row a range; the
+    second pass computes every value from what its range starts with. The
+    functions sent to executors need only pandas there, not this package.
     """
-    t = materialize(
-        trades.select("symbol", "price", *EWMA_ORDER).withColumn(
-            "block", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("bigint")
-        )
-    )
-    decay = 1.0 - alpha
-    by_block = t.repartition("symbol", "block").sortWithinPartitions("symbol", "block", *EWMA_ORDER)
-
-    def block_effects(batches):
-        out, key, e, m, first = [], None, 0.0, 0, 0.0
-        rows = (r for pdf in batches for r in zip(pdf["symbol"].tolist(), pdf["block"].tolist(), pdf["price"].tolist()))
-        for sym, blk, price in rows:
-            if (sym, blk) != key:
-                if key is not None:
-                    out.append((key[0], key[1], m, e, first))
-                key, e, m, first = (sym, blk), 0.0, 0, price
-            e = alpha * price + decay * e
-            m += 1
-        if key is not None:
-            out.append((key[0], key[1], m, e, first))
-        yield pd.DataFrame(out, columns=["symbol", "block", "m", "b", "first_price"])
-
-    effects = by_block.mapInPandas(
-        block_effects, "symbol string, block bigint, m long, b double, first_price double"
-    )
-
-    def chain(batches):
-        out, sym_now, e, seen = [], None, 0.0, 0
-        cols = ["symbol", "block", "m", "b", "first_price"]
-        rows = (r for pdf in batches for r in zip(*(pdf[c].tolist() for c in cols)))
-        for sym, blk, m, b, first in rows:
-            if sym != sym_now:
-                sym_now, e, seen = sym, first, 0
-            out.append((sym, blk, e, seen))
-            e = math.pow(decay, m) * e + b
-            seen += m
-        yield pd.DataFrame(out, columns=["symbol", "block", "e_in", "seq_before"])
-
-    chained = (
-        effects.repartition("symbol")
-        .sortWithinPartitions("symbol", "block")
-        .mapInPandas(chain, "symbol string, block bigint, e_in double, seq_before long")
-    )
-
-    def replay(batches):
-        key, e, seq = None, 0.0, 0
-        cols = ["topic", "partition", "offset", "symbol", "block", "price", "e_in", "seq_before"]
-        for pdf in batches:
-            out = []
-            for topic, part, off, sym, blk, price, e_in, seq_before in zip(*(pdf[c].tolist() for c in cols)):
-                if (sym, blk) != key:
-                    key, e, seq = (sym, blk), e_in, seq_before
-                e = alpha * price + decay * e
-                seq += 1
-                out.append((topic, part, off, sym, seq, price, e))
-            yield pd.DataFrame(
-                out, columns=["topic", "partition", "offset", "symbol", "seq", "price", "ewma"]
-            )
-
-    with_state = t.join(small_side(chained), on=["symbol", "block"])
-    return (
-        with_state.repartition("symbol", "block")
-        .sortWithinPartitions("symbol", "block", *EWMA_ORDER)
-        .mapInPandas(
-            replay,
-            "topic string, partition int, offset long, symbol string, seq long, price double, ewma double",
-        )
+    ordered = trades.select("price", *EWMA_ORDER).repartitionByRange(*EWMA_ORDER).sortWithinPartitions(*EWMA_ORDER)
+    ranges = materialize(ordered.withColumn("range", F.spark_partition_id()))
+
+    def smoothed(value, prices):
+        return pd.concat([pd.Series([value]), prices]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+
+    def last_runs(batches):
+        at, symbol, m, b, first, whole = None, None, 0, 0.0, 0.0, True
+        for rows in batches:
+            if len(rows):
+                at, last = int(rows["range"].iloc[0]), rows["symbol"].iloc[-1]
+                prices = rows.loc[rows["symbol"] == last, "price"]
+                if last != symbol:
+                    whole = symbol is None and len(prices) == len(rows)
+                    symbol, m, b, first = last, 0, 0.0, prices.iloc[0]
+                m, b = m + len(prices), smoothed(b, prices)[-1]
+        columns = ["range", "symbol", "m", "b", "first", "whole"]
+        yield pd.DataFrame([(at, symbol, m, b, first, whole)] if m else [], columns=columns)
+
+    runs = ranges.select("range", "symbol", "price").mapInPandas(
+        last_runs, "range int, symbol string, m long, b double, first double, whole boolean"
+    )
+    before, state = {}, (None, 0.0, 0)
+    for run in sorted(runs.collect(), key=lambda r: r["range"]):
+        before[run["range"]] = state
+        goes_on = run.whole and run.symbol == state[0]
+        value, seen = state[1:] if goes_on else (run.first, 0)
+        state = (run.symbol, (1.0 - alpha) ** run.m * value + run.b, seen + run.m)
+    shared = trades.sparkSession.sparkContext.broadcast(before)
+
+    def averages(batches):
+        state = None
+        for rows in batches:
+            parts = []
+            for symbol, run in rows.groupby("symbol", sort=False):
+                state = state or shared.value[int(run["range"].iloc[0])]
+                value, seen = state[1:] if state[0] == symbol else (run["price"].iloc[0], 0)
+                ewma = smoothed(value, run["price"])
+                parts.append(run.assign(seq=range(seen + 1, seen + len(run) + 1), ewma=ewma))
+                state = (symbol, ewma[-1], seen + len(run))
+            if parts:
+                yield pd.concat(parts)[["topic", "partition", "offset", "symbol", "seq", "price", "ewma"]]
+
+    return ranges.mapInPandas(
+        averages, "topic string, partition int, offset long, symbol string, seq long, price double, ewma double"
     )
 
 
@@ -247,7 +189,7 @@ def exact_rank_quantiles(
         )
         targets = hit if targets is None else targets.unionByName(hit)
 
-    target_buckets = small_side(targets.select(*keys, "coarse").distinct())
+    target_buckets = targets.select(*keys, "coarse").distinct()
     fine = (
         base.join(target_buckets, on=[*keys, "coarse"], how="left_semi")
         .groupBy(*keys, "coarse", "v")

@@ -39,9 +39,11 @@ def archive_replay_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_archive_compaction(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Rewrite the archive as a typed table partitioned by ``trade_date``
     (a new committed version, so a rerun replaces rather than adds) and set
-    bad lines aside."""
+    bad lines aside. Rows are gathered by date and large dates split, so files
+    have a sensible size however many tasks read the lines."""
+    table = AR.compacted_archive(lines).hint("rebalance", "trade_date")
     return {
-        "table": W.write_version(AR.compacted_archive(lines), f"{out_dir}/table", ["trade_date"]),
+        "table": W.write_version(table, f"{out_dir}/table", ["trade_date"]),
         "quarantine": W.write_quarantine(AR.archive_quarantine(lines), f"{out_dir}/quarantine"),
     }
 

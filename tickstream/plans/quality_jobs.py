@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickstream.functions.decode import with_frame_decoded
 from tickstream.operators import archive as AR
 from tickstream.operators import frames as FR
 from tickstream.operators import quality as Q
@@ -18,21 +16,11 @@ from tickstream.sources import tables as T
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad-input counts by source and reason, with the good units."""
-    frames = T.feed_frames(spark, tables_dir)
-    good_frames = with_frame_decoded(frames).where(F.col("frame_reason").isNull()).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    frame_part = Q.reason_counts(FR.frame_quarantine(frames), good_frames, "frame")
-
-    decoded = R.decoded_records(T.trade_records(spark, tables_dir))
-    record_bad = R.record_quarantine(T.trade_records(spark, tables_dir))
-    good_records = decoded.where(~F.col("bad")).agg(F.count(F.lit(1)).alias("n"))
-    record_part = Q.reason_counts(record_bad, good_records, "record")
-
-    lines = AR.archive_decode(T.archive_lines(spark, tables_dir))
-    good_lines = lines.where(F.col("reason").isNull()).agg(F.count(F.lit(1)).alias("n"))
-    archive_part = Q.reason_counts(lines.where(F.col("reason").isNotNull()), good_lines, "archive")
-    return Q.quality_report([frame_part, record_part, archive_part])
+    return Q.quality_report({
+        "frame": FR.unit_reasons(FR.frame_units(T.feed_frames(spark, tables_dir))),
+        "record": Q.reason_counts(R.record_reasons(T.trade_records(spark, tables_dir))),
+        "archive": Q.reason_counts(AR.archive_decode(T.archive_lines(spark, tables_dir))),
+    })
 
 
 def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.timecols import floor_ms, ms_timestamp, unit_index
-from tickstream.operators.lookup import small_side
 from tickstream.operators.parallel import materialize
 
 def window_aggs() -> list:
@@ -60,7 +59,7 @@ def with_watermark_replay(
     marks = per_batch.select(
         "arrival_batch", (F.max("batch_max").over(earlier) - F.lit(delay_ms)).alias("watermark_ms")
     )
-    joined = t.join(small_side(marks), "arrival_batch")
+    joined = t.join(marks, "arrival_batch")
     window_ms = floor_ms("ts_ms", width_ms)
     dropped = F.coalesce(window_ms + F.lit(width_ms) <= F.col("watermark_ms"), F.lit(False))
     return joined.withColumn("window_ms", window_ms).withColumn("dropped", dropped)

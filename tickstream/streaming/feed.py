@@ -22,18 +22,18 @@ class FeedToTopicWriter:
         self.out_dir = out_dir.rstrip("/")
 
     def __call__(self, frames: DataFrame, epoch: int) -> None:
-        frames = frames.persist()
+        units = FR.frame_units(frames).persist()
         try:
             tag = F.lit(epoch).cast("bigint").alias("epoch")
             outputs = {
-                "topic": FR.feed_to_topic(frames, self.watchlist),
-                "quarantine": FR.frame_quarantine(frames),
-                "ingest_counts": FR.ingest_counts(frames, self.watchlist),
+                "topic": FR.topic_records(units, self.watchlist),
+                "quarantine": FR.bad_units(units),
+                "ingest_counts": FR.unit_counts(units, self.watchlist),
             }
             for name, df in outputs.items():
                 W.replace_partitions(df.select("*", tag), f"{self.out_dir}/{name}", ["epoch"])
         finally:
-            frames.unpersist()
+            units.unpersist()
 
 
 def start_feed_to_topic(
