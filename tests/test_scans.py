@@ -74,6 +74,35 @@ def test_ewma_brute_force(spark, sf001):
         assert math.isclose(r.ewma, e, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_ewma_goes_on_across_ranges(spark):
+    prices = np.random.default_rng(1).uniform(1, 9, 3000).round(2).tolist()
+    rows = [("t", 0, i, "HOT" if i % 10 else f"S{i % 7}", i // 3, i, p) for i, p in enumerate(prices)]
+    trades = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, symbol string, ts_ms long, arrival_ms long, price double"
+    )
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        averages = scans.ewma_by_symbol(trades, alpha=0.1)
+        assert averages.where("symbol = 'HOT'").select(F.spark_partition_id()).distinct().count() > 2
+        got = {r.offset: (r.seq, r.ewma) for r in averages.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    last = {}
+    for _, _, offset, symbol, _, _, price in rows:
+        seq, value = last.get(symbol, (0, price))
+        last[symbol] = seq + 1, 0.1 * price + 0.9 * value
+        assert got[offset][0] == seq + 1
+        assert math.isclose(got[offset][1], last[symbol][1], rel_tol=1e-9)
+    assert len(got) == len(rows)
+
+
 def test_exact_rank_quantiles_brute_force(spark, sf001):
     trades = _trades(spark, sf001).withColumn("lag", F.col("arrival_ms") - F.col("ts_ms"))
     got = {r.symbol: r for r in scans.exact_rank_quantiles(trades, ["symbol"], "lag", {"p50": 0.5, "p99": 0.99}, coarse_bits=10).collect()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions import measures as M
 from tickstream.functions.decode import is_blank_line, with_archive_decoded
+from tickstream.functions.encode import encode_trade
 from tickstream.functions.timecols import utc_date
 from tickstream.operators.parallel import spread
 
@@ -28,6 +29,21 @@ def archive_trades(lines: DataFrame) -> DataFrame:
     return archive_decode(lines).where(F.col("reason").isNull()).drop("reason")
 
 
+def archive_topic_records(lines: DataFrame) -> DataFrame:
+    """Valid archive lines as keyed records: ``key`` is the symbol, ``value``
+    the trade JSON."""
+    return archive_trades(lines).select(
+        "path",
+        "line_no",
+        F.col("symbol").alias("key"),
+        encode_trade("price", "symbol", "ts_ms", "volume").alias("value"),
+        "symbol",
+        "price",
+        "ts_ms",
+        "volume",
+    )
+
+
 def archive_quarantine(lines: DataFrame) -> DataFrame:
     """Bad non-blank lines with raw text and reason."""
     non_blank = lines.where(~is_blank_line(F.col("value")))

@@ -11,6 +11,7 @@ from tickstream.operators import records as R
 from tickstream.operators import summary as S
 from tickstream.session import new_work_dir
 from tickstream.sinks import tables as W
+from tickstream.sinks.topic import send_to_broker
 from tickstream.sources import tables as T
 
 
@@ -80,15 +81,50 @@ def archive_vs_topic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AR.archive_vs_topic_daily(archive, topic)
 
 
+def fail_on_bad_lines(lines: DataFrame) -> None:
+    """Raise ``ValueError`` naming a bad line if there is any."""
+    bad = AR.archive_quarantine(lines).limit(1).collect()
+    if bad:
+        raise ValueError(f"bad archive line {bad[0]['path']}:{bad[0]['line_no']} ({bad[0]['reason']})")
+
+
+def run_archive_to_topic(
+    lines: DataFrame,
+    out_dir: str,
+    topic: str = "stock-trades",
+    on_error: str = "quarantine",
+    broker: dict[str, str] | None = None,
+) -> str:
+    """Replay archive lines as keyed records of ``topic``, so that the live jobs
+    can be rebuilt from the archive. Returns the path of the topic's file form.
+
+    With ``broker``, the options of Spark's Kafka writer, the written records
+    are sent there too. Bad lines are set aside under ``out_dir/quarantine``, or
+    fail the job before it writes anything with ``on_error="fail"``.
+    """
+    if on_error == "fail":
+        fail_on_bad_lines(lines)
+    path = W.write_version(AR.archive_topic_records(lines), f"{out_dir}/{topic}")
+    if broker:
+        send_to_broker(lines.sparkSession.read.parquet(path), topic, broker)
+    if on_error != "fail":
+        W.write_quarantine(AR.archive_quarantine(lines), f"{out_dir}/quarantine")
+    return path
+
+
+def archive_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid archive line as a keyed record (written, then read back)."""
+    out = new_work_dir(spark, "archive_to_topic")
+    return spark.read.parquet(run_archive_to_topic(T.archive_lines(spark, tables_dir), out))
+
+
 def batch_summary_documents(lines: DataFrame, run_id: str, on_error: str = "quarantine") -> DataFrame:
     """Summary documents of every valid archive line for one run.
 
     With ``on_error="fail"`` a bad line raises instead of being set aside.
     """
     if on_error == "fail":
-        bad = AR.archive_quarantine(lines).limit(1).collect()
-        if bad:
-            raise ValueError(f"bad archive line {bad[0]['path']}:{bad[0]['line_no']} ({bad[0]['reason']})")
+        fail_on_bad_lines(lines)
     summary = AR.archive_symbol_summary(lines)
     docs = M.nest_document(summary, ["symbol"], W.now_ms())
     return docs.select(F.lit(run_id).alias("run_id"), *docs.columns)
