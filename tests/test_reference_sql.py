@@ -81,6 +81,11 @@ CASES = {
     "latest_doc_per_symbol": (legacy_jobs.latest_doc_per_symbol, L.LATEST_DOC_PER_SYMBOL_SQL, ["collection", "symbol"]),
     "doc_write_lag": (legacy_jobs.doc_write_lag, L.DOC_WRITE_LAG_SQL, ["collection"]),
     "legacy_docs_hourly": (legacy_jobs.legacy_docs_hourly, L.LEGACY_DOCS_HOURLY_SQL, ["symbol", "hour_start"]),
+    "legacy_batch_doc_repair": (
+        legacy_jobs.legacy_batch_doc_repair,
+        reference_sql.LEGACY_BATCH_DOC_REPAIR_SQL,
+        ["_id"],
+    ),
     "archive_decode": (archive_jobs.archive_decode, AR.ARCHIVE_DECODE_SQL, ["path", "line_no"]),
     "archive_symbol_summary": (archive_jobs.archive_symbol_summary, AR.ARCHIVE_SYMBOL_SUMMARY_SQL, ["symbol"]),
     "archive_replay_files": (archive_jobs.archive_replay_files, AR.ARCHIVE_REPLAY_FILES_SQL, ["path"]),
@@ -149,6 +154,7 @@ def test_job_matches_reference_sql(spark, name, scale):
 # Jobs that replay the whole record history through the streaming archive;
 # checked at one scale because each writes one CSV file per ten-second batch.
 SLOW_CASES = {
+    "feed_to_views": (stream_jobs.feed_to_views, reference_sql.FEED_TO_VIEWS_SQL, ["symbol"]),
     "topic_to_archive": (stream_jobs.topic_to_archive, reference_sql.TOPIC_TO_ARCHIVE_SQL, ["symbol", "ts_ms", "price", "volume"]),
     "stream_fanout": (stream_jobs.stream_fanout, reference_sql.STREAM_FANOUT_SQL, ["symbol"]),
     "live_batch_reconcile": (stream_jobs.live_batch_reconcile, reference_sql.LIVE_BATCH_RECONCILE_SQL, ["symbol"]),

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tickstream.functions import measures as M
 from tickstream.operators import records as R
+from tickstream.plans import stream_jobs
 from tickstream.sources.tables import TRADE_RECORDS_DDL
 from tickstream.streaming import archive as AS
 from tickstream.streaming import change_feed as CF
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
-from tickstream.streaming.sources import distinct_record_stream, topic_file_stream
+from tickstream.streaming.sources import frame_file_stream, topic_file_stream
 
 BASE = 1_763_000_000_000
 
@@ -149,34 +150,52 @@ def test_change_feed_emits_once_and_resumes(spark):
     assert spark.read.parquet(f"{work}/feed2").where(F.col("batch_id") <= after).count() == 0
 
 
-def test_running_totals_carry_state(spark):
+def test_running_totals_go_on_after_a_restart(spark):
+    """The second run also brings a record of the first second, which raises
+    every later total of its symbol."""
     work = tempfile.mkdtemp(prefix="running-")
-    _stage(spark, _files(), f"{work}/in")
-    stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    valid = LV.decode_for_stream(distinct_record_stream(stream)).where(F.col("reason").isNull())
-    sink = []
-
-    def collect(batch, epoch):
-        sink.extend(batch.collect())
-
-    q = (
-        RT.running_totals(valid).writeStream.foreachBatch(collect)
-        .option("checkpointLocation", f"{work}/ck").outputMode("append").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    last = {}
-    for r in sink:
-        if r.symbol not in last or r.batch_id > last[r.symbol].batch_id:
-            last[r.symbol] = r
-    assert last["AAA"].n_trades == 4 and last["AAA"].volume_total == 20.0
-    assert last["X:BBB"].n_trades == 2 and last["X:BBB"].ts_last == BASE + 801
+    files = [*_files(), [_record(9, BASE + 300, "AAA", 1.0, BASE, 5.0, partition=1)]]
+    for landed, last_total in ((files[:2], 20.0), (files, 25.0)):
+        _stage(spark, landed, f"{work}/in")
+        stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
+        LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
+        rows = RT.running_totals(LV.read_live_view(spark, f"{work}/view")).collect()
+        totals = {(r.batch_id - BASE // 1000, r.symbol): r for r in rows}
+        assert totals[12, "AAA"].volume_total == last_total
+    assert [totals[s, "AAA"].n_trades for s in (0, 1, 12)] == [2, 4, 5]
+    assert totals[0, "AAA"].value_total == 25.0 and totals[12, "AAA"].price_min == 1.0
+    assert totals[25, "X:BBB"].n_trades == 2 and totals[25, "X:BBB"].ts_last == BASE + 801
+
+
+def test_chain_from_frames_goes_on_where_it_stopped(spark):
+    """Made-up frames; the second run brings one more, in an arrival second
+    that the views hold already."""
+    work = tempfile.mkdtemp(prefix="chain-")
+    watchlist = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    trade = '{"p":2.0,"s":"%s","t":5,"v":3.0}'
+    frames = [
+        (0, BASE, [trade % "AAA", trade % "AAA", trade % "other"]),
+        (1, BASE + 1_500, [trade % "BBB", '{"p":"n/a","s":"AAA"}']),
+        (2, BASE + 300, [trade % "AAA"]),
+    ]
+    for n in (2, 3):
+        for seq, at, trades in frames[n - 2 : n] if n == 2 else frames[2:]:
+            value = '{"type":"trade","data":[%s]}' % ",".join(trades)
+            row = spark.createDataFrame([(seq, at, value)], "frame_seq long, at long, value string")
+            row.selectExpr("frame_seq", "timestamp_millis(at) AS received_at", "value").write.mode("append").parquet(
+                f"{work}/frames"
+            )
+        stream = frame_file_stream(spark, f"{work}/frames", 1)
+        stream_jobs.run_feed_to_views(spark, stream, watchlist, f"{work}/out")
+        views = LV.read_live_view(spark, f"{work}/out/view"), spark.read.parquet(f"{work}/out/batch_view")
+        found = {r.symbol: (r.n_trades, r.live_trades, r.live_docs) for r in stream_jobs.stage_totals(*views).collect()}
+        assert found == {"AAA": (n, n, 1), "BBB": (1, 1, 1)}
 
 
 def test_feed_to_topic_stream_matches_batch(spark, sf001):
     from tickstream.operators import frames as FR
     from tickstream.sources import tables as T
     from tickstream.streaming.feed import start_feed_to_topic
-    from tickstream.streaming.sources import frame_file_stream
 
     work = tempfile.mkdtemp(prefix="feed-topic-")
     stream = frame_file_stream(spark, T.table_path(sf001, T.FEED_FRAMES))

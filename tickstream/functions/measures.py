@@ -17,7 +17,7 @@ per trade.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT_SUM_TYPE = "decimal(38,0)"
@@ -70,21 +70,25 @@ def partial_aggs(price: str = "price", volume: str = "volume", ts: str = "ts_ms"
     ]
 
 
-def merge_aggs() -> list[Column]:
-    """Aggregate expressions that merge partial summaries exactly."""
-    return [
-        F.sum("n").alias("n"),
-        F.sum("volume_sum").alias("volume_sum"),
-        F.min("volume_min").alias("volume_min"),
-        F.max("volume_max").alias("volume_max"),
-        F.sum("price_sum").alias("price_sum"),
-        F.sum("notional_sum").alias("notional_sum"),
-        F.min("price_min").alias("price_min"),
-        F.max("price_max").alias("price_max"),
-        F.min("ts_min").alias("ts_min"),
-        F.max("ts_max").alias("ts_max"),
-        F.sum("ts_sum").cast(EXACT_SUM_TYPE).alias("ts_sum"),
-    ]
+def merge_aggs(window: WindowSpec | None = None) -> list[Column]:
+    """Aggregate expressions that merge partial summaries exactly, per group or,
+    for running values, over a ``window``."""
+    merged = {
+        "n": F.sum("n"),
+        "volume_sum": F.sum("volume_sum"),
+        "volume_min": F.min("volume_min"),
+        "volume_max": F.max("volume_max"),
+        "price_sum": F.sum("price_sum"),
+        "notional_sum": F.sum("notional_sum"),
+        "price_min": F.min("price_min"),
+        "price_max": F.max("price_max"),
+        "ts_min": F.min("ts_min"),
+        "ts_max": F.max("ts_max"),
+        "ts_sum": F.sum("ts_sum"),
+    }
+    if window is not None:
+        merged = {name: value.over(window) for name, value in merged.items()}
+    return [*[v.alias(k) for k, v in merged.items() if k != "ts_sum"], merged["ts_sum"].cast(EXACT_SUM_TYPE).alias("ts_sum")]
 
 
 def finish_columns() -> list[Column]:
@@ -157,6 +161,26 @@ def nest_document(summary: DataFrame, keys: list[str], created_at: Column) -> Da
     )
 
 
+def document_partials(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """Summary documents as partial summaries that can be merged. A document
+    holds its mean trade time rounded down, so a merged one can be 1 ms lower."""
+    n = F.col("numberOfTrades").cast("bigint")
+    return docs.select(
+        *keys,
+        n.alias("n"),
+        F.col("volume.total").alias("volume_sum"),
+        F.col("volume.min").alias("volume_min"),
+        F.col("volume.max").alias("volume_max"),
+        (F.col("price.avg") * n).alias("price_sum"),
+        F.col("price.total").alias("notional_sum"),
+        F.col("price.min").alias("price_min"),
+        F.col("price.max").alias("price_max"),
+        F.col("timestamp.first").alias("ts_min"),
+        F.col("timestamp.last").alias("ts_max"),
+        (F.col("timestamp.avg").cast("decimal(19,0)") * n.cast("decimal(18,0)")).cast(EXACT_SUM_TYPE).alias("ts_sum"),
+    )
+
+
 def flatten_document(docs: DataFrame) -> DataFrame:
     """Inverse of :func:`nest_document`: nested fields as flat columns."""
     keep = [c for c in docs.columns if c not in ("volume", "price", "timestamp", "numberOfTrades")]

@@ -4,14 +4,16 @@ hourly roll-ups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.functions.measures import flatten_document
-from tickstream.functions.timecols import MS_PER_HOUR, floor_ms
+from tickstream.functions import measures as M
+from tickstream.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, floor_ms, unit_index
 from tickstream.operators.scans import exact_rank_quantiles
+from tickstream.session import written
 
 LIVE_COLLECTION = "trades_aggregations"
+BATCH_COLLECTION = "trades_batch_aggregations"
 COPY_KEY = ["collection", "symbol", "volume", "price", "timestamp", "numberOfTrades"]
 FLAT_COLUMNS = [
     "_id",
@@ -36,7 +38,7 @@ FLAT_COLUMNS = [
 def flatten_docs(docs: DataFrame) -> DataFrame:
     """Nested documents as flat typed columns; values are copied as stored
     (a null group gives nulls in all its columns)."""
-    return flatten_document(docs).select(*FLAT_COLUMNS)
+    return M.flatten_document(docs).select(*FLAT_COLUMNS)
 
 
 def audit_docs(docs: DataFrame) -> DataFrame:
@@ -67,6 +69,43 @@ def audit_docs(docs: DataFrame) -> DataFrame:
     return flagged.where(any_flag)
 
 
+def repaired_batch_docs(docs: DataFrame, trades: DataFrame) -> DataFrame:
+    """Whole-history documents with their measures recomputed from the trades
+    of their symbol that had arrived by ``created_at``. A document without such
+    a trade, or without a symbol, has ``n_trades`` 0 and no other measures.
+
+    ``trades`` are summed up per arrival millisecond once. What a document
+    covers is all whole minutes before its own, from running sums over the
+    symbol's minutes, and the part of its own minute up to ``created_at``, from
+    running sums over that minute. So no trade is compared with a document, and
+    no task sees more rows of a symbol than the period has minutes.
+    """
+    docs = docs.where(F.col("collection") == BATCH_COLLECTION).select("_id", "symbol", "created_at")
+    points = docs.where(F.col("symbol").isNotNull()).select("symbol", F.col("created_at").alias("at")).distinct()
+    points = points.withColumn("minute", unit_index("at", MS_PER_MINUTE))
+    arrived = written(M.partial_summary(trades.withColumn("at", F.col("arrival_ms")), ["symbol", "at"]), "arrivals")
+    arrived = arrived.withColumn("minute", unit_index("at", MS_PER_MINUTE))
+
+    def running(parts: DataFrame, asked: DataFrame, keys: list[str], order: str, last: int) -> DataFrame:
+        rows = parts.select(*keys, order, *M.PARTIAL_COLUMNS, F.lit(False).alias("asked")).unionByName(
+            asked.select(*keys, order, F.lit(True).alias("asked")), allowMissingColumns=True
+        )
+        so_far = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
+        return rows.select(*keys, order, "asked", *M.merge_aggs(so_far)).where("asked").drop("asked")
+
+    asked_minutes = points.select("symbol", "minute").distinct()
+    by_minute = M.merge_summaries(arrived, ["symbol", "minute"])
+    before = running(by_minute, asked_minutes, ["symbol"], "minute", -1).join(points, ["symbol", "minute"])
+    own_minute = arrived.join(asked_minutes, ["symbol", "minute"], "left_semi")
+    within = running(own_minute, points, ["symbol", "minute"], "at", 0)
+    covered = M.merge_summaries(before.unionByName(within).where("n > 0"), ["symbol", "at"])
+    measures = M.finish_summary(covered, ["symbol", "at"]).withColumnRenamed("at", "created_at")
+    return docs.join(measures, ["symbol", "created_at"], "left").select(
+        "_id", "symbol", "created_at", F.coalesce("n_trades", F.lit(0)).cast("bigint").alias("n_trades"),
+        *M.SUMMARY_COLUMNS[1:],
+    )
+
+
 def rerun_groups(docs: DataFrame) -> DataFrame:
     """One row per group of rerun copies (equal measures, nulls equal):
     the first written copy (least ``created_at``, then ``_id``), the number

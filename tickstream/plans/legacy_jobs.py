@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import legacy as L
+from tickstream.operators import records as R
 from tickstream.session import new_work_dir
 from tickstream.sinks import tables as W
 from tickstream.sources import tables as T
@@ -48,3 +49,17 @@ def doc_write_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_docs_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly roll-up of live documents per symbol, reruns removed."""
     return L.legacy_docs_hourly(T.summary_docs(spark, tables_dir))
+
+
+def run_batch_doc_repair(docs: DataFrame, trades: DataFrame, table_root: str) -> str:
+    """Upsert the corrected whole-history documents into the table at
+    ``table_root`` by ``_id``; repairing again changes nothing."""
+    return W.upsert(L.repaired_batch_docs(docs, trades), table_root, keys=["_id"])
+
+
+def legacy_batch_doc_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-history documents recomputed from the trades that had arrived when
+    each was written."""
+    root = f"{new_work_dir(spark, 'batch_doc_repair')}/docs"
+    trades = R.valid_trades(T.trade_records(spark, tables_dir))
+    return spark.read.parquet(run_batch_doc_repair(T.summary_docs(spark, tables_dir), trades, root))

@@ -6,6 +6,7 @@ compared with its job by the test suite."""
 
 from __future__ import annotations
 
+from tickstream.operators.frames import FRAME_ELEMENTS_SQL
 from tickstream.operators.records import DECODED_RECORDS_SQL
 from tickstream.operators.summary import SUMMARY_MEASURES_SQL
 
@@ -221,3 +222,29 @@ FROM pairs p LEFT JOIN j ON p.symbol_a = j.symbol_a AND p.symbol_b = j.symbol_b
 GROUP BY p.symbol_a, p.symbol_b
 """
 )
+
+LEGACY_BATCH_DOC_REPAIR_SQL = _sql(
+    f"""
+, docs AS (SELECT _id, symbol, created_at FROM summary_docs WHERE collection = 'trades_batch_aggregations'),
+covered AS (
+  SELECT _id, t.price, t.volume, t.ts_ms
+  FROM docs JOIN valid_trades t ON t.symbol = docs.symbol AND t.arrival_ms <= docs.created_at
+),
+repaired AS (SELECT _id, {SUMMARY_MEASURES_SQL} FROM covered GROUP BY _id)
+SELECT _id, symbol, created_at, coalesce(n_trades, 0) AS n_trades, repaired.* EXCLUDE (_id, n_trades)
+FROM docs LEFT JOIN repaired USING (_id)
+"""
+)
+
+FEED_TO_VIEWS_SQL = (
+    "WITH "
+    + FRAME_ELEMENTS_SQL
+    + f"""
+, forwarded AS (
+  SELECT *, epoch_ms(received_at) // 1000 AS arrival_second FROM frame_elements
+  WHERE reason IS NULL AND symbol IN (SELECT symbol FROM watchlist)
+)
+SELECT symbol, {SUMMARY_MEASURES_SQL}, count(DISTINCT arrival_second) AS live_docs, count(*) AS live_trades
+FROM forwarded GROUP BY symbol
+"""
+)

@@ -27,7 +27,8 @@ from tickstream.streaming import change_feed as CF
 from tickstream.streaming import event_time as ET
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
-from tickstream.streaming.sources import distinct_record_stream, topic_file_stream
+from tickstream.streaming.feed import published_trade_stream, start_feed_to_topic
+from tickstream.streaming.sources import frame_file_stream, topic_file_stream
 
 
 #: Landed files that one micro-batch takes in at most.
@@ -176,30 +177,41 @@ def live_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_symbol_totals(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000) -> DataFrame:
-    """Running per-symbol totals after every arrival second (stateful
-    stream), read back from its sink."""
-    out = new_work_dir(spark, "running_totals")
-    decoded = LV.decode_for_stream(distinct_record_stream(_records_stream(spark, tables_dir)))
-    valid = decoded.where(F.col("reason").isNull())
-    totals = RT.running_totals(valid, interval_ms)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        W.replace_partitions(batch.withColumn("epoch", F.lit(epoch)), f"{out}/totals", ["epoch"])
-
-    query = (
-        totals.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    """Running per-symbol totals after every arrival second."""
+    return RT.running_totals(live_summary(spark, tables_dir, interval_ms))
+
+
+def run_feed_to_views(spark: SparkSession, frames: DataFrame, watchlist: DataFrame, out_dir: str) -> None:
+    """Drain a stream of landed feed frames through the whole chain under
+    ``out_dir``: topic records, then the live view and the archive, then run
+    ``chain`` of the batch view. Every stage has its own checkpoint, so running
+    this again after a fault or with more frames goes on where each stopped."""
+    start_feed_to_topic(
+        spark, frames, watchlist, f"{out_dir}/feed", f"{out_dir}/feed_checkpoint", {"availableNow": True}
+    ).awaitTermination()
+    run_stream_fanout(spark, published_trade_stream(spark, f"{out_dir}/feed/topic", FILES_PER_TRIGGER), out_dir)
+    run_batch_summary(spark, f"{out_dir}/archive", f"{out_dir}/batch_view", "chain")
+
+
+def stage_totals(live_docs: DataFrame, batch_docs: DataFrame) -> DataFrame:
+    """Per symbol the measures of the batch view, with the number of its live
+    documents and of the trades in these."""
+    live = live_docs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("live_docs"), F.sum("numberOfTrades").cast("bigint").alias("live_trades")
     )
-    query.awaitTermination()
-    rows = spark.read.parquet(f"{out}/totals").drop("epoch")
-    return RT.latest_per_interval(rows).select(
-        "batch_id", "symbol", "n_trades", "volume_total", "value_total", "price_min", "price_max", "ts_last"
+    return M.flatten_document(batch_docs).join(live, "symbol", "full").select(
+        "symbol", *M.SUMMARY_COLUMNS, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in live.columns[1:]]
     )
 
 
+def feed_to_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain on landed frames: per symbol, what its views hold."""
+    out = new_work_dir(spark, "feed_to_views")
+    frames = frame_file_stream(spark, T.table_path(tables_dir, T.FEED_FRAMES), FILES_PER_TRIGGER)
+    run_feed_to_views(spark, frames, T.watchlist(spark, tables_dir), out)
+    return stage_totals(LV.read_live_view(spark, f"{out}/view"), spark.read.parquet(f"{out}/batch_view"))
+
+
 def interval_summary_event(
     spark: SparkSession, tables_dir: str, width_ms: int = 60_000, delay_ms: int = 10_000
 ) -> DataFrame:

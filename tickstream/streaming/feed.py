@@ -26,7 +26,7 @@ class FeedToTopicWriter:
         try:
             tag = F.lit(epoch).cast("bigint").alias("epoch")
             outputs = {
-                "topic": FR.topic_records(units, self.watchlist),
+                "topic": FR.topic_records(units, self.watchlist, ("received_at",)),
                 "quarantine": FR.bad_units(units),
                 "ingest_counts": FR.unit_counts(units, self.watchlist),
             }
@@ -53,3 +53,26 @@ def start_feed_to_topic(
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
     )
+
+
+def published_trade_stream(
+    spark: SparkSession, topic_path: str, max_files_per_trigger: int, topic: str = "stock-trades"
+) -> DataFrame:
+    """The records that :func:`start_feed_to_topic` published, as a stream of
+    topic records that arrive when their frame did. Without a broker to number
+    them, they are told apart by their position in the frame (``partition``)
+    and the frame's number (``offset``)."""
+    published = (
+        spark.readStream.schema("frame_seq bigint, pos int, key string, value string, received_at timestamp")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(topic_path)
+    )
+    return published.select(
+        F.lit(topic).alias("topic"),
+        F.col("pos").alias("partition"),
+        F.col("frame_seq").alias("offset"),
+        "key",
+        "value",
+        F.col("received_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )

@@ -1,90 +1,32 @@
-"""Running per-symbol totals carried across arrival batches as streaming
-state (``applyInPandasWithState``).
+"""Running per-symbol totals after every arrival interval.
 
-State per symbol is six numbers (count, volume, value, least and greatest
-price, latest trade time), so it stays small however long the stream runs,
-and it is saved with the query checkpoint, so a restart resumes the totals.
-Each micro-batch's trades of one symbol are reduced per arrival interval
-with pandas and accumulated onto the state.
+The state carried from batch to batch is the live view: one document per
+interval and symbol, rebuilt whenever records of that interval arrive (see
+:mod:`tickstream.streaming.live`). It survives restarts with the stream's
+checkpoint, and a record that comes late also corrects all later totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tickstream.functions.timecols import unit_index
-
-OUTPUT_DDL = (
-    "batch_id long, symbol string, n_trades long, volume_total double, value_total double, "
-    "price_min double, price_max double, ts_last long"
-)
-STATE_DDL = "n long, volume double, value double, pmin double, pmax double, tlast long"
-
-
-def _update_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (symbol,) = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        n0, v0, x0, lo0, hi0, t0 = state.get
-    else:
-        n0, v0, x0, lo0, hi0, t0 = 0, 0.0, 0.0, float("inf"), float("-inf"), None
-    pdf["value"] = pdf["price"] * pdf["volume"]
-    per = (
-        pdf.groupby("batch_id", sort=True)
-        .agg(
-            n=("price", "size"),
-            volume=("volume", "sum"),
-            value=("value", "sum"),
-            pmin=("price", "min"),
-            pmax=("price", "max"),
-            tlast=("ts_ms", "max"),
-        )
-        .reset_index()
-    )
-    out = pd.DataFrame(
-        {
-            "batch_id": per["batch_id"].astype("int64"),
-            "symbol": symbol,
-            "n_trades": (per["n"].cumsum() + n0).astype("int64"),
-            "volume_total": per["volume"].cumsum() + v0,
-            "value_total": per["value"].cumsum() + x0,
-            "price_min": per["pmin"].cummin().clip(upper=lo0),
-            "price_max": per["pmax"].cummax().clip(lower=hi0),
-            "ts_last": per["tlast"].cummax() if t0 is None else per["tlast"].cummax().clip(lower=t0),
-        }
-    )
-    last = out.iloc[-1]
-    state.update(
-        (
-            int(last["n_trades"]),
-            float(last["volume_total"]),
-            float(last["value_total"]),
-            float(last["price_min"]),
-            float(last["price_max"]),
-            int(last["ts_last"]),
-        )
-    )
-    yield out
-
 
-def running_totals(valid: DataFrame, interval_ms: int = 1_000) -> DataFrame:
-    """Streaming running totals per (arrival interval, symbol) from a stream
-    of valid trades (``symbol, price, volume, ts_ms, arrival_ms``)."""
-    with_batch = valid.select(
-        unit_index("arrival_ms", interval_ms).alias("batch_id"), "symbol", "price", "volume", "ts_ms"
+from tickstream.functions import measures as M
+
+
+def running_totals(live_docs: DataFrame) -> DataFrame:
+    """Per ``batch_id`` and symbol with trades in it, totals over that interval
+    and all earlier ones. A symbol has one row per interval, however many
+    trades it has, so no task sees more of it than the period has intervals."""
+    so_far = Window.partitionBy("symbol").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    totals = M.document_partials(live_docs, ["batch_id", "symbol"]).select("batch_id", "symbol", *M.merge_aggs(so_far))
+    return totals.select(
+        "batch_id",
+        "symbol",
+        F.col("n").alias("n_trades"),
+        F.col("volume_sum").alias("volume_total"),
+        F.col("notional_sum").alias("value_total"),
+        "price_min",
+        "price_max",
+        F.col("ts_max").alias("ts_last"),
     )
-    return with_batch.groupBy("symbol").applyInPandasWithState(
-        _update_totals, OUTPUT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def latest_per_interval(rows: DataFrame) -> DataFrame:
-    """Collapse rows emitted for the same (batch_id, symbol) by several
-    micro-batches (an interval split across triggers) to the latest totals."""
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in ("batch_id", "symbol")]), "n_trades")
-    return rows.groupBy("batch_id", "symbol").agg(latest.alias("t")).select("batch_id", "symbol", "t.*")

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tickstream.sources.tables import FEED_FRAMES_DDL, TRADE_RECORDS_DDL
 
-IDENTITY = ["topic", "partition", "offset"]
-
 
 def _stream_path(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A file stream needs a folder: a single landed file is read as a
@@ -72,9 +70,3 @@ def frame_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.parquet(path)
-
-
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """Drop records landed twice, however far apart. The identities seen are
-    kept as streaming state."""
-    return records.dropDuplicates(IDENTITY)
