@@ -14,6 +14,13 @@ from tickstream.llm import bpe, exact, language, packing, secrets, simhash
 from tickstream.session import written
 
 
+def _with_ids_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id is in ``kept``. Those that share an id, or have
+    none, share a verdict and stay if one of them does."""
+    ids = kept.select(F.col("doc_id").alias("kept_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are too far from every language, have no letter, or
     no text. Languages are learned from the labelled documents; if there are
@@ -21,20 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, model).where("NOT rejected").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+    return _with_ids_of(docs, language.identify_languages(docs, model).where("NOT rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts the one with the largest id stays."""
-    kept = exact.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return _with_ids_of(docs, exact.exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near-equal fingerprints the one with the least id stays."""
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
+    return _with_ids_of(docs, groups.where("doc_id <=> component_id"))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
