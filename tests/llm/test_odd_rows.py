@@ -1,5 +1,7 @@
 """Every operator on empty tables and on rows that real tables hold now and then."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ TEXTS = [None, "", " \n\t ", "a", "a", "long " * 30_000, "x" * 50_000, "$$$ 123"
 
 
 def rows(spark, texts):
-    data = [(i, t, "en" if t else None, None, None, "clash", "clash", 7) for i, t in enumerate(texts)]
+    data = [(i or None, t, "en" if t else None, None, None, "clash", "clash", 7) for i, t in enumerate(texts)]
     return spark.createDataFrame(data + data[:2], SCHEMA) if data else spark.createDataFrame([], SCHEMA)
 
 
@@ -35,7 +37,7 @@ OPERATORS = {
 def test_one_row_for_each_row(spark, name, texts):
     docs = rows(spark, texts)
     found = OPERATORS[name](docs)
-    assert sorted(r.doc_id for r in found.collect()) == sorted(r.doc_id for r in docs.collect())
+    assert Counter(r.doc_id for r in found.collect()) == Counter(r.doc_id for r in docs.collect())
 
 
 @pytest.mark.parametrize("texts", [TEXTS, []], ids=["odd", "empty"])
@@ -52,10 +54,10 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
     one = [1.0, 0.0]
     nan, inf = float("nan"), float("inf")
     data = [(0, one, 1), (1, one, 1), (2, one, None), (3, None, 1), (4, [0.0, 0.0], 1), (5, [nan, 1.0], 1),
-            (6, [inf, 1.0], 1), (7, [1.0, None], 1), (8, [], 1), (9, [1.0], 1), (10, [3.0, 0.0], 1), (11, one, 2)]
+            (6, [inf, 1.0], 1), (7, [1.0, None], 1), (8, [], 1), (9, [1.0], 1), (10, [3.0, 0.0], 1), (11, one, 2), (None, one, 1)]
     vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(vectors).collect()}
-    assert found == {i: (2, 0) if i in (0, 1, 10) else (0, i) for i in range(12)}
+    assert found == {i: (2, 0) if i in (0, 1, 10) else (0, i) for i in [*range(12), None]}
     assert embeddings.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
@@ -77,3 +79,19 @@ def test_stages(spark, name, stage, texts):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert kept.columns == docs.columns
     assert kept.count() <= docs.count() or name == "packing"
+
+
+def test_documents_without_an_id_stay(spark):
+    texts = ["the cat sat on the mat", "a dog lay in the sun", "two birds sang all day long"]
+    docs = rows(spark, texts).distinct()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted(texts), name
+
+
+def test_tagged_words_give_way_to_pattern_matches(monkeypatch):
+    """Made-up spans."""
+    matches = [(10, 40, "hex"), (12, 20, "assign"), (50, 60, "assign")]
+    monkeypatch.setattr(secrets, "pattern_spans", lambda text: matches)
+    tagged = [(0, 10, "tagged"), (5, 11, "tagged"), (25, 30, "tagged"), (40, 50, "tagged"), (59, 70, "tagged")]
+    monkeypatch.setattr(secrets, "tagged_spans", lambda text, tagger: tagged)
+    assert secrets._all_spans("", object()) == sorted([*matches, tagged[0], tagged[3]])

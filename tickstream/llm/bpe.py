@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -287,7 +288,7 @@ def encode_documents(
 
     def encode(batches):
         encoder = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["id", "ids"])
 
@@ -306,7 +307,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decode(batches):
         decoder = shared.value
-        for batch in batches:
+        for batch in _in_parts(batches):
             column = batch.column(at)
             starts, ids = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
             texts = [decoder.decode(ids[a:b]) for a, b in zip(starts, starts[1:])]
@@ -315,6 +316,13 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.drop("decoded").mapInArrow(decode, schema)
 
 
+def _in_parts(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cuts batches, so that only a few texts and their ids are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _lists(found: list[np.ndarray]) -> pa.ListArray:
     offsets = np.zeros(len(found) + 1, np.int32)
     np.cumsum([len(x) for x in found], out=offsets[1:])

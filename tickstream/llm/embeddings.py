@@ -28,7 +28,7 @@ def near_duplicate_vectors(
     Two vectors of equal, non-null ``group_col`` link when their cosine, in
     double precision, is at least ``min_cosine``. Vectors that are null, zero,
     or hold a null or non-finite component link with nothing, and so do
-    vectors of different length. ``component_id`` is the least id reachable
+    vectors of different length and those without an id. ``component_id`` is the least id reachable
     over links, itself included, and ``kept`` marks the row that has it.
     Repeated rows stay and link with each other.
 
@@ -48,7 +48,7 @@ def near_duplicate_vectors(
         F.col(id_col).alias("id"), F.col(group_col).alias("grp"), F.size(vector_col).alias("dim"),
         numbers.alias("v"), norm.alias("norm"),
     )
-    usable = F.col("grp").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
+    usable = F.col("id").isNotNull() & F.col("grp").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     rows = written(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
     distinct = written(
         rows.where("usable").groupBy("grp", "dim", "v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),

@@ -42,7 +42,9 @@ def pack_documents(
     tokens of a shard form sequences whose lengths are powers of two, so no
     sequence needs padding.
 
-    A null text counts as empty and is one ``end_id``. Repeated rows are
+    Tasks sort their documents, so that one repeated after a lost executor
+    makes the same sequences again. A null text counts as empty and is one
+    ``end_id``. Repeated rows are
     packed each. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -104,6 +106,7 @@ def pack_documents(
     shards = max(1, round(total / index_tokens))
     packed = (
         tokens.repartitionByRange(shards, "route", "id")
+        .sortWithinPartitions("route", "id", "n_tokens")
         .select("id", "tokens", "n_tokens")
         .mapInArrow(pack, T.StructType([T.StructField(*f) for f in out]))
     )

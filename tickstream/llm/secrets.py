@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -293,11 +295,17 @@ def find_secrets(
 
 
 def _all_spans(text: str, tagger: SecretTagger | None) -> list[tuple[int, int, str]]:
-    found = pattern_spans(text)
-    if tagger is not None:
-        known = list(found)
-        found += [s for s in tagged_spans(text, tagger) if not any(s[0] < b and a < s[1] for a, b, _ in known)]
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+    found = sorted(pattern_spans(text), key=_position)
+    tagged = tagged_spans(text, tagger) if tagger is not None else []
+    if tagged:
+        starts = [start for start, _, _ in found]
+        reached = [0, *accumulate((end for _, end, _ in found), max)]
+        found += [span for span in tagged if reached[bisect_left(starts, span[1])] <= span[0]]
+    return sorted(found, key=_position)
+
+
+def _position(span: tuple[int, int, str]) -> tuple[int, int]:
+    return span[0], KINDS.index(span[2])
 
 
 def redact(text: str, spans: list, mark: str = "[secret]") -> str:
