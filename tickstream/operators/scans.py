@@ -155,18 +155,17 @@ def exact_rank_quantiles(
     """Nearest-rank quantiles of an integer column per ``keys``: for each q,
     the smallest value L with at least ``ceil(q * n)`` values at or below L.
 
-    Pass 1 counts values per coarse bucket (``value >> coarse_bits``) and
-    locates the bucket holding each target rank with a running sum over the
-    occupied buckets. Pass 2 counts exact values only inside those target
-    buckets. No group ever holds raw rows, so a key with a third of the data
-    costs the same as any other. Returns ``keys``, ``n``, the exact ``max``
+    Rows are counted per value once. Pass 1 sums these counts per coarse bucket
+    (``value >> coarse_bits``) and locates the bucket holding each target rank
+    with a running sum over the occupied buckets. Pass 2 looks at exact values
+    only inside those target buckets. No group ever holds raw rows, so a key
+    with a third of the data costs the same as any other. Returns ``keys``, ``n``, the exact ``max``
     (taken from the coarse pass) and one column per quantile name.
     """
     v = F.col(value).cast("bigint")
-    base = materialize(
-        df.select(*keys, v.alias("v")).withColumn("coarse", F.shiftright(F.col("v"), coarse_bits))
-    )
-    coarse = base.groupBy(*keys, "coarse").agg(F.count(F.lit(1)).alias("c"), F.max("v").alias("top"))
+    counts = df.groupBy(*keys, v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    base = materialize(counts.withColumn("coarse", F.shiftright(F.col("v"), coarse_bits)))
+    coarse = base.groupBy(*keys, "coarse").agg(F.sum("c").alias("c"), F.max("v").alias("top"))
     w = Window.partitionBy(*keys).orderBy("coarse")
     coarse = coarse.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     coarse = coarse.withColumn("n", F.sum("c").over(Window.partitionBy(*keys))).withColumn(
@@ -190,11 +189,7 @@ def exact_rank_quantiles(
         targets = hit if targets is None else targets.unionByName(hit)
 
     target_buckets = targets.select(*keys, "coarse").distinct()
-    fine = (
-        base.join(target_buckets, on=[*keys, "coarse"], how="left_semi")
-        .groupBy(*keys, "coarse", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    fine = base.join(target_buckets, on=[*keys, "coarse"], how="left_semi")
     wf = Window.partitionBy(*keys, "coarse").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("cum", F.sum("c").over(wf))
     picked = fine.join(targets, on=[*keys, "coarse"]).where(
