@@ -50,7 +50,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words are predicted from both sides."""
     docs = _documents(spark, tables_dir)
-    return scoring.score_documents(docs, scoring.fit_window_model(docs))
+    words = scoring.count_words(docs)
+    return scoring.score_documents(docs, scoring.fit_window_model(docs, words=words), words=words)
 
 
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,16 +4,18 @@ words on both sides."""
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream.llm.bpe import Remembered
+from tickstream.session import written
 
 #: Words that the network tells apart, and classes for the endings of all others.
 FREQUENT, ENDINGS = 127, 128
@@ -89,18 +91,9 @@ class WindowModel:
             table += rate / len(at) * (seen.T @ back)
 
 
-def fit_window_model(
-    docs: DataFrame, masked_share: float = 0.15, rounds: int = 2, rate: float = 4.0, text_col: str = "text"
-) -> WindowModel:
-    """Trains the network on every document.
-
-    Words are counted over the whole collection first. In each round every
-    task starts from the same weights and learns to predict the words it masks,
-    ``masked_share`` of each text; Spark then averages the tasks' weights by
-    the words they learned from. The weights have a fixed size, so neither the
-    driver nor a task holds more for a larger collection.
-    """
-    text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` and ``n``, how often it stands in the whole collection. The
+    table grows with the vocabulary and stays in Spark."""
 
     def count(batches):
         counts = Counter()
@@ -112,7 +105,26 @@ def fit_window_model(
                     counts = Counter()
         yield _counted(counts)
 
+    text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = text.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return written(words, "words")
+
+
+def fit_window_model(
+    docs: DataFrame, masked_share: float = 0.15, rounds: int = 2, rate: float = 4.0, text_col: str = "text",
+    words: DataFrame | None = None,
+) -> WindowModel:
+    """Trains the network on every document.
+
+    The most frequent of ``words`` (by default counted here) get classes of
+    their own. In each round every task starts from the same weights and learns
+    to predict the words it masks, ``masked_share`` of each text; Spark then
+    averages the tasks' weights by the words they learned from. The weights
+    have a fixed size, so neither the driver nor a task holds more for a larger
+    collection.
+    """
+    text = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    words = count_words(docs, text_col) if words is None else words
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = {row["word"]: i for i, row in enumerate(top)}
     start = np.random.default_rng(0)
@@ -177,25 +189,103 @@ def _learn(model: WindowModel, held: list[np.ndarray], share: float, rate: float
 
 
 def score_documents(
-    docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col: str = "text", words: DataFrame | None = None
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``n_words``, ``log_likelihood`` (sum
     over all words of a whole text), ``mean_log_likelihood`` (null without
-    words). A null text counts as empty. Repeated rows stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words). A null text counts as empty. Repeated rows stay.
+
+    A word's probability is that of its class, which the network predicts from
+    both sides, times the word's share of its class in ``words`` (by default
+    counted in ``docs``). A word that is not in ``words`` counts as half a one.
+    """
+    spark = docs.sparkSession
+    words = count_words(docs, text_col) if words is None else words
+    shared = spark.sparkContext.broadcast(model)
+    kind = docs.schema[id_col].dataType
 
     def score(batches):
-        for batch in batches:
-            found = [shared.value.classes(text or "") for text in batch.column(1).to_pylist()]
-            sums = shared.value.log_likelihoods(found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(sums, pa.float64())],
-                ["id", "n_words", "log_likelihood"],
-            )
+        for number, batch in enumerate(batches):
+            yield from _scored_block(shared.value, TaskContext.get().partitionId() << 32 | number, batch)
 
     schema = T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()),
-        T.StructField("log_likelihood", T.DoubleType()),
+        T.StructField("block", T.LongType()), T.StructField("place", T.LongType()), T.StructField("id", kind),
+        T.StructField("n_words", T.LongType()), T.StructField("by_class", T.DoubleType()),
+        T.StructField("word", T.StringType()), T.StructField("places", T.BinaryType()),
     ])
-    scored = docs.select(id_col, text_col).mapInArrow(score, schema).withColumnRenamed("id", id_col)
-    return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+    scored = written(docs.select(id_col, text_col).mapInArrow(score, schema), "scored-classes", compression="zstd")
+
+    ending = F.pmod(F.crc32(F.right("word", F.lit(3))), F.lit(ENDINGS)).cast("int")
+    rare = words.where(~F.col("word").isin(list(model.frequent)))
+    sizes = {row["ending"]: row["n"] for row in rare.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).collect()}
+    size = F.get(F.array(*(F.lit(sizes.get(i, 0) + 0.5) for i in range(ENDINGS))), ending)
+    shares = (
+        scored.where("word IS NOT NULL").select("block", "word", "places").join(rare, "word", "left")
+        .select("block", "places", F.log(F.coalesce(F.col("n").cast("double"), F.lit(0.5)) / size).alias("share"))
+    )
+    # Blocks are dealt in turn, so that each task sums up about as many.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.pmod(F.shiftright("block", 32) + F.col("block").bitwiseAND((1 << 32) - 1), F.lit(tasks)).cast("int")
+    sums = shares.repartitionById(tasks, turn).mapInArrow(_summed_shares, "block long, place long, in_class double")
+    total = F.col("by_class") + F.coalesce("in_class", F.lit(0.0))
+    return (
+        scored.where("place IS NOT NULL").join(sums, ["block", "place"], "left")
+        .select(F.col("id").alias(id_col), "n_words", total.alias("log_likelihood"))
+        .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+    )
+
+
+def _scored_block(model: WindowModel, block: int, batch: pa.RecordBatch):
+    """A row for each text with the log-probability of its words' classes, and
+    one for each word that shares its class, with the places in the block of
+    the texts that hold it, as often as they do."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    found = []
+    for text in batch.column(1).to_pylist():
+        words = (text or "").split()
+        found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    names, lengths = list(numbers), np.array([len(x) for x in found], np.int64)
+    classes = np.fromiter(map(model._class_of.__getitem__, names), np.int32, len(names))
+    sums = model.log_likelihoods([classes[x] for x in found])
+    columns = ["block", "place", "id", "n_words", "by_class", "word", "places"]
+    n = len(found)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(n, block)), pa.array(np.arange(n)), batch.column(0), pa.array(lengths),
+         pa.array(sums, pa.float64()), pa.nulls(n, pa.string()), pa.nulls(n, pa.binary())], columns,
+    )
+    number = np.concatenate([np.zeros(0, np.int32), *found])
+    shares_class = classes[number] >= FREQUENT
+    held = number[shares_class].astype(np.int64) << 32 | np.repeat(np.arange(n), lengths)[shares_class]
+    held.sort()
+    counts = np.bincount(held >> 32, minlength=len(names))
+    used = np.flatnonzero(counts)
+    ends = np.concatenate([[0], np.cumsum(counts[used]) * 4]).astype(np.int32)
+    places = [None, pa.py_buffer(ends), pa.py_buffer(held.astype("<u4"))]
+    n = len(used)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(n, block)), pa.nulls(n, pa.int64()), pa.nulls(n, batch.column(0).type), pa.nulls(n, pa.int64()),
+         pa.nulls(n, pa.float64()), pa.array(names, pa.string()).take(pa.array(used)),
+         pa.Array.from_buffers(pa.binary(), n, places)], columns,
+    )
+
+
+def _summed_shares(batches):
+    """The sum of the words' shares for each text, by block and place."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        held = batch.column(1).to_pylist()
+        times = np.array([len(x) // 4 for x in held], np.int64)
+        places = np.frombuffer(b"".join(held), "<u4").astype(np.int64)
+        blocks, shares = np.repeat(batch.column(0).to_numpy(), times), np.repeat(batch.column(2).to_numpy(), times)
+        for block in np.unique(blocks).tolist():
+            here = blocks == block
+            new, old = np.bincount(places[here], shares[here]), sums.get(block, np.zeros(0))
+            short, long = sorted((new, old), key=len)
+            long[: len(short)] += short
+            sums[block] = long
+    for block, total in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(total), block)), pa.array(np.arange(len(total))), pa.array(total)],
+            ["block", "place", "in_class"],
+        )
