@@ -7,6 +7,7 @@ out, and the rest is packed into training sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,24 @@ from tickstream.llm import bpe, exact, language, packing, secrets, simhash
 from tickstream.session import written
 
 
-def _with_ids_of(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``. Those that share an id, or have
-    none, share a verdict and stay if one of them does."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share and that every pass
+    sees alike: the id, and the row's file and place in it. A table that is not
+    just read from Parquet files is written first."""
+    key = F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    if docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        try:
+            return docs.withColumn("row_key", key)
+        except AnalysisException:
+            pass
+    return written(docs, "corpus-rows").withColumn("row_key", key)
+
+
+def _kept_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in the column ``row_key`` of ``kept``."""
+    keys = kept.select(F.col("row_key.file").alias("kept_file"), F.col("row_key.place").alias("kept_place"))
+    same = (F.col("row_key.file") == F.col("kept_file")) & (F.col("row_key.place") == F.col("kept_place"))
+    return keyed.join(keys, same, "left_semi").drop("row_key")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,18 +42,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _with_ids_of(docs, language.identify_languages(docs, model).where("NOT rejected"))
+    keyed = _with_row_keys(docs)
+    return _kept_rows(keyed, language.identify_languages(keyed, model, id_col="row_key").where("NOT rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts the one with the largest id stays."""
-    return _with_ids_of(docs, exact.exact_duplicates(docs).where("kept"))
+    """Of documents with equal texts the one with the largest id stays, and one
+    row of those that share it."""
+    keyed = _with_row_keys(docs)
+    return _kept_rows(keyed, exact.exact_duplicates(keyed, id_col="row_key").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near-equal fingerprints the one with the least id stays."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _with_ids_of(docs, groups.where("doc_id <=> component_id"))
+    """Of documents linked by near-equal fingerprints the one with the least id
+    stays, and one row of those that share it. One without an id stays only if
+    none has one."""
+    keyed = _with_row_keys(docs)
+    ordered = keyed.withColumn("order", F.struct(F.isnull("doc_id").alias("no_id"), "row_key"))
+    groups = simhash.near_duplicates(ordered, shingle_words=3, max_bits=2, id_col="order")
+    return _kept_rows(keyed, groups.where("order = component_id").select("order.row_key"))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

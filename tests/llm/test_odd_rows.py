@@ -88,6 +88,17 @@ def test_documents_without_an_id_stay(spark):
         assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted(texts), name
 
 
+@pytest.mark.parametrize("shared_id", [None, 5])
+def test_rows_that_share_an_id_are_judged_each(spark, shared_id):
+    one, two = "the cat sat on the mat and slept", "two birds sang all day long in the tree"
+    data = [(shared_id, t, "en", None, None, None, None, None) for t in (one, one, two, "$$$ 123")]
+    docs = spark.createDataFrame(data, SCHEMA)
+    stages = dict(corpus_pipeline.STAGES)
+    assert sorted(r.text for r in stages["language"](spark, docs, "").collect()) == [one, one, two]
+    for name in ("exact_dedup", "near_dedup"):
+        assert sorted(r.text for r in stages[name](spark, docs, "").collect()) == ["$$$ 123", one, two], name
+
+
 def test_tagged_words_give_way_to_pattern_matches(monkeypatch):
     """Made-up spans."""
     matches = [(10, 40, "hex"), (12, 20, "assign"), (50, 60, "assign")]
