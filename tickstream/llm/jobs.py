@@ -6,10 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, embeddings, exact, language, packing, scoring, secrets, sharding, simhash
+from tickstream.llm import (
+    bpe,
+    embeddings,
+    exact,
+    language,
+    merkle,
+    packing,
+    phrases,
+    scoring,
+    secrets,
+    sharding,
+    simhash,
+    urls,
+)
 
 SHARD_BYTES = 64 << 20
 WINDOW = 2048
+#: Host, path and verdict of each address rule.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +105,33 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words."""
+    return phrases.mine_phrases(_documents(spark, tables_dir), least=100, per_lang=2000)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document under one root, and whether the root
+    still follows once the text of a third of the documents was put in lower
+    case."""
+    lowered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, phrases.ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = _documents(spark, tables_dir).select(
+        "doc_id", "lang", merkle.leaf_digest([*fields, "text"]).alias("leaf"),
+        merkle.leaf_digest([*fields, lowered]).alias("found_leaf"),
+    )
+    proofs = merkle.merkle_proofs(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    folded = merkle.fold(F.col("found_leaf"), F.col("proof"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their addresses: by rule, else by what their words
+    resemble."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return urls.judge_urls(pages, URL_RULES, urls.fit_url_model(pages))
