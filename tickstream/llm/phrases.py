@@ -11,6 +11,7 @@ counts the survivors exactly, by their words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
@@ -110,8 +111,8 @@ def _strongest(scored: DataFrame, per_lang: int) -> DataFrame:
 
 def count_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang``, ``words``, ``phrase``, ``n`` of every sequence of up to 5 words that
-    occurs ``n >= least`` times, and one row per language with ``words`` 0, no phrase
-    and the number of all its words."""
+    occurs ``n >= least`` times, and one row per language with ``words`` 0, an empty
+    phrase and the number of all its words."""
     texts = docs.select(
         F.coalesce(F.col(f"`{lang_col}`"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")
     )
@@ -137,9 +138,14 @@ def count_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_col:
         for lang, text, found in _rows(batches):
             yield _count_block(lang, text, found or [], partitions)
 
+    def added(counts: pa.Table) -> pa.Table:
+        return _added_counts(counts, least)
+
     found = blocks.join(frequent, "block", "left").select("lang", "text", "frequent")
-    found = found.mapInArrow(counted, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(f"words = 0 OR n >= {least}")
+    found = found.mapInArrow(counted, "part int, lang string, phrases binary, counts binary")
+    found = found.groupBy("part").applyInArrow(added, "lang string, phrase string, n long")
+    words = F.expr("IF(phrase = '', 0, length(phrase) - length(replace(phrase, ' ', '')) + 1)")
+    return found.select("lang", words.alias("words"), "phrase", "n")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -327,7 +333,7 @@ def _count_block(lang: str, text: bytes, frequent: list[dict], partitions: int)
     keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
     likely = np.zeros(1 << 20, np.bool_)
     likely[(keys & np.uint64(0xFFFFF)).astype(np.int64)] = True
-    sizes, phrases, counts = [0], [None], [len(words.ids)]
+    parts, phrases, counts = [np.zeros(1, np.int64)], [b""], [np.array([len(words.ids)])]
     # Every part of a frequent sequence survives with it, so one is named by the number of the words before its last.
     number = np.zeros(len(words.ids), np.int64)
     for more, (at, hashes) in enumerate(words.sequences(partitions)):
@@ -336,15 +342,34 @@ def _count_block(lang: str, text: bytes, frequent: list[dict], partitions: int)
         place = np.searchsorted(keys, hashes)
         known = place < len(keys)
         known[known] = keys[place[known]] == hashes[known]
-        at = at[known]
+        at, hashes = at[known], hashes[known]
         names = number[at] * len(words.vocabulary) + words.ids[at + more]
         _, first, numbers, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         number[:] = -1
         number[at] = numbers
-        sizes += [more + 1] * len(first)
-        phrases += [b" ".join([words.vocabulary[w] for w in words.ids[s : s + more + 1]]).decode() for s in at[first]]
-        counts += n.tolist()
+        parts.append((hashes[first] >> np.uint64(32)).astype(np.int64))
+        phrases += [b" ".join([words.vocabulary[w] for w in own]) for own in words.ids[at[first, None] + np.arange(more + 1)].tolist()]
+        counts.append(n)
+    parts, counts = np.concatenate(parts), np.concatenate(counts)
+    order = np.argsort(parts, kind="stable")
+    held, starts = np.unique(parts[order], return_index=True)
+    groups = np.split(order, starts[1:])
+    texts = [b"\n".join([phrases[i] for i in group.tolist()]) for group in groups]
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(sizes)), pa.array(sizes, pa.int32()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-        ["lang", "words", "phrase", "n"],
+        [pa.array(held, pa.int32()), pa.array([lang] * len(held)),
+         pa.array([zstandard.ZstdCompressor(level=1).compress(t) for t in texts], pa.binary()),
+         pa.array([_pack(counts[group].astype(np.uint32)) for group in groups], pa.binary())],
+        ["part", "lang", "phrases", "counts"],
     )
+
+
+def _added_counts(counts: pa.Table, least: int) -> pa.Table:
+    """The counts of one partition's phrases over all blocks, and of all words."""
+    totals: dict[str, Counter] = {}
+    for lang, phrases, n in zip(*(counts.column(c).to_pylist() for c in ("lang", "phrases", "counts"))):
+        total = totals.setdefault(lang, Counter())
+        for phrase, more in zip(zstandard.ZstdDecompressor().decompress(phrases).split(b"\n"), _unpack(n).tolist()):
+            total[phrase] += more
+    found = [(lang, p.decode(), n) for lang, total in totals.items() for p, n in total.items() if n >= least or not p]
+    langs, phrases, numbers = zip(*found) if found else ((), (), ())
+    return pa.table({"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()), "n": pa.array(numbers, pa.int64())})
