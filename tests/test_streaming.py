@@ -15,6 +15,7 @@ from tickstream.plans import stream_jobs
 from tickstream.sources.tables import TRADE_RECORDS_DDL
 from tickstream.streaming import archive as AS
 from tickstream.streaming import change_feed as CF
+from tickstream.streaming import decoded as DC
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
 from tickstream.streaming.sources import frame_file_stream, topic_file_stream
@@ -59,6 +60,19 @@ def _stage(spark, files, folder):
         os.utime(path, (time.time() + i, time.time() + i))
 
 
+DRAIN = {"availableNow": True}
+
+
+def _summarize(stream, work, layout="epoch"):
+    """Drains a stream of records into the live view under ``work``."""
+    LV.start_live_summary(DC.decode_records(stream), f"{work}/view", f"{work}/ck", 1000, DRAIN, layout).awaitTermination()
+
+
+def _archive(spark, stream, work):
+    DC.start_decoding(stream, f"{work}/decoded", f"{work}/decoding", DRAIN).awaitTermination()
+    AS.start_archive(spark, f"{work}/decoded", f"{work}/archive", f"{work}/archive_ck", trigger=DRAIN).awaitTermination()
+
+
 def _expected_docs(spark, files, interval_ms):
     rows = [r for f in files for r in f]
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]), TRADE_RECORDS_DDL)
@@ -70,7 +84,7 @@ def test_live_summary_cuts_whole_arrival_seconds(spark):
     work = tempfile.mkdtemp(prefix="live-")
     _stage(spark, _files(), f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
+    _summarize(stream, work)
     view = LV.read_live_view(spark, f"{work}/view").collect()
     expected = _expected_docs(spark, _files(), 1000)
     assert len(view) == len(expected)
@@ -92,18 +106,16 @@ def test_live_summary_cuts_whole_arrival_seconds(spark):
 
 
 def test_live_writer_replay_replaces(spark):
-    work = tempfile.mkdtemp(prefix="replay-")
-    _stage(spark, _files()[:1], f"{work}/in")
-    records = LV.decode_for_stream(spark.read.parquet(f"{work}/in")).withColumn(
-        "batch_id", F.floor(F.col("arrival_ms") / 1000).cast("bigint")
-    )
-    records = records.withColumn("first_epoch", F.lit(3))
-    writer = LV.LiveSummaryWriter(f"{work}/view", f"{work}/q")
-    writer(records, 3)
-    first = sorted((r.batch_id, r.symbol, r.numberOfTrades) for r in LV.read_live_view(spark, f"{work}/view").collect())
-    writer(records, 3)
-    again = sorted((r.batch_id, r.symbol, r.numberOfTrades) for r in LV.read_live_view(spark, f"{work}/view").collect())
-    assert first == again and len(first) == 3
+    rows = [(1, "AAA", BASE, 2.0), (1, "BBB", BASE, 3.0), (2, "AAA", BASE, 4.0)]
+    trades = spark.createDataFrame(rows, "batch_id long, symbol string, ts_ms long, volume double").withColumn("price", F.lit(1.0))
+    changed = trades.groupBy("batch_id", "symbol", F.lit(None).cast("struct<offset:long>").alias("bad")).agg(*M.partial_aggs())
+    for layout in ("batch_id", "epoch"):
+        work = tempfile.mkdtemp(prefix="replay-")
+        writer = LV.LiveSummaryWriter(f"{work}/view", f"{work}/q", layout)
+        for _ in range(2):
+            writer(changed, 3)
+            docs = [(r.batch_id, r.symbol, r.volume.total) for r in LV.read_live_view(spark, f"{work}/view").collect()]
+            assert sorted(docs) == [(b, s, v) for b, s, _, v in rows]
 
 
 def test_restart_adds_nothing_and_resumes(spark):
@@ -111,11 +123,11 @@ def test_restart_adds_nothing_and_resumes(spark):
     files = _files()
     _stage(spark, files[:2], f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
+    _summarize(stream, work)
     # restart on the same checkpoint with one more landed file
     _stage(spark, files, f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
+    _summarize(stream, work)
     view = LV.read_live_view(spark, f"{work}/view")
     assert view.count() == len(_expected_docs(spark, files, 1000))
     assert view.groupBy("batch_id", "symbol").count().where("count > 1").count() == 0
@@ -125,7 +137,7 @@ def test_archive_one_file_per_batch_and_exact_multiset(spark):
     work = tempfile.mkdtemp(prefix="archive-")
     _stage(spark, _files(), f"{work}/in")
     stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    AS.run_topic_to_archive_to_end(spark, stream, f"{work}/archive", f"{work}/ck")
+    _archive(spark, stream, work)
     got = sorted(tuple(r) for r in AS.read_archive(spark, f"{work}/archive").collect())
     staged = spark.read.parquet(f"{work}/in")
     want = sorted(tuple(r) for r in R.valid_trades(staged).select("price", "symbol", "ts_ms", "volume").collect())
@@ -136,18 +148,37 @@ def test_archive_one_file_per_batch_and_exact_multiset(spark):
             assert len(csvs) == 1
 
 
-def test_change_feed_emits_once_and_resumes(spark):
+def test_change_feed_follows_corrections(spark):
+    """A second with one trade is sent, then completed; the feed ends up equal to
+    the view, created_at included."""
     work = tempfile.mkdtemp(prefix="feed-")
-    _stage(spark, _files(), f"{work}/in")
-    stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-    LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
-    CF.run_change_feed(spark, f"{work}/view", f"{work}/feed", f"{work}/feed_ck").awaitTermination()
-    CF.run_change_feed(spark, f"{work}/view", f"{work}/feed", f"{work}/feed_ck").awaitTermination()
-    feed = spark.read.parquet(f"{work}/feed")
-    assert feed.count() == LV.read_live_view(spark, f"{work}/view").count()
     after = (BASE + 1_000) // 1000
-    CF.run_change_feed(spark, f"{work}/view", f"{work}/feed2", f"{work}/feed2_ck", after).awaitTermination()
-    assert spark.read.parquet(f"{work}/feed2").where(F.col("batch_id") <= after).count() == 0
+    for landed, n in ((_files()[:1], 1), (_files(), 2), (_files(), 2)):
+        _stage(spark, landed, f"{work}/in")
+        _summarize(topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1), work)
+        for name, start in (("feed", None), ("later", after)):
+            CF.run_change_feed(spark, f"{work}/view", f"{work}/{name}", f"{work}/{name}_ck", start).awaitTermination()
+        feed = sorted(CF.read_change_feed(spark, f"{work}/feed").collect())
+        assert feed == sorted(LV.read_live_view(spark, f"{work}/view").collect())
+        assert [d.numberOfTrades for d in feed if (d.batch_id, d.symbol) == (after, "AAA")] == [n]
+    later = CF.read_change_feed(spark, f"{work}/later").collect()
+    assert sorted(later) == [d for d in feed if d.batch_id > after]
+
+
+def test_branches_share_decoded_records_and_stop_alone(spark):
+    """The live summary misses the second run and catches up in the third."""
+    work = tempfile.mkdtemp(prefix="branches-")
+    for n in (1, 2, 3):
+        _stage(spark, _files()[:n], f"{work}/in")
+        stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
+        _archive(spark, stream, work)
+        if n != 2:
+            decoded = DC.decoded_stream(spark, f"{work}/decoded", 1)
+            LV.start_live_summary(decoded, f"{work}/view", f"{work}/live", 1000, DRAIN).awaitTermination()
+    assert spark.read.parquet(f"{work}/decoded").count() == 8
+    view = {(d.batch_id, d.symbol): d.numberOfTrades for d in LV.read_live_view(spark, f"{work}/view").collect()}
+    assert view == {key: e.n_trades for key, e in _expected_docs(spark, _files(), 1000).items()}
+    assert AS.read_archive(spark, f"{work}/archive").count() == 7
 
 
 def test_running_totals_go_on_after_a_restart(spark):
@@ -158,7 +189,7 @@ def test_running_totals_go_on_after_a_restart(spark):
     for landed, last_total in ((files[:2], 20.0), (files, 25.0)):
         _stage(spark, landed, f"{work}/in")
         stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-        LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/ck")
+        _summarize(stream, work)
         rows = RT.running_totals(LV.read_live_view(spark, f"{work}/view")).collect()
         totals = {(r.batch_id - BASE // 1000, r.symbol): r for r in rows}
         assert totals[12, "AAA"].volume_total == last_total
@@ -221,12 +252,12 @@ def test_late_records_restarts_and_outer_spaces(spark):
     for landed in (files[:3], files):
         _stage(spark, landed, f"{work}/in")
         stream = topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1)
-        LV.run_live_summary_to_end(spark, stream, f"{work}/view", f"{work}/live_ck")
-        AS.run_topic_to_archive_to_end(spark, stream, f"{work}/archive", f"{work}/archive_ck")
+        _summarize(stream, work, "batch_id")
+        _archive(spark, stream, work)
         CF.run_change_feed(spark, f"{work}/view", f"{work}/feed", f"{work}/feed_ck").awaitTermination()
     view = {(d.batch_id, d.symbol): d.numberOfTrades for d in LV.read_live_view(spark, f"{work}/view").collect()}
     assert view == {key: e.n_trades for key, e in _expected_docs(spark, files, 1000).items()}
     archived = sorted(tuple(r) for r in AS.read_archive(spark, f"{work}/archive").collect())
     trades = R.valid_trades(spark.read.parquet(f"{work}/in")).select("price", "symbol", "ts_ms", "volume")
     assert archived == sorted(tuple(r) for r in trades.collect())
-    assert sorted((d.batch_id, d.symbol) for d in spark.read.parquet(f"{work}/feed").collect()) == sorted(view)
+    assert sorted((d.batch_id, d.symbol) for d in CF.read_change_feed(spark, f"{work}/feed").collect()) == sorted(view)

@@ -24,6 +24,7 @@ from tickstream.sinks import tables as W
 from tickstream.sources import tables as T
 from tickstream.streaming import archive as AS
 from tickstream.streaming import change_feed as CF
+from tickstream.streaming import decoded as DC
 from tickstream.streaming import event_time as ET
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
@@ -39,34 +40,36 @@ def _records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_file_stream(spark, T.table_path(tables_dir, T.TRADE_RECORDS), FILES_PER_TRIGGER)
 
 
+DRAIN = {"availableNow": True}
+
+
 def live_summary(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000) -> DataFrame:
     """Per-second arrival-batch summaries written to the live view."""
+    return LV.read_live_view(spark, _write_live_view(spark, tables_dir, interval_ms))
+
+
+def _write_live_view(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000) -> str:
     out = new_work_dir(spark, "live_summary")
-    view = LV.run_live_summary_to_end(
-        spark, _records_stream(spark, tables_dir), f"{out}/view", f"{out}/checkpoint", interval_ms
-    )
-    return LV.read_live_view(spark, view)
+    decoded = DC.decode_records(_records_stream(spark, tables_dir))
+    LV.start_live_summary(decoded, f"{out}/view", f"{out}/checkpoint", interval_ms, DRAIN, "epoch").awaitTermination()
+    return f"{out}/view"
 
 
-def topic_to_archive(spark: SparkSession, tables_dir: str, batch_ms: int = 10_000) -> DataFrame:
-    """Valid trades appended to the CSV archive per 10-second arrival batch,
-    read back."""
+def topic_to_archive(spark: SparkSession, tables_dir: str, folder_ms: int = AS.BACKLOG_FOLDER_MS) -> DataFrame:
+    """Valid trades appended to the CSV archive, read back."""
     out = new_work_dir(spark, "topic_to_archive")
-    archive = AS.run_topic_to_archive_to_end(
-        spark, _records_stream(spark, tables_dir), f"{out}/archive", f"{out}/checkpoint", batch_ms
-    )
-    return AS.read_archive(spark, archive)
+    DC.start_decoding(_records_stream(spark, tables_dir), f"{out}/decoded", f"{out}/decoding", DRAIN).awaitTermination()
+    AS.start_archive(
+        spark, f"{out}/decoded", f"{out}/archive", f"{out}/checkpoint", folder_ms, trigger=DRAIN
+    ).awaitTermination()
+    return AS.read_archive(spark, f"{out}/archive")
 
 
 def summary_change_feed(spark: SparkSession, tables_dir: str, after_batch_id: int | None = None) -> DataFrame:
-    """Every live-view document emitted once by the change-feed follower."""
-    out = new_work_dir(spark, "change_feed")
-    view = LV.run_live_summary_to_end(
-        spark, _records_stream(spark, tables_dir), f"{out}/view", f"{out}/live_checkpoint"
-    )
-    query = CF.run_change_feed(spark, view, f"{out}/feed", f"{out}/feed_checkpoint", after_batch_id)
-    query.awaitTermination()
-    return spark.read.schema(LV.LIVE_DOC_DDL).parquet(f"{out}/feed").select(*LV.DOC_COLUMNS)
+    """Every live-view document as the change-feed follower sent it."""
+    view = _write_live_view(spark, tables_dir)
+    CF.run_change_feed(spark, view, f"{view}_feed", f"{view}_feed_checkpoint", after_batch_id).awaitTermination()
+    return CF.read_change_feed(spark, f"{view}_feed")
 
 
 def run_stream_fanout(
@@ -74,24 +77,31 @@ def run_stream_fanout(
     records: DataFrame,
     out_dir: str,
     live_interval_ms: int = 1_000,
-    archive_batch_ms: int = 10_000,
+    archive_folder_ms: int | None = None,
     bounded: bool = True,
 ):
-    """Drive the live summary and the archive from one record stream, each
-    with its own trigger interval and checkpoint. With ``bounded`` both
-    branches drain the input and finish."""
-    trig_live = {"availableNow": True} if bounded else None
-    trig_arch = {"availableNow": True} if bounded else None
-    live_q = LV.start_live_summary(
-        spark, records, f"{out_dir}/view", f"{out_dir}/live_checkpoint", live_interval_ms, trig_live
+    """Drives the live summary and the archive from one record stream under
+    ``out_dir``. Records are read and decoded once, by the first of three queries;
+    the live summary and the archive follow it, each with its own trigger interval
+    and checkpoint, so that either can stop and go on alone. With ``bounded`` all
+    drain the input and finish. Returns the three queries."""
+    decoded = f"{out_dir}/decoded"
+    once = DRAIN if bounded else None
+    folder_ms = archive_folder_ms or (AS.BACKLOG_FOLDER_MS if bounded else 10_000)
+    decoding = DC.start_decoding(records, decoded, f"{out_dir}/decoding_checkpoint", once)
+    if bounded:
+        decoding.awaitTermination()
+    live = LV.start_live_summary(
+        DC.decoded_stream(spark, decoded), f"{out_dir}/view", f"{out_dir}/live_checkpoint", live_interval_ms, once,
+        "epoch" if bounded else "batch_id",
     )
-    arch_q = AS.start_topic_to_archive(
-        spark, records, f"{out_dir}/archive", f"{out_dir}/archive_checkpoint", archive_batch_ms, 1, trig_arch
+    archive = AS.start_archive(
+        spark, decoded, f"{out_dir}/archive", f"{out_dir}/archive_checkpoint", folder_ms, trigger=once
     )
     if bounded:
-        live_q.awaitTermination()
-        arch_q.awaitTermination()
-    return live_q, arch_q
+        live.awaitTermination()
+        archive.awaitTermination()
+    return decoding, live, archive
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Archive stream: valid trades appended to the headerless CSV archive, one
-file per non-empty ten-second arrival batch (the batch width and files per
-batch are parameters).
+"""Archive stream: valid trades appended to the headerless CSV archive.
 
-Each arrival batch is written, whole, under ``archive/batch_id=<n>/`` with
-dynamic partition overwrite, so a replayed micro-batch, or a record that
-comes later, replaces its batch folder instead of adding files, and an empty batch writes nothing. Within
-a write, rows are hash-partitioned by (batch, file slot) so every batch
-yields at most ``files_per_batch`` files. Bad records are set aside.
+A folder of the archive covers an interval of arrival time: ten seconds in a
+running job, an hour when a long history is replayed, so that it doesn't leave a
+tiny file for every ten seconds. All trades of an interval lie in one file (or as
+many as asked for), and an interval without trades has no folder. Whenever
+records of an interval arrive, its folder is written anew from the table of
+decoded records, so a late record, a restart or a replay leaves every trade in
+the archive exactly once.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.timecols import MS_PER_HOUR, unit_index
 from tickstream.sinks import tables as W
-from tickstream.streaming.arrival import ArrivalBatcher, set_aside_bad
-from tickstream.streaming.live import decode_for_stream
+from tickstream.streaming.decoded import DECODED_DDL, decoded_stream, set_aside_bad
 
+BACKLOG_FOLDER_MS = MS_PER_HOUR
 ARCHIVE_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": ""} | {
     f"ignore{side}WhiteSpace": "false" for side in ("Leading", "Trailing")
 }
@@ -25,65 +26,56 @@ ARCHIVE_DDL = "price double, symbol string, ts_ms bigint, volume double"
 
 
 class ArchiveWriter:
-    def __init__(self, archive_path: str, quarantine_path: str, files_per_batch: int = 1) -> None:
+    """Writes the archive folders that a micro-batch of decoded records touches."""
+
+    def __init__(self, decoded_path: str, archive_path: str, folder_ms: int, files_per_folder: int = 1) -> None:
+        self.decoded_path = decoded_path
         self.archive_path = archive_path
-        self.quarantine_path = quarantine_path
-        self.files_per_batch = files_per_batch
+        self.folder_ms = folder_ms
+        self.files_per_folder = files_per_folder
 
-    def __call__(self, records: DataFrame, epoch: int) -> None:
-        records = records.persist()
+    def __call__(self, arrived: DataFrame, epoch: int) -> None:
+        folder = unit_index("arrival_ms", self.folder_ms)
+        arrived = arrived.withColumn("batch_id", folder).persist()
         try:
-            valid = records.where(F.col("reason").isNull())
-            if not valid.isEmpty():
-                slot = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(self.files_per_batch))
-                rows = valid.select("batch_id", "price", "symbol", "ts_ms", "volume", slot.alias("_slot"))
-                W.replace_partitions(
-                    rows, self.archive_path, ["batch_id"], "csv", ARCHIVE_CSV_OPTIONS, spread_by=["_slot"]
-                )
-            set_aside_bad(records, self.quarantine_path, epoch)
+            valid = arrived.where("reason IS NULL")
+            if epoch > 0:
+                hours = [row[0] for row in valid.select("hour").distinct().toLocalIterator()]
+                decoded = arrived.sparkSession.read.schema(DECODED_DDL).parquet(self.decoded_path)
+                decoded = decoded.where(F.col("hour").isin(hours) & F.col("reason").isNull()).withColumn("batch_id", folder)
+                valid = decoded.join(valid.select("batch_id").distinct(), "batch_id", "left_semi")
+            slot = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(self.files_per_folder))
+            rows = valid.select("batch_id", "price", "symbol", "ts_ms", "volume", slot.alias("_slot"))
+            if not rows.isEmpty():
+                W.replace_partitions(rows, self.archive_path, ["batch_id"], "csv", ARCHIVE_CSV_OPTIONS, spread_by=["_slot"])
+            bad = arrived.where("reason IS NOT NULL")
+            if not bad.isEmpty():
+                set_aside_bad(bad, f"{self.archive_path}_quarantine", epoch)
         finally:
-            records.unpersist()
+            arrived.unpersist()
 
 
-def start_topic_to_archive(
+def start_archive(
     spark: SparkSession,
-    records: DataFrame,
+    decoded_path: str,
     archive_path: str,
     checkpoint: str,
-    batch_ms: int = 10_000,
-    files_per_batch: int = 1,
+    folder_ms: int = 10_000,
+    files_per_folder: int = 1,
     trigger: dict | None = None,
 ):
-    """Start appending valid trades of a record stream to the CSV archive.
-    Returns the streaming query."""
-    decoded = decode_for_stream(records)
-    writer = ArchiveWriter(archive_path, f"{archive_path}_quarantine", files_per_batch)
-    batcher = ArrivalBatcher(spark, f"{checkpoint}/records", batch_ms, writer)
-    trigger = trigger or {"processingTime": f"{batch_ms} milliseconds"}
+    """Starts archiving the valid trades of the decoded records at
+    ``decoded_path`` (see :mod:`tickstream.streaming.decoded`). An archive keeps the
+    ``folder_ms`` it was begun with. Returns the streaming query."""
     return (
-        decoded.writeStream.foreachBatch(batcher)
-        .option("checkpointLocation", f"{checkpoint}/query")
-        .trigger(**trigger)
+        decoded_stream(spark, decoded_path)
+        .writeStream.foreachBatch(ArchiveWriter(decoded_path, archive_path, folder_ms, files_per_folder))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
     )
 
 
-def run_topic_to_archive_to_end(
-    spark: SparkSession,
-    records: DataFrame,
-    archive_path: str,
-    checkpoint: str,
-    batch_ms: int = 10_000,
-    files_per_batch: int = 1,
-) -> str:
-    """Drain a bounded record stream into the archive."""
-    query = start_topic_to_archive(
-        spark, records, archive_path, checkpoint, batch_ms, files_per_batch, trigger={"availableNow": True}
-    )
-    query.awaitTermination()
-    return archive_path
-
-
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive read back as typed trades."""
     reader = spark.read.schema(ARCHIVE_DDL)

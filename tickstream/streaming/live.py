@@ -1,10 +1,11 @@
-"""Live summary: per arrival interval (one second by default), the twelve
-measures per symbol written as nested documents to the live view.
-
-Each interval is written whole whenever records of it arrive (see
-:class:`tickstream.streaming.arrival.ArrivalBatcher`), in place of what was
-written before, so replaying a micro-batch never adds rows. Bad records are set aside per epoch. One ``created_at`` is
-stamped per write.
+"""Live summary: the twelve measures per arrival interval (one second by
+default) and symbol, written as nested documents to the live view.
+
+Spark's state store holds the running measures of every interval and symbol. A
+micro-batch adds its trades to them and writes the documents that changed, so a
+trade that comes late corrects its own second, and a restart or a replay adds
+nothing. Bad records pass through the same query as groups of their own and are
+set aside.
 """
 
 from __future__ import annotations
@@ -15,123 +16,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import measures as M
-from tickstream.functions.decode import with_trade_decoded
-from tickstream.functions.timecols import epoch_ms
-from tickstream.sinks import tables as W
-from tickstream.streaming.arrival import ArrivalBatcher, set_aside_bad
+from tickstream.functions.timecols import unit_index
+from tickstream.sinks.changes import latest_rows, write_changes
+from tickstream.streaming.decoded import IDENTITY, set_aside_bad
 
-DOC_COLUMNS = ["batch_id", "symbol", "volume", "price", "timestamp", "numberOfTrades", "created_at"]
+KEYS = ["batch_id", "symbol"]
+DOC_COLUMNS = [*KEYS, "volume", "price", "timestamp", "numberOfTrades", "created_at"]
 LIVE_DOC_DDL = (
     "symbol string, volume struct<total:double,min:double,max:double,avg:double>, "
     "price struct<total:double,min:double,max:double,avg:double>, "
     "timestamp struct<last:bigint,first:bigint,avg:bigint>, numberOfTrades bigint, "
-    "created_at bigint, batch_id bigint"
+    "created_at bigint, batch_id bigint, epoch bigint"
 )
 
 
-def decode_for_stream(records: DataFrame) -> DataFrame:
-    """Decoded micro-batch records: identity, trade values, ``arrival_ms``,
-    ``reason`` and the raw ``value``."""
-    return with_trade_decoded(records).select(
-        "topic",
-        "partition",
-        "offset",
-        "value",
-        "price",
-        "symbol",
-        "ts_ms",
-        "volume",
-        "reason",
-        epoch_ms("timestamp").alias("arrival_ms"),
-    )
-
-
-def summary_documents(valid: DataFrame, created_at_ms: int) -> DataFrame:
-    """Nested summary documents per (batch_id, symbol)."""
-    summary = M.summarize(valid, ["batch_id", "symbol"])
-    return M.nest_document(summary, ["batch_id", "symbol"], F.lit(created_at_ms)).select(*DOC_COLUMNS)
-
-
 class LiveSummaryWriter:
-    """Writes the documents of arrival intervals to the live view and sets bad
-    records aside under ``quarantine_path/epoch=E``.
-
-    ``layout="batch_id"`` gives one view partition per arrival interval, which
-    a later write replaces. ``layout="epoch"`` gives one partition per
-    micro-batch, and an interval's documents are those of its latest one (see
-    :func:`read_live_view`); a bulk replay then writes a few files instead of
-    one folder per second.
+    """Writes the documents that a micro-batch changed to the live view, with one
+    ``created_at``, and sets its bad records aside.
+
+    ``layout="batch_id"`` gives one folder per arrival interval, for a running job.
+    ``layout="epoch"`` gives one per micro-batch, so that replaying a long history
+    writes a few files instead of one folder for every second.
     """
 
-    def __init__(self, view_path: str, quarantine_path: str, layout: str = "epoch") -> None:
+    def __init__(self, view_path: str, quarantine_path: str, layout: str = "batch_id") -> None:
         self.view_path = view_path
         self.quarantine_path = quarantine_path
-        self.layout = layout
+        self.partition_by = [] if layout == "epoch" else [layout]
 
-    def __call__(self, records: DataFrame, epoch: int) -> None:
-        records = records.persist()
+    def __call__(self, changed: DataFrame, epoch: int) -> None:
+        changed = changed.persist()
         try:
-            valid = records.where(F.col("reason").isNull())
+            valid = changed.where("bad IS NULL")
             if not valid.isEmpty():
-                docs = summary_documents(valid, int(time.time() * 1000)).withColumn("_slot", F.col("batch_id"))
-                if self.layout == "epoch":
-                    docs = docs.withColumn("epoch", F.lit(epoch).cast("bigint"))
-                W.replace_partitions(docs, self.view_path, [self.layout], spread_by=["_slot"])
-            set_aside_bad(records, self.quarantine_path, epoch)
+                docs = M.nest_document(M.finish_summary(valid, KEYS), KEYS, F.lit(int(time.time() * 1000)))
+                write_changes(docs.select(*DOC_COLUMNS), self.view_path, epoch, "batch_id", self.partition_by)
+            bad = changed.where("bad IS NOT NULL").select("bad.*")
+            if not bad.isEmpty():
+                set_aside_bad(bad, self.quarantine_path, epoch)
         finally:
-            records.unpersist()
+            changed.unpersist()
 
 
 def start_live_summary(
-    spark: SparkSession,
-    records: DataFrame,
+    decoded: DataFrame,
     view_path: str,
     checkpoint: str,
     interval_ms: int = 1_000,
     trigger: dict | None = None,
-    layout: str = "epoch",
+    layout: str = "batch_id",
 ):
-    """Start the live summary over a record stream.
+    """Starts the live summary over a stream of decoded records (see
+    :mod:`tickstream.streaming.decoded`) that holds each record once.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
-    processing-time trigger of the interval). Returns the streaming query.
+    processing-time trigger of the interval). Returns the streaming query. For
+    more state than fits the executors' memory, choose Spark's RocksDB state store.
     """
-    decoded = decode_for_stream(records)
-    batcher = ArrivalBatcher(
-        spark,
-        f"{checkpoint}/records",
-        interval_ms,
-        LiveSummaryWriter(view_path, f"{view_path}_quarantine", layout),
-    )
-    trigger = trigger or {"processingTime": f"{interval_ms} milliseconds"}
+    bad = F.when(F.col("reason").isNotNull(), F.struct(*IDENTITY, "raw", "reason", "arrival_ms"))
+    grouped = decoded.groupBy(unit_index("arrival_ms", interval_ms).alias("batch_id"), "symbol", bad.alias("bad"))
     return (
-        decoded.writeStream.foreachBatch(batcher)
-        .option("checkpointLocation", f"{checkpoint}/query")
-        .trigger(**trigger)
+        grouped.agg(*M.partial_aggs())
+        .writeStream.outputMode("update")
+        .foreachBatch(LiveSummaryWriter(view_path, f"{view_path}_quarantine", layout))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": f"{interval_ms} milliseconds"}))
         .start()
     )
 
 
-def run_live_summary_to_end(
-    spark: SparkSession,
-    records: DataFrame,
-    view_path: str,
-    checkpoint: str,
-    interval_ms: int = 1_000,
-    layout: str = "epoch",
-) -> str:
-    """Drain a bounded record stream into the live view."""
-    query = start_live_summary(
-        spark, records, view_path, checkpoint, interval_ms, trigger={"availableNow": True}, layout=layout
-    )
-    query.awaitTermination()
-    return view_path
-
-
 def read_live_view(spark: SparkSession, view_path: str) -> DataFrame:
-    """The live view's current documents, whichever partition layout wrote it."""
-    docs = spark.read.parquet(view_path)
-    if "epoch" in docs.columns:
-        latest = docs.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-        docs = docs.join(latest, ["batch_id", "epoch"], "left_semi")
-    return docs.select(*DOC_COLUMNS)
+    """The live view's current documents, whichever layout wrote it."""
+    return latest_rows(spark.read.schema(LIVE_DOC_DDL).parquet(view_path), KEYS).select(*DOC_COLUMNS)
