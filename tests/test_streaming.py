@@ -16,6 +16,7 @@ from tickstream.sources.tables import TRADE_RECORDS_DDL
 from tickstream.streaming import archive as AS
 from tickstream.streaming import change_feed as CF
 from tickstream.streaming import decoded as DC
+from tickstream.streaming import event_time as ET
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
 from tickstream.streaming.sources import frame_file_stream, topic_file_stream
@@ -261,3 +262,24 @@ def test_late_records_restarts_and_outer_spaces(spark):
     trades = R.valid_trades(spark.read.parquet(f"{work}/in")).select("price", "symbol", "ts_ms", "volume")
     assert archived == sorted(tuple(r) for r in trades.collect())
     assert sorted((d.batch_id, d.symbol) for d in CF.read_change_feed(spark, f"{work}/feed").collect()) == sorted(view)
+
+
+def test_event_time_windows_drop_what_comes_too_late(spark):
+    """The second file brings one trade for a closed minute and one for a minute
+    that the watermark (2:00 less 10 s) leaves open. The replay of the same
+    arrivals in batch form agrees."""
+    work = tempfile.mkdtemp(prefix="windows-")
+    start = BASE // 60_000 * 60_000
+    files = [
+        [_record(0, start, "AAA", 2.0, start + 30_000, 1.0), _record(1, start + 10, "AAA", 3.0, start + 120_000, 1.0)],
+        [_record(2, start + 5_000, "AAA", 9.0, start + 40_000, 1.0), _record(3, start + 5_000, "AAA", 4.0, start + 80_000, 2.0),
+         _record(4, start + 5_000, "AAA", 5.0, start + 179_999, 1.0), _record(4, start + 5_000, "AAA", 5.0, start + 179_999, 1.0)],
+    ]
+    for n in (1, 2):
+        _stage(spark, files[:n], f"{work}/in")
+        decoded = DC.decode_records(topic_file_stream(spark, f"{work}/in", max_files_per_trigger=1))
+        ET.start_event_time_summary(decoded, f"{work}/out", f"{work}/ck", trigger=DRAIN).awaitTermination()
+    replayed = ET.interval_summary_event(R.valid_trades(spark.read.parquet(f"{work}/in")))
+    for windows in (ET.read_event_time_summary(spark, f"{work}/out"), replayed):
+        found = {(r.ms - start) // 60_000: (r.n_trades, r.price_total) for r in windows.withColumn("ms", F.unix_millis("window_start")).collect()}
+        assert found == {0: (1, 2.0), 1: (1, 8.0), 2: (2, 8.0)}

@@ -4,7 +4,8 @@ exact batch replay of that stream.
 Streaming form: ``withWatermark`` on the trade time plus a windowed
 aggregation; Spark drops a trade whose window ended at or before the
 watermark in force when its micro-batch started, where the watermark is
-the greatest trade time seen so far minus the delay.
+the greatest trade time seen so far minus the delay. Open windows are written
+as they grow, so the last ones are there when the stream ends.
 
 Replay form: the same rule evaluated over landed records, with one
 micro-batch per arrival interval. The watermark before each arrival
@@ -15,11 +16,15 @@ trades; then kept trades are aggregated per window and symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickstream.functions.timecols import floor_ms, ms_timestamp, unit_index
+from tickstream.functions.timecols import MS_PER_HOUR, floor_ms, ms_timestamp, unit_index
 from tickstream.operators.parallel import materialize
+from tickstream.sinks.changes import latest_rows, write_changes
+
+WINDOW_KEYS = ["window_start", "symbol"]
+
 
 def window_aggs() -> list:
     """Measures of an event-time window summary."""
@@ -32,18 +37,37 @@ def window_aggs() -> list:
     ]
 
 
-def event_time_summary_stream(valid: DataFrame, width: str = "1 minute", delay: str = "10 seconds") -> DataFrame:
-    """Streaming event-time window summary (append mode emits each window
-    once the watermark passes its end)."""
-    t = valid.withColumn("event_ts", F.timestamp_millis("ts_ms"))
-    t = t.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    agg = t.groupBy(F.window("event_ts", width), "symbol").agg(*window_aggs())
-    return agg.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "symbol",
-        "n_trades", "volume_total", "price_total", "price_min", "price_max",
+def start_event_time_summary(
+    decoded: DataFrame,
+    path: str,
+    checkpoint: str,
+    width_ms: int = 60_000,
+    delay_ms: int = 10_000,
+    trigger: dict | None = None,
+):
+    """Starts event-time summaries over a stream of decoded records that holds each
+    once (see :mod:`tickstream.streaming.decoded`). Spark forgets a window once the
+    watermark passes its end. Returns the streaming query."""
+
+    def write(changed: DataFrame, epoch: int) -> None:
+        write_changes(changed, path, epoch, "symbol")
+
+    trades = decoded.where("reason IS NULL").withColumn("event_ts", F.timestamp_millis("ts_ms"))
+    trades = trades.withWatermark("event_ts", f"{delay_ms} milliseconds")
+    windows = trades.groupBy(F.window("event_ts", f"{width_ms} milliseconds"), "symbol").agg(*window_aggs())
+    windows = windows.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *windows.columns[1:])
+    return (
+        windows.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"})).start()
     )
 
 
+def read_event_time_summary(spark: SparkSession, path: str) -> DataFrame:
+    """All windows as they now stand, the open ones included."""
+    return latest_rows(spark.read.parquet(path), WINDOW_KEYS)
+
+
 def with_watermark_replay(
     trades: DataFrame, width_ms: int = 60_000, delay_ms: int = 10_000, batch_ms: int = 1_000
 ) -> DataFrame:
@@ -54,10 +78,15 @@ def with_watermark_replay(
             "arrival_batch", unit_index("arrival_ms", batch_ms)
         )
     )
-    per_batch = t.groupBy("arrival_batch").agg(F.max("ts_ms").alias("batch_max"))
-    earlier = Window.orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "arrival_batch", (F.max("batch_max").over(earlier) - F.lit(delay_ms)).alias("watermark_ms")
+    hour = unit_index(F.col("arrival_batch") * batch_ms, MS_PER_HOUR)
+    per_batch = t.groupBy("arrival_batch").agg(F.max("ts_ms").alias("greatest")).withColumn("hour", hour)
+    # The maximum of all hours before, over one row per hour, and of the same hour's batches before.
+    hours = per_batch.groupBy("hour").agg(F.max("greatest").alias("greatest"))
+    hours_before = Window.partitionBy(F.lit(0)).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.max("greatest").over(hours_before).alias("before"))
+    batches_before = Window.partitionBy("hour").orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.withColumn("greatest", F.max("greatest").over(batches_before)).join(hours, "hour").select(
+        "arrival_batch", (F.greatest("greatest", "before") - F.lit(delay_ms)).alias("watermark_ms")
     )
     joined = t.join(marks, "arrival_batch")
     window_ms = floor_ms("ts_ms", width_ms)
