@@ -232,11 +232,15 @@ def test_feed_to_topic_stream_matches_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="feed-topic-")
     stream = frame_file_stream(spark, T.table_path(sf001, T.FEED_FRAMES))
     watchlist = T.watchlist(spark, sf001)
-    start_feed_to_topic(spark, stream, watchlist, f"{work}/out", f"{work}/ck", {"availableNow": True}).awaitTermination()
+    query = start_feed_to_topic(stream, watchlist, f"{work}/out", f"{work}/ck", {"availableNow": True})
+    query.awaitTermination()
     got = spark.read.parquet(f"{work}/out/topic").drop("epoch")
     want = FR.feed_to_topic(T.feed_frames(spark, sf001), watchlist)
     cols = ["frame_seq", "pos", "key", "symbol", "price", "ts_ms", "volume"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    seen = [p.observedMetrics["ingest"] for p in query.recentProgress if p.observedMetrics]
+    trades = FR.frame_trades(T.feed_frames(spark, sf001)).where("NOT bad").count()
+    assert [sum(m[i] for m in seen) for i in range(3)] == [T.feed_frames(spark, sf001).count(), trades, want.count()]
     assert spark.read.parquet(f"{work}/out/quarantine").count() == FR.frame_quarantine(T.feed_frames(spark, sf001)).count()
 
 

@@ -50,3 +50,9 @@ def utc_hour_of_day(ms: Column | str) -> Column:
 def ms_timestamp(ms: Column | str) -> Column:
     """Timestamp (an instant) from epoch milliseconds."""
     return F.timestamp_millis(_col(ms))
+
+
+def calendar_timestamp(ms: Column | str) -> Column:
+    """As :func:`ms_timestamp`, with times outside the years 1 to 9999 moved to
+    the nearest of these."""
+    return F.timestamp_millis(F.least(F.greatest(_col(ms), F.lit(-62_135_596_800_000)), F.lit(253_402_300_799_999)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.decode import with_trade_decoded
 from tickstream.functions.timecols import epoch_ms
 from tickstream.operators.parallel import spread
+from tickstream.sinks.topic import number_records
 
 IDENTITY = ["topic", "partition", "offset"]
 TRADE_COLUMNS = ["price", "symbol", "ts_ms", "volume"]
@@ -165,6 +166,14 @@ def offset_gap_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def repartitioned_records(records: DataFrame, partitions: int = 8) -> DataFrame:
+    """All distinct records, bad ones included, dealt out to another number of
+    partitions by their key, with new offsets in order of arrival. The old place
+    stays in ``old_partition`` and ``old_offset``."""
+    moved = distinct_records(records).withColumnRenamed("partition", "old_partition").withColumnRenamed("offset", "old_offset")
+    return number_records(moved, ["timestamp", "old_partition", "old_offset"], partitions)
+
+
 def partition_skew(records: DataFrame) -> DataFrame:
     """How records and keys spread over topic partitions.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import measures as M
+from tickstream.functions.timecols import calendar_timestamp
 from tickstream.operators import archive as AR
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
 from tickstream.session import new_work_dir
 from tickstream.sinks import tables as W
-from tickstream.sinks.topic import send_to_broker
+from tickstream.sinks.topic import number_records, send_to_broker
 from tickstream.sources import tables as T
 
 
@@ -97,6 +98,8 @@ def run_archive_to_topic(
 ) -> str:
     """Replay archive lines as keyed records of ``topic``, so that the live jobs
     can be rebuilt from the archive. Returns the path of the topic's file form.
+    The archive doesn't say when a trade arrived, so its record bears the trade's
+    own time.
 
     With ``broker``, the options of Spark's Kafka writer, the written records
     are sent there too. Bad lines are set aside under ``out_dir/quarantine``, or
@@ -104,7 +107,9 @@ def run_archive_to_topic(
     """
     if on_error == "fail":
         fail_on_bad_lines(lines)
-    path = W.write_version(AR.archive_topic_records(lines), f"{out_dir}/{topic}")
+    records = AR.archive_topic_records(lines).withColumn("topic", F.lit(topic)).withColumn("timestampType", F.lit(0))
+    records = records.withColumn("timestamp", calendar_timestamp("ts_ms"))
+    path = W.write_version(number_records(records, ["ts_ms", "path", "line_no"]), f"{out_dir}/{topic}")
     if broker:
         send_to_broker(lines.sparkSession.read.parquet(path), topic, broker)
     if on_error != "fail":
@@ -115,7 +120,8 @@ def run_archive_to_topic(
 def archive_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid archive line as a keyed record (written, then read back)."""
     out = new_work_dir(spark, "archive_to_topic")
-    return spark.read.parquet(run_archive_to_topic(T.archive_lines(spark, tables_dir), out))
+    records = spark.read.parquet(run_archive_to_topic(T.archive_lines(spark, tables_dir), out))
+    return records.select("path", "line_no", "key", "value", "symbol", "price", "ts_ms", "volume")
 
 
 def batch_summary_documents(lines: DataFrame, run_id: str, on_error: str = "quarantine") -> DataFrame:

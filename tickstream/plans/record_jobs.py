@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.encode import encode_trade
 from tickstream.operators import records as R
+from tickstream.session import new_work_dir
+from tickstream.sinks import tables as W
 from tickstream.sources import tables as T
 
 
@@ -65,3 +67,13 @@ def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, keys and the hottest key per topic partition."""
     return R.partition_skew(T.trade_records(spark, tables_dir))
+
+
+def topic_repartition(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """All topic records moved to another number of partitions: written to the
+    file form that the live jobs read, then read back."""
+    path = f"{new_work_dir(spark, 'topic_repartition')}/topic"
+    W.write_version(R.repartitioned_records(T.trade_records(spark, tables_dir), partitions), path)
+    return W.read_current(spark, path).select(
+        "topic", "old_partition", "old_offset", "partition", "offset", "key", "value", "timestamp", "timestampType"
+    )

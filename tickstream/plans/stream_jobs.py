@@ -28,7 +28,7 @@ from tickstream.streaming import decoded as DC
 from tickstream.streaming import event_time as ET
 from tickstream.streaming import live as LV
 from tickstream.streaming import running as RT
-from tickstream.streaming.feed import published_trade_stream, start_feed_to_topic
+from tickstream.streaming.feed import start_feed_to_topic
 from tickstream.streaming.sources import frame_file_stream, topic_file_stream
 
 
@@ -197,9 +197,9 @@ def run_feed_to_views(spark: SparkSession, frames: DataFrame, watchlist: DataFra
     ``chain`` of the batch view. Every stage has its own checkpoint, so running
     this again after a fault or with more frames goes on where each stopped."""
     start_feed_to_topic(
-        spark, frames, watchlist, f"{out_dir}/feed", f"{out_dir}/feed_checkpoint", {"availableNow": True}
+        frames, watchlist, f"{out_dir}/feed", f"{out_dir}/feed_checkpoint", {"availableNow": True}
     ).awaitTermination()
-    run_stream_fanout(spark, published_trade_stream(spark, f"{out_dir}/feed/topic", FILES_PER_TRIGGER), out_dir)
+    run_stream_fanout(spark, topic_file_stream(spark, f"{out_dir}/feed/topic", FILES_PER_TRIGGER), out_dir)
     run_batch_summary(spark, f"{out_dir}/archive", f"{out_dir}/batch_view", "chain")
 
 

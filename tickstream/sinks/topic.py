@@ -1,10 +1,47 @@
-"""Writing keyed records to a broker's topic."""
+"""Topic records: numbered for the file form of a topic, or sent to a broker.
+
+A broker tells records apart by partition and offset. The file form needs the
+same numbers, so that whoever reads it (:mod:`tickstream.streaming.sources`) can
+drop records landed twice and see gaps.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstream.operators.numbering import number_rows
+
+PARTITIONS = 8
+
+
+def topic_partition(partitions: int = PARTITIONS) -> Column:
+    """The partition of a record: equal keys share one, whatever the topic.
+    Records without a key are shared out by their value."""
+    spread = F.coalesce(F.xxhash64("key", F.when(F.col("key").isNull(), F.col("value"))), F.lit(0))
+    return F.pmod(spread, F.lit(partitions)).cast("int")
+
+
+def number_records(records: DataFrame, order: list[str], partitions: int = PARTITIONS) -> DataFrame:
+    """``records`` (``topic, key, value`` and others) with ``partition`` and
+    ``offset``. Offsets count from 0 without gaps in each topic and partition, in
+    the given order; if that is complete, a repeated run gives the same numbers."""
+    placed = records.withColumn("partition", topic_partition(partitions))
+    return number_rows(placed, order, ["topic", "partition"], "offset")
+
+
+def number_more_records(records: DataFrame, order: list[str], sent: DataFrame | None, partitions: int = PARTITIONS) -> DataFrame:
+    """As :func:`number_records` for one micro-batch, going on after the ``n``
+    records per ``topic`` and ``partition`` that ``sent`` lists."""
+    placed = records.withColumn("partition", topic_partition(partitions))
+    place = F.row_number().over(Window.partitionBy("topic", "partition").orderBy(*order)).cast("bigint") - 1
+    numbered = placed.withColumn("offset", place)
+    if sent is None:
+        return numbered
+    before = sent.groupBy("topic", "partition").agg(F.sum("n").alias("n_sent"))
+    numbered = numbered.join(before, ["topic", "partition"], "left")
+    return numbered.withColumn("offset", F.col("offset") + F.coalesce("n_sent", F.lit(0))).drop("n_sent")
+
 
 def send_to_broker(records: DataFrame, topic: str, options: dict[str, str]) -> None:
     """Send ``key`` and ``value`` of ``records`` to ``topic`` with the given
