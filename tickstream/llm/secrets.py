@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from dataclasses import dataclass
@@ -28,15 +29,17 @@ LEAST_VALUE = 6
 KINDS = ("assign", "access", "hex", "tagged")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-NAMES = re.compile(r"pass(word|wd|phrase)?|pwd|secret|token|api_?key|key|auth|credentials?|bearer", re.A)
+NAMES = re.compile(r"pass(word|wd|phrase|code)?|pwd|secret|token|api_?key|key|auth|credentials?|bearer|login", re.A)
 #: Word features that the tagger sees for a word and its neighbours.
 FEATURES = (
     "any", "letters", "number", "short", "long", "very long", "hex", "letters and digits", "both cases and digits",
-    "assigns", "name of a secret", "quoted", "symbols", "dotted or at sign",
+    "assigns", "name of a secret", "quoted", "symbols", "dotted or at sign", "mixes often", "address or path",
 )
-NEIGHBOURS = (-2, -1, 0, 1, 2)
+NEIGHBOURS = (-4, -3, -2, -1, 0, 1, 2)
 #: Of the whole text: always on, share of words with digits above 5 %, above 20 %.
 FILE_FEATURES = 3
+#: Places where letters meet digits or a capital follows a small letter.
+_MIXES = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -53,17 +56,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 def word_features(word: str) -> int:
     """The features of a word as bits in the order of FEATURES."""
     core = word.strip("\"'`,;.!?()[]{}<>*#$%&|")
+    sizes = [len(core) < 6, 16 <= len(core) < 24, len(core) >= 24]
+    mixed = len(_MIXES.findall(core)) >= 3
     if core.isalpha():
-        on = [True, True, False, len(core) < 6, 16 <= len(core) < 24, len(core) >= 24, False, False, False, False,
-              NAMES.fullmatch(core.lower()) is not None]
+        on = [True, True, False, *sizes, False, False, False, False, NAMES.fullmatch(core.lower()) is not None]
     else:
         digits = any(map(str.isdigit, core))
         letters = any(map(str.isalpha, core))
-        on = [True, False, digits and not letters, len(core) < 6, 16 <= len(core) < 24, len(core) >= 24,
+        on = [True, False, digits and not letters, *sizes,
               digits and letters and all(c in "0123456789abcdefABCDEF" for c in core), digits and letters,
               digits and core.lower() != core and core.upper() != core,
-              word[-1] in "=:" or word[0] in "=:", NAMES.match(core.lower()) is not None]
-    on += [word[0] in "\"'" or word[-1] in "\"'", not core, "@" in core or "." in core]
+              word[-1] in "=:" or word[0] in "=:", NAMES.match(core.lower().lstrip("-")) is not None]
+    on += [word[0] in "\"'" or word[-1] in "\"'", not core, "@" in core or "." in core, mixed,
+           "://" in core or core.startswith(("www.", "/"))]
     return sum(1 << i for i, bit in enumerate(on) if bit)
 
 
@@ -87,11 +92,8 @@ class SecretTagger:
     step: np.ndarray
 
     def __post_init__(self):
-        bits = np.arange(1 << len(FEATURES))[:, None] >> np.arange(len(FEATURES)) & 1
+        bits = (np.arange(1 << len(FEATURES))[:, None] >> np.arange(len(FEATURES)) & 1).astype(np.float32)
         self._by_code = [(bits @ weights).astype(np.float32) for weights in self.near]
-        inner = self.step[1:, 1:].max()
-        around = self.step[OUTSIDE, 1:].max() + self.step[1:, OUTSIDE].max() - self.step[OUTSIDE, OUTSIDE]
-        self._lift = max(inner, around) - self.step[OUTSIDE, OUTSIDE]
 
     def __reduce__(self):
         return SecretTagger, (self.near, self.file, self.step)
@@ -104,17 +106,40 @@ class SecretTagger:
                 total[a:b] += table[codes[a + offset : b + offset]]
         return total
 
-    def tags(self, words: list[str]) -> list[int] | None:
-        """The best tag sequence (Viterbi), None if it is outside throughout.
-        Tagged words must gain over being outside, and so one of them must by
-        itself; texts without such a word need no search."""
-        codes, file = _features(words)
-        scores = self.scores(codes, file)
-        if not len(codes) or (scores[:, 1:].max(axis=1) - scores[:, OUTSIDE] + self._lift).max() <= 0:
-            return None
+    def tags(self, words: list[str]) -> list[int]:
+        """The best tag sequence (Viterbi). Only stretches that may hold a
+        secret are searched; the others are outside in every best sequence."""
+        tags = [OUTSIDE] * len(words)
+        if words:
+            scores = self.scores(*_features(words)).astype(np.float64)
+            for start, end in self._stretches(scores):
+                tags[start:end] = self._search(scores[start:end].tolist(), start > 0, end < len(words))
+        return tags
+
+    def _stretches(self, scores: np.ndarray) -> list[tuple[int, int]]:
+        """Ranges of words that a run of tagged words could cover and still score
+        more than the same words outside: where the greatest sum of gains up to
+        the end of such a run exceeds the least one before its start. Steps from
+        word to word count at the best they can be, and no step leads into the
+        first word or out of the last one."""
+        plain = self.step[OUTSIDE, OUTSIDE]
+        enter, leave = self.step[OUTSIDE, BEGIN] - plain, self.step[1:, OUTSIDE].max() - plain
+        gains = scores[:, 1:].max(axis=1) - scores[:, OUTSIDE] + max(enter + leave, self.step[1:, 1:].max() - plain)
+        gains[0] += max(0.0, -enter)
+        gains[-1] += max(0.0, -leave)
+        sums = np.concatenate([[0.0], np.cumsum(gains)])
+        best_end = np.maximum.accumulate(sums[:0:-1])[::-1]
+        inside = best_end - np.minimum.accumulate(sums[:-1]) > -1e-6
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+        return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+    def _search(self, scores: list[list[float]], follows: bool, goes_on: bool) -> list[int]:
+        """Viterbi over some words, with a word outside before and after them if
+        the text has more."""
         step = self.step.T.tolist()
-        best, back = [scores[0, 0], scores[0, 1], -np.inf], []
-        for here in scores[1:].tolist():
+        best = [score + step[tag][OUTSIDE] * follows for tag, score in enumerate(scores[0])]
+        best[INSIDE], back = -np.inf, []
+        for here in scores[1:]:
             came, now = [], []
             for tag in range(3):
                 options = [best[i] + step[tag][i] for i in range(3)]
@@ -123,145 +148,210 @@ class SecretTagger:
                 now.append(top + here[tag])
             back.append(came)
             best = now
+        if goes_on:
+            best = [score + step[OUTSIDE][tag] for tag, score in enumerate(best)]
         tags = [best.index(max(best))]
         for came in reversed(back):
             tags.append(came[tags[-1]])
         return tags[::-1]
 
 
+#: The name in words like KEY="value"; what follows it is the secret.
+_NAMED = re.compile(r"""["'-]*[A-Za-z_][\w.-]*["']?[=:]+(?=[^\s=:])""")
+
+
 def tagged_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
-    """Spans of the words tagged as secret, without quotes around them."""
+    """Spans of the words tagged as secret, from the first to the last word of
+    each secret, without names and quotes around them."""
     words = text.split()
     tags = tagger.tags(words)
-    if tags is None or not any(tags):
+    if not any(tags):
         return []
     found, at = [], 0
     for word, tag in zip(words, tags):
         at = text.index(word, at)
-        start = at + len(word) - len(word.lstrip("\"'`=:([{<"))
+        if tag == BEGIN:
+            name = _NAMED.match(word)
+            value = word[name.end() if name else 0 :]
+            start = at + len(word) - len(value.lstrip("\"'`=:([{<"))
         at += len(word)
-        end = at - (len(word) - len(word.rstrip("\"'`,;.!?)]}>*#$%&|")))
-        if tag == INSIDE and found:
-            found[-1] = (found[-1][0], end, "tagged")
-        elif tag != OUTSIDE and end - start >= LEAST_VALUE:
+        if tag != OUTSIDE:
+            end = at - (len(word) - len(word.rstrip("\"'`,;.!?)]}>*#$%&|")))
+            if tag == INSIDE:
+                found.pop()
             found.append((start, end, "tagged"))
-    return found
+    return [span for span in found if span[1] - span[0] >= LEAST_VALUE]
 
 
 def fit_tagger(
-    docs: DataFrame, sample_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, sample_rows: int = 1_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> SecretTagger | None:
-    """Learns the tagger from what the patterns find in a sample of about
-    ``sample_rows`` texts, chosen by a hash of their id. None if none of them
-    has a match.
-
-    Assigned values and keys are the secrets; the words around them and some of
-    the other texts show what is none. Secrets are also shown without their
-    context and with a plainer shape, so that either evidence counts on its own.
+    """Learns the tagger; None if no text has a word.
+
+    About ``sample_rows`` texts, chosen by a hash, show what the collection's
+    words look like: each gives up to three windows of WINDOW words, at a random
+    place, around a random word with digits or signs, and around a random
+    pattern match, whose value counts as a secret. Into copies of these windows
+    go made-up secrets of many forms, after words that announce them or alone,
+    and made-up dates, versions, addresses and the like that are none.
     """
     share = min(1 << 20, 1 + (sample_rows << 20) // max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < share)
-    text = sample.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    windows = text.mapInArrow(_training_windows, "codes binary, tags binary, file binary").collect()
-    if not any(np.frombuffer(w.tags, np.int8).any() for w in windows):
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.xxhash64(F.col(id_col), F.length(text))
+    sample = docs.select(key.alias("key"), text.alias("text")).where(F.pmod("key", F.lit(1 << 20)) < share)
+    windows = sample.mapInArrow(_training_windows, "key long, codes binary, tags binary, file binary")
+    windows = windows.orderBy(*windows.columns).limit(3 * sample_rows).collect()
+    if not windows:
         return None
-    return _train(*_varied(
+    return _train(*_with_made_up_secrets(
         np.stack([np.frombuffer(w.codes, np.int32) for w in windows]),
         np.stack([np.frombuffer(w.tags, np.int8) for w in windows]),
         np.stack([np.frombuffer(w.file, np.float32) for w in windows]),
     ))
 
 
-def _varied(codes: np.ndarray, tags: np.ndarray, file: np.ndarray):
-    """Adds windows whose secrets lost their telling neighbours, windows whose
-    secrets are any mix of letters and digits after the name of a secret, and
-    such a mix after no such name, which is no secret."""
-    some = (tags > 0).any(axis=1)
-    hit, marks, of = codes[some], tags[some], file[some]
-    plain, mixed = word_features("word"), word_features("abc4x7z")
-    telling = 1 << FEATURES.index("name of a secret") | 1 << FEATURES.index("assigns")
-    bare = np.where((marks == 0) & (hit & telling > 0), plain, hit)
-    joined = bare.copy()
-    row, at = np.nonzero(marks[:, 1:] == BEGIN)
-    joined[row, at] = word_features("token:")
-    return (
-        np.concatenate([codes, bare, joined, *(np.where(marks > 0, mixed, x) for x in (hit, joined, bare))]),
-        np.concatenate([tags, marks, marks, marks, marks, 0 * marks]),
-        np.concatenate([file, of, of, of, of, of]),
-    )
-
-
 #: Features of words that look least like prose.
 ODD = sum(1 << FEATURES.index(f) for f in ("number", "letters and digits", "dotted or at sign"))
-#: Words around a secret, or around another word, that one training example holds.
+#: Words in one training example; shorter texts are filled up with NO_WORD.
 WINDOW = 16
+NO_WORD = 0
 
 
 def _training_windows(batches):
-    """Words around each secret of a text. Of the texts without one every tenth
-    gives an example, around a word with digits or signs if it has any."""
-    without = 0
+    """Some windows of each text: features and tags of its words."""
     for batch in batches:
         out = []
-        for text in batch.column(0).to_pylist():
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = text.split()
-            if len(words) < WINDOW:
+            if not words:
                 continue
+            codes, file = _features(words)
+            tags, at, ends = np.zeros(len(words), np.int8), 0, []
             spans = [m.span(2) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST_VALUE]
             spans += [(a, b) for a, b, kind in pattern_spans(text) if kind != "assign"]
-            without += not spans
-            if not spans and without % 10 != 1:
-                continue
-            codes, file = _features(words)
-            tags, at = np.zeros(len(words), np.int8), 0
             if spans:
-                ends = []
                 for word in words:
                     at = text.index(word, at) + len(word)
                     ends.append(at)
-                for a, b in spans:
-                    first, last = np.searchsorted(ends, [a, b - 1], side="right")
-                    tags[first] = BEGIN
-                    tags[first + 1 : last + 1] = INSIDE
-            centres = np.flatnonzero(tags == BEGIN if spans else codes & ODD)[:4]
-            centres = centres if len(centres) else [len(words) // 2]
-            for centre in centres:
-                start = min(max(0, centre - WINDOW // 2), len(words) - WINDOW)
-                cut = slice(start, start + WINDOW)
-                out.append((codes[cut].tobytes(), tags[cut].tobytes(), file.tobytes()))
-        columns = list(zip(*out)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["codes", "tags", "file"])
+            for a, b in spans:
+                first, last = np.searchsorted(ends, [a, b - 1], side="right")
+                tags[first] = BEGIN
+                tags[first + 1 : last + 1] = INSIDE
+            draw = random.Random(key)
+            for centres in (range(len(words)), np.flatnonzero(codes & ODD), np.flatnonzero(tags == BEGIN)):
+                if len(centres):
+                    start = max(0, min(draw.choice(centres) - draw.randrange(WINDOW), len(words) - WINDOW))
+                    cut = slice(start, start + WINDOW)
+                    missing = (0, WINDOW - len(codes[cut]))
+                    filled = np.pad(codes[cut], missing, constant_values=NO_WORD)
+                    out.append((key, filled.tobytes(), np.pad(tags[cut], missing).tobytes(), file.tobytes()))
+        columns = list(zip(*out)) or [(), (), (), ()]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)], ["key", "codes", "tags", "file"]
+        )
+
+
+_SMALL, _CAPITAL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Forms of made-up secrets: letters to draw from, least and greatest length, number of words.
+SECRET_FORMS = (
+    (_SMALL + _DIGITS, 8, 40, 1), (_CAPITAL + _DIGITS, 10, 32, 1), (_SMALL + _CAPITAL + _DIGITS, 8, 64, 1),
+    (_SMALL + _CAPITAL + _DIGITS + "+/", 20, 88, 1), (_SMALL + _CAPITAL + _DIGITS + "-_.", 16, 64, 1),
+    (_SMALL + _CAPITAL + _DIGITS + "!@#$%&*", 8, 20, 1), ("abcdef" + _DIGITS + "-", 30, 40, 1),
+    (_SMALL + _CAPITAL + _DIGITS + "+/", 60, 64, 4), (_SMALL, 3, 8, 4),
+)
+#: What may stand before a secret. Short secrets never stand alone.
+LEADS = (
+    "password is", "my password:", "pwd:", "pass", "login:", "key:", "the key is", "Authorization: Bearer", "secret",
+    "token", "use token", "--password", "credentials:", "auth", '"apikey":', "passcode",
+)
+#: What stands before a secret of several ordinary words.
+PHRASE_LEADS = ("passphrase:", "password:", "secret phrase:", "login:")
+#: What looks odd and is no secret; # stands for a digit, ? for a letter.
+HARMLESS = (
+    "####-##-##", "##:##", "#,###.##", "$#.##", "#.##.#", "v#.#.#", "####", "##########", "+## ## #######", "#rd", "##th",
+    "##-##", "#?", "??#", "??-###", "???##??", "????-##", "????????.???", "???_####.???", "????##@????.???", "????.????@????.???",
+    "https://???????.???/??/####.????", "www.??????.???", "/???/?????/???", "###-#-##-######-#", "????????????????????", "##%", "(####)",
+)
+
+
+def _made_up(draw: random.Random) -> tuple[list[str], list[int]]:
+    """Words and tags of a made-up secret or of something harmless."""
+    if draw.random() < 0.5:
+        letters, least, most, words = draw.choice(SECRET_FORMS)
+        lead = draw.choice(PHRASE_LEADS if letters == _SMALL else LEADS).split()
+        secret = ["".join(draw.choices(letters, k=draw.randint(least, most))) for _ in range(words)]
+        if draw.random() < 0.3:
+            secret[0] = draw.choice("\"'") + secret[0]
+        lead = lead if most <= 20 or draw.random() < 0.5 else []
+        return lead + secret, [OUTSIDE] * len(lead) + [BEGIN] + [INSIDE] * (words - 1)
+    pattern = draw.choice(HARMLESS)
+    letters = draw.choice([_SMALL, _CAPITAL])
+    words = "".join(draw.choice(_DIGITS if c == "#" else letters) if c in "#?" else c for c in pattern).split()
+    return words, [OUTSIDE] * len(words)
+
+
+def _with_made_up_secrets(codes: np.ndarray, tags: np.ndarray, file: np.ndarray, examples: int = 6_000):
+    """The windows and ``examples`` copies of them into which something made up
+    was put; a third of these also hold a word that announces a secret where
+    none follows."""
+    draw = random.Random(1)
+    rows = np.array([draw.randrange(len(codes)) for _ in range(examples)])
+    new_codes, new_tags = codes[rows], tags[rows]
+    for code, tag in zip(new_codes, new_tags):
+        if draw.random() < 0.33:
+            word = draw.choice(LEADS).split()[-1]
+            at = draw.randrange(WINDOW)
+            if tag[at] == OUTSIDE and (at + 1 == WINDOW or tag[at + 1] == OUTSIDE and code[at + 1] != NO_WORD):
+                code[at] = word_features(word)
+        words, marks = _made_up(draw)
+        room = max(1, np.count_nonzero(code) - len(words) + 1)
+        at = draw.randrange(room)
+        code[at : at + len(words)] = [word_features(word) for word in words]
+        tag[at : at + len(words)] = marks
+        after = at + len(words)
+        while after < WINDOW and tag[after] == INSIDE:
+            tag[after] = OUTSIDE
+            after += 1
+    return np.concatenate([codes, new_codes]), np.concatenate([tags, new_tags]), np.concatenate([file, file[rows]])
 
 
 def _train(codes: np.ndarray, tags: np.ndarray, file: np.ndarray, rounds: int = 150) -> SecretTagger:
     """Gradient ascent on the conditional log-likelihood of the windows' tags."""
     n, length = codes.shape
-    k = len(FEATURES)
-    bits = (codes[:, :, None] >> np.arange(k) & 1).astype(np.float64)
-    padded = np.pad(bits, ((0, 0), (2, 2), (0, 0)))
-    inputs = np.concatenate([padded[:, 2 + o : 2 + o + length] for o in NEIGHBOURS], axis=2)
-    inputs = np.concatenate([inputs, np.repeat(file[:, None, :], length, axis=1)], axis=2)
-    inputs = inputs.reshape(n * length, -1)
-    truth = np.eye(3)[tags]
-    steps = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
-    weights, step = np.zeros((inputs.shape[1], 3)), np.zeros((3, 3))
-    barred = np.zeros((3, 3))
+    k, reach = len(FEATURES), max(map(abs, NEIGHBOURS))
+    real = codes != NO_WORD
+    inputs = np.zeros((length, n, k * len(NEIGHBOURS) + FILE_FEATURES), np.float32)
+    bits = np.pad(codes.T[:, :, None] >> np.arange(k) & 1, ((reach, reach), (0, 0), (0, 0)))
+    for i, offset in enumerate(NEIGHBOURS):
+        inputs[:, :, i * k : (i + 1) * k] = bits[reach + offset : reach + offset + length]
+    inputs[:, :, -FILE_FEATURES:] = file
+    real = real.T[:, :, None].astype(np.float32)
+    inputs = (inputs * real).reshape(length * n, -1)
+    truth = np.eye(3, dtype=np.float32)[tags.T] * real
+    steps = np.einsum("tni,tnj->ij", truth[:-1], truth[1:])
+    weights, step = np.zeros((inputs.shape[1], 3), np.float32), np.zeros((3, 3), np.float32)
+    barred = np.zeros((3, 3), np.float32)
     barred[OUTSIDE, INSIDE] = -1e4
     moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(step), np.zeros_like(step)]
     for t in range(1, rounds + 1):
-        scores, move = (inputs @ weights).reshape(n, length, 3), step + barred
-        forward, backward = np.zeros((n, length, 3)), np.zeros((n, length, 3))
-        forward[:, 0] = scores[:, 0]
+        scores, move = (inputs @ weights).reshape(length, n, 3), np.exp(step + barred)
+        here = np.exp(scores - scores.max(axis=2, keepdims=True))
+        before, after = np.ones((length, n, 3), np.float32), np.ones((length, n, 3), np.float32)
+        before[0] = here[0] * (1, 1, 0)
         for i in range(1, length):
-            forward[:, i] = scores[:, i] + np.logaddexp.reduce(forward[:, i - 1, :, None] + move, axis=1)
+            reached = np.where(real[i] > 0, before[i - 1] @ move, 1) * here[i]
+            before[i] = reached / reached.sum(axis=1, keepdims=True)
             j = length - 1 - i
-            backward[:, j] = np.logaddexp.reduce(move + (scores[:, j + 1] + backward[:, j + 1])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)
-        tag_share = np.exp(forward + backward - total[:, None, None])
-        pair = forward[:, :-1, :, None] + move + (scores + backward)[:, 1:, None, :] - total[:, None, None, None]
+            follows = np.where(real[j + 1] > 0, (here[j + 1] * after[j + 1]) @ move.T, 1)
+            after[j] = follows / follows.sum(axis=1, keepdims=True)
+        share = before * after
+        share *= real / share.sum(axis=2, keepdims=True)
+        ahead = here[1:] * after[1:]
+        total = ((before[:-1] @ move) * ahead).sum(axis=2, keepdims=True)
+        pairs = move * np.einsum("tni,tnj->ij", before[:-1] * real[1:] / total, ahead)
         gradients = [
-            inputs.T @ (truth - tag_share).reshape(n * length, 3) / n - 1e-5 * weights,
-            (steps - np.exp(pair).sum(axis=(0, 1))) / n - 1e-5 * step,
+            inputs.T @ (truth - share).reshape(length * n, 3) / n - 1e-5 * weights, (steps - pairs) / n - 1e-5 * step,
         ]
         for value, gradient, m, v in zip((weights, step), gradients, moments[::2], moments[1::2]):
             m += 0.1 * (gradient - m)
