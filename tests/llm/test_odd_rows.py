@@ -106,3 +106,12 @@ def test_tagged_words_give_way_to_pattern_matches(monkeypatch):
     tagged = [(0, 10, "tagged"), (5, 11, "tagged"), (25, 30, "tagged"), (40, 50, "tagged"), (59, 70, "tagged")]
     monkeypatch.setattr(secrets, "tagged_spans", lambda text, tagger: tagged)
     assert secrets._all_spans("", object()) == sorted([*matches, tagged[0], tagged[3]])
+
+
+def test_stages_take_any_column_names(spark):
+    one, two = "the cat sat on the mat and slept", "two birds sang all day long in the tree"
+    data = [(i, t, "en", 1, 2, 3, 4, 5) for i, t in enumerate((one, one, two))]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string, kept_file int, kept_place int, row_key int, `row` int, `order` int")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {tuple(r)[3:] for r in kept.collect()} == {(1, 2, 3, 4, 5)}, name

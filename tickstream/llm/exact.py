@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.extendible import place
-from tickstream.session import new_work_dir, written
+from tickstream.session import written
 
 #: A bucket of the index holds texts of up to this many bytes.
 BUCKET_BYTES = 64 << 20
@@ -24,11 +24,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Every text has a 64-bit address. Texts alone at their address need no more
     work. The rest are indexed: an extendible-hash directory cuts the address
-    space into buckets, splitting those that are too full, and each bucket's
-    texts are compared as bytes by the task that owns them, after copies have
-    been merged where they were read. Different texts that collide on an
-    address become a chain. The index is written to the shared work folder and
-    answers for every row, by address and digest.
+    space into buckets, splitting those that are too full. Copies are merged
+    byte for byte where they were read; what is left of each bucket goes to the
+    one task that owns it, which chains different texts that collide on an
+    address. The index is written to the shared work folder. A row finds its
+    bucket through the directory, then its address there, then its text in the
+    chain.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     address = F.xxhash64(text)
@@ -39,7 +40,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     repeated = keys.groupBy("address").agg(F.count(F.lit(1)).alias("n"), F.max("weight").alias("weight"))
     repeated = written(repeated.where("n > 1").drop("n").withColumn("overflow", F.lit(0).cast("long")), "repeated")
-    directory = place(repeated, BUCKET_BYTES).select("address", "bucket")
+    directory = written(place(repeated, BUCKET_BYTES).select("address", "bucket"), "text-directory")
     if repeated.count() <= MAX_BROADCAST_ROWS:
         directory = F.broadcast(directory)
     copies = docs.select(F.col(id_col).alias("id"), address.alias("address"), text.alias("text"))
@@ -48,17 +49,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .groupBy("bucket", "address", "text")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    entries = texts.select("bucket", "address", F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
-    chain = F.row_number().over(Window.partitionBy("bucket", "address").orderBy("digest"))
-    index = f"{new_work_dir(docs.sparkSession, 'text-index')}/buckets"
-    entries = entries.withColumn("chain", chain)
-    entries.write.parquet(index)
-    found = docs.sparkSession.read.schema(entries.schema).parquet(index).drop("bucket", "chain")
-    kept = F.coalesce("keep_id", "id")
-    return keys.join(found, ["address", "digest"], "left").select(
+    entry = F.struct(F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
+    index = written(
+        texts.select("bucket", "address", entry.alias("entry")).repartition("bucket")
+        .groupBy("bucket", "address").agg(F.sort_array(F.collect_list("entry")).alias("chain")),
+        "text-index",
+    )
+    found = keys.join(directory, "address", "left").join(index, ["bucket", "address"], "left")
+    found = found.withColumn("entry", F.get(F.filter("chain", lambda e: e["digest"] == F.col("digest")), F.lit(0)))
+    kept = F.coalesce("entry.keep_id", "id")
+    return found.select(
         F.col("id").alias(id_col),
         kept.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("entry.group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("id").eqNullSafe(kept).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.extendible import place
@@ -22,14 +22,7 @@ def assign_shards(
     their position. A text longer than the limit has a shard to itself. An
     empty table gives no rows; a null id counts as a value.
     """
-    text_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        text_bytes.alias("weight"),
-        F.xxhash64(F.col(id_col)).alias("address"),
-        F.xxhash64(F.monotonically_increasing_id(), F.lit("position")).alias("overflow"),
-    )
-    placed = place(written(rows, "shard-addresses"), max_bytes)
+    placed = _placed(docs, F.col(id_col), F.col(id_col), F.col(text_col), max_bytes)
     return placed.select(
         F.col("id").alias(id_col),
         F.col("weight").alias("n_bytes"),
@@ -39,8 +32,23 @@ def assign_shards(
     )
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id") -> None:
-    """Writes ``docs``, whose ids are unique, as one folder ``shard=<prefix>``
-    per shard. As every shard fits the limit, one task writes each."""
-    shards = assign_shards(docs, max_bytes, id_col).select(id_col, F.concat(F.lit("p"), "shard").alias("shard"))
-    docs.drop("shard").join(shards, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+def _placed(docs: DataFrame, row: Column, key: Column, text: Column, max_bytes: int) -> DataFrame:
+    """The bucket of every row by its ``key``; ``row`` names it in the result."""
+    rows = docs.select(
+        row.alias("id"),
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("weight"),
+        F.xxhash64(key).alias("address"),
+        F.xxhash64(F.monotonically_increasing_id(), F.lit("position")).alias("overflow"),
+    )
+    return place(written(rows, "shard-addresses"), max_bytes)
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Writes all rows of ``docs`` as one folder ``shard=p<prefix>`` per shard. As
+    every shard fits the limit, one task writes each. Rows may share an id or
+    have none; a column ``shard`` of ``docs`` is replaced."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"])
+    rows = written(docs.select(whole.alias("row"), F.monotonically_increasing_id().alias("id")), "shard-rows")
+    placed = _placed(rows, F.col("id"), F.col("row")[id_col], F.col("row")[text_col], max_bytes)
+    shards = placed.select("id", F.concat(F.lit("p"), "bucket").alias("shard"))
+    rows.join(shards, "id").select("row.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
