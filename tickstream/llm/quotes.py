@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstream.operators.graph import connected_components
 from tickstream.session import written
 
 _MARKS = re.compile(r"[ \t]*((?:>[ \t]?)+)(.*)", re.S)
@@ -112,15 +111,34 @@ def link_quotes(
 
     sources = quotes.groupBy("id", "original").agg(F.struct(quoted(WHOLE), quoted(BELOW), quoted(LINE), "original").alias("match"))
     replies = written(sources.groupBy("id").agg(F.max("match")["original"].alias("reply_to")), "replies")
-    threads = connected_components(replies).withColumnRenamed("node", "id")
+    threads = first_messages(replies)
     return (
         parsed.join(replies, "id", "left").join(threads, "id", "left")
-        .select(F.coalesce("component", "id").alias("conversation_id"), F.col("id").alias(id_col), "reply_to",
+        .select(F.coalesce("first", "id").alias("conversation_id"), F.col("id").alias(id_col), "reply_to",
                 F.col("role").alias(role_col), F.col("text").alias(text_col))
         .orderBy("conversation_id", id_col)
     )
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """``id`` and ``first``, the start of its conversation, for each row of
+    ``replies`` (``id``, ``reply_to``; a message answers an earlier one only).
+
+    Every message that does not yet know the start takes over what the message
+    it points at points at. That doubles the distance each time, and those that
+    have arrived at the start take no further part."""
+    answers = replies.select(F.col("id").alias("reply_to"), F.lit(True).alias("open"))
+    known = replies.join(answers, "reply_to", "left").select(
+        "id", F.col("reply_to").alias("first"), F.coalesce("open", F.lit(False)).alias("open")
+    )
+    known = written(known, "conversation-starts")
+    while not known.where("open").isEmpty():
+        above = known.select(F.col("id").alias("first"), F.col("first").alias("next"), F.col("open").alias("next_open"))
+        moved = known.where("open").join(above, "first").select("id", F.col("next").alias("first"), F.col("next_open").alias("open"))
+        known = written(known.where("NOT open").unionByName(moved), "conversation-starts")
+    return known.drop("open")
+
+
 def latest_earlier(originals: DataFrame, quotes: DataFrame) -> DataFrame:
     """The rows of ``quotes`` with ``original``: the greatest ``id`` in
     ``originals`` below their own with the same ``key``; without one they go.
