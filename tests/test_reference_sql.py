@@ -137,6 +137,9 @@ CASES = {
         reference_sql.SYMBOL_CORRELATION_SQL,
         ["symbol_a", "symbol_b"],
     ),
+    "order_flow": (analytics_jobs.order_flow, reference_sql.ORDER_FLOW_SQL, ["symbol", "minute_start"]),
+    "market_index": (analytics_jobs.market_index, reference_sql.MARKET_INDEX_SQL, ["asset_class", "minute_start"]),
+    "strategy_backtest": (analytics_jobs.strategy_backtest, reference_sql.STRATEGY_BACKTEST_SQL, ["symbol"]),
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import analytics as A
 from tickstream.operators import records as R
-from tickstream.operators import scans, series, sketches
+from tickstream.operators import scans, series, sketches, trading
 from tickstream.sources import tables as T
 
 # The UTC dates [start, end) of the landed data period, used by the reports
@@ -166,3 +166,18 @@ def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About 1% of valid trades, each kept independently."""
     return sketches.sampled_trades(_trades(spark, tables_dir))
+
+
+def order_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer- and seller-driven trades and volume per symbol and minute."""
+    return trading.order_flow(_trades(spark, tables_dir))
+
+
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price index per asset class, minute by minute."""
+    return trading.market_index(_trades(spark, tables_dir), T.watchlist(spark, tables_dir))
+
+
+def strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a moving-average rule would have earned per watchlist symbol."""
+    return trading.strategy_backtest(_trades(spark, tables_dir), T.watchlist(spark, tables_dir))

@@ -248,3 +248,88 @@ SELECT symbol, {SUMMARY_MEASURES_SQL}, count(DISTINCT arrival_second) AS live_do
 FROM forwarded GROUP BY symbol
 """
 )
+
+ORDER_FLOW_SQL = _sql(
+    """
+, priced AS (
+  SELECT *, lag(price) OVER (PARTITION BY symbol ORDER BY ts_ms, arrival_ms, topic, "partition", "offset") AS before
+  FROM valid_trades WHERE price > 0
+),
+sided AS (
+  SELECT symbol, ts_ms, volume,
+         last_value(CASE WHEN price > before THEN 1 WHEN price < before THEN -1 END IGNORE NULLS) OVER (
+           PARTITION BY symbol ORDER BY ts_ms, arrival_ms, topic, "partition", "offset" ROWS UNBOUNDED PRECEDING
+         ) AS side
+  FROM priced
+  UNION ALL SELECT symbol, ts_ms, volume, NULL FROM valid_trades WHERE price <= 0
+)
+SELECT symbol, (ts_ms // 60000) * 60000 AS minute_start,
+       count(*) FILTER (WHERE side = 1) AS n_buy, count(*) FILTER (WHERE side = -1) AS n_sell,
+       count(*) FILTER (WHERE side IS NULL) AS n_open,
+       coalesce(sum(volume) FILTER (WHERE side = 1), 0) AS buy_volume,
+       coalesce(sum(volume) FILTER (WHERE side = -1), 0) AS sell_volume,
+       coalesce(sum(volume) FILTER (WHERE side IS NULL), 0) AS open_volume
+FROM sided GROUP BY ALL
+"""
+)
+
+MARKET_INDEX_SQL = _sql(
+    f"""
+, closes AS (
+  SELECT asset_class, symbol, (ts_ms // 60000) * 60000 AS minute_start, arg_max(price, {_ORDER}) AS close
+  FROM valid_trades JOIN (SELECT DISTINCT symbol, asset_class FROM watchlist WHERE asset_class IS NOT NULL) USING (symbol)
+  WHERE price > 0 GROUP BY ALL
+),
+members AS (SELECT asset_class, symbol, min(minute_start) AS first FROM closes GROUP BY ALL),
+starts AS (SELECT asset_class, max(first) AS start FROM members GROUP BY ALL),
+asked AS (
+  SELECT m.*, s.symbol FROM (SELECT asset_class, minute_start, count(*) AS n_traded FROM closes GROUP BY ALL) m
+  JOIN members s USING (asset_class)
+),
+latest AS (
+  SELECT a.*, c.close FROM asked a ASOF JOIN closes c
+  ON a.asset_class = c.asset_class AND a.symbol = c.symbol AND a.minute_start >= c.minute_start
+),
+base AS (
+  SELECT l.asset_class, l.symbol, l.close AS base FROM latest l JOIN starts s
+  ON l.asset_class = s.asset_class AND l.minute_start = s.start
+)
+SELECT asset_class, minute_start, 100 * avg(close / base) AS index_value, max(n_traded) AS n_traded
+FROM latest JOIN base USING (asset_class, symbol) JOIN starts USING (asset_class)
+WHERE minute_start >= start GROUP BY ALL
+"""
+)
+
+STRATEGY_BACKTEST_SQL = _sql(
+    f"""
+, bars AS (
+  SELECT symbol, (ts_ms // 60000) * 60000 AS minute_start, arg_max(price, {_ORDER}) AS close
+  FROM valid_trades WHERE symbol IN (SELECT symbol FROM watchlist) GROUP BY ALL
+),
+closes AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY minute_start) AS i FROM bars WHERE close > 0),
+means AS (
+  SELECT a.symbol, a.i, avg(b.close) FILTER (WHERE b.i > a.i - 10) AS fast, avg(b.close) AS slow
+  FROM closes a JOIN closes b ON a.symbol = b.symbol AND b.i BETWEEN a.i - 59 AND a.i
+  WHERE a.i >= 60 GROUP BY ALL
+),
+held AS (
+  SELECT c.symbol, c.i, c.close, coalesce(m.fast - m.slow > 1e-11 * m.slow, false) AS holds
+  FROM closes c LEFT JOIN means m ON c.symbol = m.symbol AND c.i = m.i
+),
+steps AS (
+  SELECT *, lag(holds, 1, false) OVER w AS held, lag(close) OVER w AS before FROM held
+  WINDOW w AS (PARTITION BY symbol ORDER BY i)
+),
+grown AS (
+  SELECT *, exp(sum(CASE WHEN held THEN ln(close / before) ELSE 0 END) OVER (
+    PARTITION BY symbol ORDER BY i ROWS UNBOUNDED PRECEDING)) AS grown
+  FROM steps
+),
+falls AS (
+  SELECT *, 1 - grown / max(grown) OVER (PARTITION BY symbol ORDER BY i ROWS UNBOUNDED PRECEDING) AS fall FROM grown
+)
+SELECT symbol, count(*) AS n_closes, count(*) FILTER (WHERE holds AND NOT held) AS n_entries,
+       arg_max(grown, i) AS growth, arg_max(close, i) / arg_min(close, i) AS hold_growth, max(fall) AS max_drawdown
+FROM falls GROUP BY symbol
+"""
+)
