@@ -10,6 +10,7 @@ from tickstream.operators import analytics as A
 from tickstream.operators import archive as AR
 from tickstream.operators import frames as FR
 from tickstream.operators import legacy as L
+from tickstream.operators import rebuild as RB
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
 from tickstream.plans import (
@@ -95,6 +96,7 @@ CASES = {
         ["symbol", "trade_date"],
     ),
     "archive_compaction": (archive_jobs.archive_compaction, AR.ARCHIVE_COMPACTION_SQL, ["path", "line_no"]),
+    "archive_rebuild": (archive_jobs.archive_rebuild, RB.ARCHIVE_REBUILD_SQL, ["path", "line_no"]),
     "frame_decode": (feed_jobs.frame_decode, FR.FRAME_DECODE_SQL, ["frame_seq"]),
     "frame_trades": (feed_jobs.frame_trades, FR.FRAME_TRADES_SQL, ["frame_seq", "pos"]),
     "ingest_counts": (feed_jobs.ingest_counts, FR.INGEST_COUNTS_SQL, ["frame_seq"]),

@@ -287,3 +287,31 @@ def test_event_time_windows_drop_what_comes_too_late(spark):
     for windows in (ET.read_event_time_summary(spark, f"{work}/out"), replayed):
         found = {(r.ms - start) // 60_000: (r.n_trades, r.price_total) for r in windows.withColumn("ms", F.unix_millis("window_start")).collect()}
         assert found == {0: (1, 2.0), 1: (1, 8.0), 2: (2, 8.0)}
+
+
+def test_added_topic_corrects_its_seconds_and_followers(spark):
+    """A second topic brings a trade for a known second, one for a new symbol and a bad record."""
+    work = tempfile.mkdtemp(prefix="corrections-")
+    first = _files()
+    more = [
+        ("retry", *_record(0, BASE + 1_900, "AAA", 9.0, BASE + 1_000, 1.0)[1:]),
+        ("retry", *_record(1, BASE + 1_900, "NEW", 3.0, BASE + 1_000, 1.0)[1:]),
+        ("retry", *_record(2, BASE + 1_900, "AAA", 0, 0, 0, value="{")[1:]),
+    ]
+    _stage(spark, first, f"{work}/in")
+    stream = topic_file_stream(spark, f"{work}/in")
+    new = stream_jobs.correct_live_view(spark, stream, work).collect()
+    assert len(new) == len(_expected_docs(spark, first, 1000)) and all(r.n_before == 0 for r in new)
+
+    for again in (False, True):  # the second time the same records land once more
+        _stage(spark, [*first, more, more][: 5 if again else 4], f"{work}/in")
+        corrected = stream_jobs.correct_live_view(spark, topic_file_stream(spark, f"{work}/in"), work)
+        second = (BASE + 1_900) // 1000
+        found = sorted((r.batch_id, r.symbol, r.n_before, r.numberOfTrades) for r in corrected.collect())
+        assert found == ([] if again else [(second, "AAA", 2, 3), (second, "NEW", 0, 1)])
+        view = sorted(LV.read_live_view(spark, f"{work}/view").collect())
+        assert view == sorted(CF.read_change_feed(spark, f"{work}/feed").collect())
+        expected = _expected_docs(spark, [*first, more], 1000)
+        assert {(r.batch_id, r.symbol): r.volume.total for r in view} == {k: e.volume_total for k, e in expected.items()}
+    bad = spark.read.parquet(f"{work}/view_quarantine").where("topic = 'retry'").collect()
+    assert [r.offset for r in bad] == [2]

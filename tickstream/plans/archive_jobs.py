@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import measures as M
-from tickstream.functions.timecols import calendar_timestamp
+from tickstream.functions.timecols import calendar_timestamp, utc_date
 from tickstream.operators import archive as AR
+from tickstream.operators import rebuild as RB
 from tickstream.operators import records as R
 from tickstream.operators import summary as S
-from tickstream.session import new_work_dir
+from tickstream.session import new_work_dir, written
 from tickstream.sinks import tables as W
 from tickstream.sinks.topic import number_records, send_to_broker
 from tickstream.sources import tables as T
+from tickstream.streaming.archive import ARCHIVE_CSV_OPTIONS
 
 
 def archive_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +55,38 @@ def run_archive_compaction(lines: DataFrame, out_dir: str) -> dict[str, str]:
 def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive as a typed table partitioned by trade date."""
     out = new_work_dir(spark, "archive_compaction")
-    written = run_archive_compaction(T.archive_lines(spark, tables_dir), out)
-    table = spark.read.parquet(written["table"])
+    table = spark.read.parquet(run_archive_compaction(T.archive_lines(spark, tables_dir), out)["table"])
     return table.select("path", "line_no", "price", "symbol", "ts_ms", "volume", "trade_date")
 
 
+def run_archive_rebuild(lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Writes a clean copy of a faulty archive under ``out_dir`` and returns the
+    path of each part: ``archive``, headerless CSV files by trade date that
+    :func:`run_batch_summary` reads; ``trades``, the same trades with the path and
+    line they came from; ``dropped``, each file left out with the one it repeats;
+    and ``quarantine``, bad lines with raw text and reason. Every run writes new
+    versions, and the old archive stays as it is."""
+    spark = lines.sparkSession
+    trades = written(RB.repaired_trades(lines), "archive_rebuild")
+    dropped = W.write_version(RB.repeated_files(trades), f"{out_dir}/dropped")
+    kept = trades.join(spark.read.parquet(dropped).select("path"), "path", "left_anti")
+    table = W.write_version(kept.select("path", "line_no", "price", "symbol", "ts_ms", "volume"), f"{out_dir}/trades")
+    csv = spark.read.parquet(table).select("price", "symbol", "ts_ms", "volume", utc_date("ts_ms").alias("trade_date"))
+    csv = csv.hint("rebalance", "trade_date")
+    return {
+        "archive": W.write_version(csv, f"{out_dir}/archive", ["trade_date"], "csv", ARCHIVE_CSV_OPTIONS),
+        "trades": table,
+        "dropped": dropped,
+        "quarantine": W.write_quarantine(AR.archive_quarantine(lines), f"{out_dir}/quarantine"),
+    }
+
+
+def archive_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trades of the archive without replayed files, bad lines or times in seconds."""
+    out = new_work_dir(spark, "archive_rebuild")
+    return spark.read.parquet(run_archive_rebuild(T.archive_lines(spark, tables_dir), out)["trades"])
+
+
 def run_backfill_merge(target_root: str, source: DataFrame) -> str:
     """Merge ``source`` trades into the versioned tuple table of the typed
     archive at ``target_root`` (``symbol, ts_ms, price, volume, n,

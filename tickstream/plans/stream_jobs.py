@@ -72,6 +72,22 @@ def summary_change_feed(spark: SparkSession, tables_dir: str, after_batch_id: in
     return CF.read_change_feed(spark, f"{view}_feed")
 
 
+def correct_live_view(spark: SparkSession, records: DataFrame, root: str, interval_ms: int = 1_000) -> DataFrame:
+    """Takes what is new in a stream of records into the live view under ``root``
+    and sends the documents that this changed to the view's followers. Returns these
+    documents (see :func:`tickstream.streaming.live.corrected_documents`).
+
+    The stream goes on where the last call stopped, so a topic added to it corrects
+    the seconds in which its trades arrived, and records taken in before change and
+    send nothing. Bad records are set aside."""
+    view = f"{root}/view"
+    since = LV.next_epoch(spark, view)
+    decoded = DC.decode_records(records)
+    LV.start_live_summary(decoded, view, f"{root}/checkpoint", interval_ms, DRAIN, "epoch").awaitTermination()
+    CF.run_change_feed(spark, view, f"{root}/feed", f"{root}/feed_checkpoint").awaitTermination()
+    return LV.corrected_documents(spark, view, since)
+
+
 def run_stream_fanout(
     spark: SparkSession,
     records: DataFrame,

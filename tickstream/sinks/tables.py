@@ -63,7 +63,13 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(version_path(root, versions[-1]))
 
 
-def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def write_version(
+    df: DataFrame,
+    root: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> str:
     """Write ``df`` as the next version of the table at ``root``."""
     spark = df.sparkSession
     versions = committed_versions(spark, root)
@@ -71,7 +77,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.options(**(options or {})).format(fmt).save(target)
     return target
 
 

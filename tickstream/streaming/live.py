@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import measures as M
 from tickstream.functions.timecols import unit_index
 from tickstream.sinks.changes import latest_rows, write_changes
+from tickstream.sinks.tables import make_folder
 from tickstream.streaming.decoded import IDENTITY, set_aside_bad
 
 KEYS = ["batch_id", "symbol"]
@@ -88,3 +89,21 @@ def start_live_summary(
 def read_live_view(spark: SparkSession, view_path: str) -> DataFrame:
     """The live view's current documents, whichever layout wrote it."""
     return latest_rows(spark.read.schema(LIVE_DOC_DDL).parquet(view_path), KEYS).select(*DOC_COLUMNS)
+
+
+def next_epoch(spark: SparkSession, view_path: str) -> int:
+    """The number above those of all micro-batches that wrote to the live view."""
+    make_folder(spark, view_path)
+    last = spark.read.schema(LIVE_DOC_DDL).parquet(view_path).agg(F.max("epoch")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def corrected_documents(spark: SparkSession, view_path: str, since_epoch: int) -> DataFrame:
+    """The documents that micro-batches from ``since_epoch`` on wrote, as they now
+    stand. ``n_before`` is the number of trades each had before, 0 when it is new."""
+    changes = spark.read.schema(LIVE_DOC_DDL).parquet(view_path)
+    before = latest_rows(changes.where(F.col("epoch") < since_epoch), KEYS)
+    before = before.select(*KEYS, F.col("numberOfTrades").alias("n_before"))
+    now = latest_rows(changes.where(F.col("epoch") >= since_epoch), KEYS).join(before, KEYS, "left")
+    n_before = F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before")
+    return now.select(*DOC_COLUMNS[:-1], n_before, DOC_COLUMNS[-1])
