@@ -93,7 +93,7 @@ def linked_fingerprints(values: DataFrame, max_bits: int) -> DataFrame:
     meets = (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
     close = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(apart) <= max_bits)
     accepted = reduce(Column.__or__, map(first_match, range(n)))
-    return a.join(b, meets & close & accepted).select(
+    return a.join(b.hint("merge"), meets & close & accepted).select(
         F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")
     )
 
