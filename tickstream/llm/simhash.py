@@ -117,7 +117,7 @@ def near_duplicates(
     )
     roots = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     verdicts = groups.join(roots, "component").select("fingerprint", "component_id")
-    return found.join(verdicts, "fingerprint").select(
+    return found.join(verdicts.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
