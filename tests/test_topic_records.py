@@ -4,9 +4,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tickstream.operators import records as R
+from tickstream.operators.frames import frame_units
 from tickstream.plans import archive_jobs, feed_jobs, record_jobs
 from tickstream.session import new_work_dir
+from tickstream.sinks.topic import number_more_records
 from tickstream.sources import tables as T
+from tickstream.streaming import feed
 from tickstream.streaming import live as LV
 from tickstream.streaming.decoded import decode_records
 from tickstream.streaming.feed import start_feed_to_topic
@@ -56,6 +59,36 @@ def test_streamed_records_go_on_numbering(spark):
     assert _live_trades(spark, f"{work}/out/topic", f"{work}/live") == 12
 
 
+def test_a_busy_partition_is_numbered_and_written_by_many_tasks(spark, monkeypatch):
+    made_up = spark.range(600).select(
+        F.lit("t").alias("topic"), F.lit("A").alias("key"), F.lit("x").alias("value"), "id",
+        F.when(F.col("id") >= 5, F.timestamp_seconds(F.floor(F.col("id") / 7) * 11)).alias("timestamp"),
+    )
+    sent = spark.createDataFrame([("t", p, 10) for p in range(8)], "topic string, partition int, n long")
+    numbered = number_more_records(made_up, ["timestamp", "id"], sent)
+    assert all(r.offset == r.id + 10 for r in numbered.collect()) and numbered.count() == 600
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "row_number()" in line and "Window" in line]
+    assert windows and all("_minute" in line for line in windows)
+
+    monkeypatch.setattr(feed, "FILE_SPAN", 10)
+    work = new_work_dir(spark, "busy")
+    frame = '{"type":"trade","data":[{"p":1,"s":"A","t":1,"v":2}]}'
+    units = frame_units(spark.range(200).select(
+        F.col("id").alias("frame_seq"), F.timestamp_seconds("id").alias("received_at"), F.lit(frame).alias("value")
+    ))
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge_small)
+    spark.conf.set(merge_small, "false")
+    try:
+        feed.FeedToTopicWriter(spark.createDataFrame([("A",)], "symbol string"), work)(units, 0)
+    finally:
+        spark.conf.set(merge_small, before)
+    for name in ("topic", "ingest_counts"):
+        assert spark.read.parquet(f"{work}/{name}").count() == 200
+        assert spark.read.parquet(f"{work}/{name}").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_repartitioned_records_against_pandas(spark, odd_dir):
     found = record_jobs.topic_repartition(spark, odd_dir).toPandas()
     landed = T.trade_records(spark, odd_dir).distinct().toPandas()

@@ -7,6 +7,8 @@ drop records landed twice and see gaps.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,24 @@ def number_records(records: DataFrame, order: list[str], partitions: int = PARTI
 
 def number_more_records(records: DataFrame, order: list[str], sent: DataFrame | None, partitions: int = PARTITIONS) -> DataFrame:
     """As :func:`number_records` for one micro-batch, going on after the ``n``
-    records per ``topic`` and ``partition`` that ``sent`` lists."""
-    placed = records.withColumn("partition", topic_partition(partitions))
-    place = F.row_number().over(Window.partitionBy("topic", "partition").orderBy(*order)).cast("bigint") - 1
-    numbered = placed.withColumn("offset", place)
+    records per ``topic`` and ``partition`` that ``sent`` lists. The first column
+    of ``order`` is a timestamp.
+
+    Records are numbered within each minute, after those of all minutes before,
+    so that no task sorts a whole partition and nothing is written on the way."""
+    placed = records.withColumn("partition", topic_partition(partitions)).withColumn(
+        "_minute", F.date_trunc("minute", order[0])
+    )
+    keys = ["topic", "partition", "_minute"]
+    counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start")
+    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    numbered = placed.withColumn("offset", place).join(starts, same)
+    numbered = numbered.withColumn("offset", F.col("offset") + F.col("_start")).drop("_minute", *starts.columns)
     if sent is None:
         return numbered
     before = sent.groupBy("topic", "partition").agg(F.sum("n").alias("n_sent"))

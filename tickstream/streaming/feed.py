@@ -19,6 +19,8 @@ from tickstream.sinks.topic import number_more_records
 
 #: Name of the observed figures in a query's progress.
 INGEST_METRICS = "ingest"
+#: Frames, or offsets of each partition, whose rows share an output file.
+FILE_SPAN = 100_000
 
 
 class FeedToTopicWriter:
@@ -39,9 +41,11 @@ class FeedToTopicWriter:
                 "quarantine": FR.bad_units(units),
                 "ingest_counts": FR.unit_counts(units, self.watchlist),
             }
+            counters = {"topic": "offset", "sent": "partition", "quarantine": "frame_seq", "ingest_counts": "frame_seq"}
             for name, df in outputs.items():
                 tag = F.lit(epoch).cast("bigint").alias("epoch")
-                W.replace_partitions(df.select("*", tag), f"{self.out_dir}/{name}", ["epoch"])
+                slot = F.floor(F.col(counters[name]) / FILE_SPAN).alias("_slot")
+                W.replace_partitions(df.select("*", tag, slot), f"{self.out_dir}/{name}", ["epoch"], spread_by=["_slot"])
         finally:
             units.unpersist()
 
