@@ -14,6 +14,13 @@ def _decode(spark, values, strict=False):
     return [(r.price, r.symbol, r.ts_ms, r.volume, r.reason) for r in rows]
 
 
+def test_each_text_is_parsed_once_even_below_a_filter(spark):
+    records = spark.range(3).select(F.concat(F.lit('{"s":"A","p":'), "id", F.lit("}")).alias("value"))
+    plan = with_trade_decoded(records).where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert not [line for line in plan.splitlines() if "Filter" in line and "try_cast" in line]
+
+
 def test_text_after_the_object_is_bad(spark):
     good = '{"p":1,"s":"A","t":1,"v":2}'
     values = [good, f" {good} ", f"{good} junk", f'{good}{{"p":1', f"{good},{good}"]
