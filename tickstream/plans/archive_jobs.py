@@ -15,6 +15,7 @@ from tickstream.session import new_work_dir, written
 from tickstream.sinks import tables as W
 from tickstream.sinks.topic import number_records, send_to_broker
 from tickstream.sources import tables as T
+from tickstream.sources.archive import archive_as_lines, archive_in_reading_order, numbered_lines
 from tickstream.streaming.archive import ARCHIVE_CSV_OPTIONS
 
 
@@ -180,14 +181,15 @@ def run_batch_summary(
     """
     if not archive_path:
         raise ValueError("an archive input path is required")
-    from tickstream.sources.archive import archive_as_lines
-
-    lines = archive_as_lines(spark, archive_path)
-    docs = batch_summary_documents(lines, run_id, on_error)
+    lines = archive_in_reading_order(spark, archive_path)
+    if on_error == "fail":
+        fail_on_bad_lines(archive_as_lines(spark, archive_path))
+    docs = batch_summary_documents(lines, run_id)
     if docs.isEmpty():
         return view_path
     if on_error != "fail":
-        W.write_quarantine(AR.archive_quarantine(lines), f"{view_path}_quarantine/run_id={run_id}")
+        bad = numbered_lines(AR.archive_quarantine(lines), lines)
+        W.write_quarantine(bad, f"{view_path}_quarantine/run_id={run_id}")
     W.replace_partitions(docs, view_path, ["run_id"])
     return view_path
 

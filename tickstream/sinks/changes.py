@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 from tickstream.sinks import tables as W
 
 
-def write_changes(rows: DataFrame, path: str, epoch: int, spread_by: str, partition_by: list[str] | None = None) -> None:
+def write_changes(rows: DataFrame, path: str, epoch: int, spread_by: str | None, partition_by: list[str] | None = None) -> None:
     """Writes the rows that micro-batch ``epoch`` changed, in folders by
-    ``partition_by`` and epoch. ``spread_by`` is a column to share them out by."""
-    tagged = rows.withColumn("epoch", F.lit(epoch).cast("bigint")).withColumn("_slot", F.col(spread_by))
-    W.replace_partitions(tagged, path, [*(partition_by or []), "epoch"], spread_by=["_slot"])
+    ``partition_by`` and epoch. ``spread_by`` is a column to share them out by; without it, every task writes the
+    rows it has to a file of its own."""
+    tagged = rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+    folders = [*(partition_by or []), "epoch"]
+    if spread_by is None:
+        W.overwrite_partitions(tagged, path, folders)
+    else:
+        W.replace_partitions(tagged.withColumn("_slot", F.col(spread_by)), path, folders, spread_by=["_slot"])
 
 
 def latest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The current row of each key, without ``epoch``."""
+    """The current row of each key, without ``epoch``. A micro-batch writes each key
+    once, so the changes of a single one are all current and need no comparing."""
+    if len(changes.select("epoch").distinct().limit(2).collect()) < 2:
+        return changes.drop("epoch")
     last = changes.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
     return changes.join(last, [*keys, "epoch"], "left_semi").drop("epoch")

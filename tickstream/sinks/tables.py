@@ -125,6 +125,13 @@ def replace_partitions(
     df = df.repartition(*keys).sortWithinPartitions(*partition_by)
     if spread_by:
         df = df.drop(*spread_by)
+    overwrite_partitions(df, path, partition_by, fmt, options)
+
+
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """As :func:`replace_partitions`, with rows written by the tasks that have them."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.options(**(options or {})).format(fmt).save(path)
 

@@ -51,7 +51,8 @@ class LiveSummaryWriter:
             valid = changed.where("bad IS NULL")
             if not valid.isEmpty():
                 docs = M.nest_document(M.finish_summary(valid, KEYS), KEYS, F.lit(int(time.time() * 1000)))
-                write_changes(docs.select(*DOC_COLUMNS), self.view_path, epoch, "batch_id", self.partition_by)
+                spread_by = "batch_id" if self.partition_by else None
+                write_changes(docs.select(*DOC_COLUMNS), self.view_path, epoch, spread_by, self.partition_by)
             bad = changed.where("bad IS NOT NULL").select("bad.*")
             if not bad.isEmpty():
                 set_aside_bad(bad, self.quarantine_path, epoch)
