@@ -237,3 +237,16 @@ def test_approx_price_quantiles_rank_bound(spark, sf001):
             lo = np.searchsorted(prices, value, side="left") + 1
             hi = np.searchsorted(prices, value, side="right")
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (sym, q)
+
+
+def test_late_drops_are_counted_on_one_row_per_arrival_and_window(spark, monkeypatch):
+    # Made-up trades (symbol, ts_ms, arrival_ms): 50 on time, 50 as late as each other, one later still.
+    rows = [("A", 200_000 + i, 200_100 + i) for i in range(50)] + [("A", 1_000 + i, 300_000) for i in range(50)] + [("B", 60_000, 300_000)]
+    trades = spark.createDataFrame(rows, "symbol string, ts_ms bigint, arrival_ms bigint")
+    trades = trades.withColumn("price", F.lit(1.0)).withColumn("volume", F.lit(1.0))
+    kept = []
+    monkeypatch.setattr(ET, "materialize", lambda df: kept.append(df.count()) or df)
+    got = {tuple(r) for r in ET.late_drop_report(trades).collect()}
+    late = 200_049 - 10_000
+    assert got == {("A", 100, 50, late - 60_000), ("B", 1, 1, late - 120_000)}
+    assert kept == [3]

@@ -73,11 +73,15 @@ def with_watermark_replay(
 ) -> DataFrame:
     """Trades with ``window_ms``, the watermark before their arrival batch
     (``watermark_ms``, null before any data) and ``dropped``."""
-    t = materialize(
-        trades.select("symbol", "price", "volume", "ts_ms", "arrival_ms").withColumn(
-            "arrival_batch", unit_index("arrival_ms", batch_ms)
-        )
+    t = trades.select("symbol", "price", "volume", "ts_ms", "arrival_ms").withColumn(
+        "arrival_batch", unit_index("arrival_ms", batch_ms)
     )
+    return _with_watermark(materialize(t.withColumn("window_ms", floor_ms("ts_ms", width_ms))), width_ms, delay_ms, batch_ms)
+
+
+def _with_watermark(t: DataFrame, width_ms: int, delay_ms: int, batch_ms: int) -> DataFrame:
+    """Adds ``watermark_ms`` and ``dropped`` to rows that have an ``arrival_batch``, a
+    ``window_ms`` and their greatest trade time ``ts_ms``. Reads ``t`` several times."""
     hour = unit_index(F.col("arrival_batch") * batch_ms, MS_PER_HOUR)
     per_batch = t.groupBy("arrival_batch").agg(F.max("ts_ms").alias("greatest")).withColumn("hour", hour)
     # The maximum of all hours before, over one row per hour, and of the same hour's batches before.
@@ -88,10 +92,8 @@ def with_watermark_replay(
     marks = per_batch.withColumn("greatest", F.max("greatest").over(batches_before)).join(hours, "hour").select(
         "arrival_batch", (F.greatest("greatest", "before") - F.lit(delay_ms)).alias("watermark_ms")
     )
-    joined = t.join(marks, "arrival_batch")
-    window_ms = floor_ms("ts_ms", width_ms)
-    dropped = F.coalesce(window_ms + F.lit(width_ms) <= F.col("watermark_ms"), F.lit(False))
-    return joined.withColumn("window_ms", window_ms).withColumn("dropped", dropped)
+    dropped = F.coalesce(F.col("window_ms") + F.lit(width_ms) <= F.col("watermark_ms"), F.lit(False))
+    return t.join(marks, "arrival_batch").withColumn("dropped", dropped)
 
 
 def interval_summary_event(
@@ -110,11 +112,16 @@ def interval_summary_event(
 def late_drop_report(
     trades: DataFrame, width_ms: int = 60_000, delay_ms: int = 10_000, batch_ms: int = 1_000
 ) -> DataFrame:
-    """Per symbol: trades, trades dropped as late and the worst lateness."""
-    marked = with_watermark_replay(trades, width_ms, delay_ms, batch_ms)
+    """Per symbol: trades, trades dropped as late and the worst lateness.
+
+    A symbol's trades of one window that arrive in one batch are dropped or kept
+    together, so they are counted first and go on as one row."""
+    keys = [unit_index("arrival_ms", batch_ms).alias("arrival_batch"), floor_ms("ts_ms", width_ms).alias("window_ms")]
+    counts = trades.groupBy(*keys, "symbol").agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("ts_ms"))
+    marked = _with_watermark(materialize(counts), width_ms, delay_ms, batch_ms)
     late_by = F.col("watermark_ms") - (F.col("window_ms") + F.lit(width_ms))
     return marked.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_trades"),
-        F.count(F.when(F.col("dropped"), 1)).alias("n_dropped"),
+        F.sum("n").alias("n_trades"),
+        F.coalesce(F.sum(F.when(F.col("dropped"), F.col("n"))), F.lit(0)).alias("n_dropped"),
         F.max(F.when(F.col("dropped"), late_by)).alias("max_late_ms"),
     )
