@@ -57,3 +57,14 @@ def test_the_rule_buys_after_a_rise(spark):
     # Held from 8 to 16, to 8 and to 2: after 16 and 8 the means are 12 to 9.33 and 12 to 10.67.
     assert (row.symbol, row.n_closes, row.n_entries) == ("A", 7, 1)
     assert (row.growth, row.hold_growth, row.max_drawdown) == pytest.approx((0.25, 0.5, 0.875))
+
+
+def test_a_symbol_of_two_classes_is_sorted_once(spark, monkeypatch):
+    trades = _trades(spark, [("A", 0, 2, 1), ("A", 1, 4, 1), ("B", MINUTE, 3, 1), ("A", MINUTE, 8, 1)])
+    listed = spark.createDataFrame([("A", "fx"), ("A", "crypto"), ("B", "fx")], "symbol string, asset_class string")
+    plans = []
+    monkeypatch.setattr(trading, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    index = {tuple(r) for r in trading.market_index(trades, listed).collect()}
+    assert index == {("crypto", 0, 100.0, 1), ("crypto", MINUTE, 200.0, 1), ("fx", MINUTE, 100.0, 2)}
+    grouped = next(line for line in plans[0].splitlines() if "max_by" in line)
+    assert "asset_class" not in grouped

@@ -86,12 +86,10 @@ def market_index(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     Prices of 0 or less don't count. A symbol listed in two classes is in both.
     """
     classes = watchlist.where("asset_class IS NOT NULL").select("symbol", "asset_class").distinct()
-    listed = trades.where(F.col("price") > 0.0).join(classes, "symbol")
-    closes = materialize(
-        listed.groupBy("asset_class", "symbol", floor_ms("ts_ms", MS_PER_MINUTE).alias("minute_start")).agg(
-            F.max_by("price", trade_order()).alias("close")
-        )
-    )
+    listed = trades.where(F.col("price") > 0.0).join(classes.select("symbol").distinct(), "symbol", "left_semi")
+    # Trades are sorted by these keys, and numbers sort faster than symbols.
+    by_minute = listed.groupBy(floor_ms("ts_ms", MS_PER_MINUTE).alias("minute_start"), "symbol")
+    closes = materialize(by_minute.agg(F.max_by("price", trade_order()).alias("close")).join(classes, "symbol"))
     minutes = closes.groupBy("asset_class", "minute_start").agg(F.count(F.lit(1)).alias("n_traded"))
     members = closes.groupBy("asset_class", "symbol").agg(F.min("minute_start").alias("first"))
     members = members.withColumn("start", F.max("first").over(Window.partitionBy("asset_class")))
