@@ -315,3 +315,17 @@ def test_added_topic_corrects_its_seconds_and_followers(spark):
         assert {(r.batch_id, r.symbol): r.volume.total for r in view} == {k: e.volume_total for k, e in expected.items()}
     bad = spark.read.parquet(f"{work}/view_quarantine").where("topic = 'retry'").collect()
     assert [r.offset for r in bad] == [2]
+
+
+def test_fanout_keeps_no_state_and_takes_each_record_once(spark):
+    """The second run brings a third trade of a known second; then all records land again."""
+    work = tempfile.mkdtemp(prefix="stateless-")
+    files = [[_record(i, BASE, "AAA", 1.0, BASE + late, 1.0) for i, late in enumerate((0, 1))], [_record(2, BASE, "AAA", 1.0, BASE + 2, 1.0)]]
+    for n in (1, 2):
+        _stage(spark, files[:n], f"{work}/in")
+        queries = stream_jobs.run_stream_fanout(spark, topic_file_stream(spark, f"{work}/in"), work)
+        assert not [p for q in queries for p in q.recentProgress if p.stateOperators]
+    DC.add_decoded(spark.read.parquet(f"{work}/in"), f"{work}/decoded")
+    assert spark.read.parquet(f"{work}/decoded").count() == AS.read_archive(spark, f"{work}/archive").count() == 3
+    doc = LV.read_live_view(spark, f"{work}/view").first()
+    assert (doc.numberOfTrades, doc.timestamp.avg) == (3, BASE + 1)

@@ -106,7 +106,8 @@ def finish_columns() -> list[Column]:
         (F.col("price_sum") / n).alias("price_avg"),
         F.col("ts_min").alias("ts_first"),
         F.col("ts_max").alias("ts_last"),
-        F.expr("cast((ts_sum - pmod(ts_sum, n)) div n as bigint)").alias("ts_avg"),
+        # Long decimals are slow to divide, and a single trade has nothing to average.
+        F.expr("if(n = 1, ts_min, cast((ts_sum - pmod(ts_sum, n)) div n as bigint))").alias("ts_avg"),
     ]
 
 

@@ -36,6 +36,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether any partition of the table at ``path`` was written."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and any("=" in status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema: str) -> DataFrame | None:
+    """The rows of a Parquet table whose partition ``column`` has one of ``values``,
+    or ``None`` without any such partition. Other partitions are not even listed."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if v is None else v for v in values]
+    folders = [f"{path}/{column}={name}" for name in names]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else None
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
     fs, hroot = _fs(spark, root)

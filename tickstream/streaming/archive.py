@@ -36,23 +36,20 @@ class ArchiveWriter:
 
     def __call__(self, arrived: DataFrame, epoch: int) -> None:
         folder = unit_index("arrival_ms", self.folder_ms)
-        arrived = arrived.withColumn("batch_id", folder).persist()
-        try:
-            valid = arrived.where("reason IS NULL")
+        arrived = arrived.withColumn("batch_id", folder)
+        valid = arrived.where("reason IS NULL")
+        if not valid.isEmpty():
             if epoch > 0:
                 hours = [row[0] for row in valid.select("hour").distinct().toLocalIterator()]
-                decoded = arrived.sparkSession.read.schema(DECODED_DDL).parquet(self.decoded_path)
-                decoded = decoded.where(F.col("hour").isin(hours) & F.col("reason").isNull()).withColumn("batch_id", folder)
+                decoded = W.read_partitions(arrived.sparkSession, self.decoded_path, "hour", hours, DECODED_DDL)
+                decoded = decoded.where("reason IS NULL").withColumn("batch_id", folder)
                 valid = decoded.join(valid.select("batch_id").distinct(), "batch_id", "left_semi")
             slot = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(self.files_per_folder))
             rows = valid.select("batch_id", "price", "symbol", "ts_ms", "volume", slot.alias("_slot"))
-            if not rows.isEmpty():
-                W.replace_partitions(rows, self.archive_path, ["batch_id"], "csv", ARCHIVE_CSV_OPTIONS, spread_by=["_slot"])
-            bad = arrived.where("reason IS NOT NULL")
-            if not bad.isEmpty():
-                set_aside_bad(bad, f"{self.archive_path}_quarantine", epoch)
-        finally:
-            arrived.unpersist()
+            W.replace_partitions(rows, self.archive_path, ["batch_id"], "csv", ARCHIVE_CSV_OPTIONS, spread_by=["_slot"])
+        bad = arrived.where("reason IS NOT NULL")
+        if not bad.isEmpty():
+            set_aside_bad(bad, f"{self.archive_path}_quarantine", epoch)
 
 
 def start_archive(

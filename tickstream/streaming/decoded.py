@@ -2,8 +2,13 @@
 
 Several jobs can follow one topic. Instead of each reading and decoding every
 record, one query decodes them, drops those landed twice, and adds the rest to a
-table with Spark's exactly-once file sink. The jobs follow that table, each at
-its own pace and from its own position, and can go back to it.
+table. The jobs follow that table, each at its own pace and from its own position,
+and can go back to it.
+
+The table itself tells which records were seen: copies of a record have its
+timestamp, so they can only lie in the same hour's folder. No identities are kept
+in memory, however long the history, and a micro-batch that is tried again adds
+just what its first attempt did not.
 """
 
 from __future__ import annotations
@@ -27,19 +32,36 @@ def decode_records(records: DataFrame) -> DataFrame:
     the ``reason`` and ``raw`` text. On a stream, Spark keeps the identities seen
     in its state store. Copies go first, as that also spreads the records of a
     large file over all tasks before they are decoded."""
-    return with_trade_decoded(records.dropDuplicates(IDENTITY)).select(
+    return _decoded(records.dropDuplicates(IDENTITY))
+
+
+def _decoded(records: DataFrame, *more: str) -> DataFrame:
+    return with_trade_decoded(records).select(
         *IDENTITY, F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw"),
-        "price", "symbol", "ts_ms", "volume", "reason", epoch_ms("timestamp").alias("arrival_ms"),
+        "price", "symbol", "ts_ms", "volume", "reason", epoch_ms("timestamp").alias("arrival_ms"), *more,
     )
 
 
+def add_decoded(records: DataFrame, path: str) -> None:
+    """Decodes those of ``records`` that the table at ``path`` lacks and adds them."""
+    spark = records.sparkSession
+    hour = unit_index(epoch_ms("timestamp"), MS_PER_HOUR).alias("hour")
+    # Copies meet in the task that writes their hour, so one shuffle does for both.
+    new = records.select(*IDENTITY, "value", "timestamp", hour).repartition("hour").distinct()
+    if W.has_partitions(spark, path):
+        hours = [row[0] for row in records.select(hour).distinct().toLocalIterator()]
+        known = W.read_partitions(spark, path, "hour", hours, DECODED_DDL)
+        if known is not None:
+            new = new.join(known.select("hour", *IDENTITY), ["hour", *IDENTITY], "left_anti").repartition("hour")
+    _decoded(new, "hour").write.mode("append").partitionBy("hour").parquet(path)
+
+
 def start_decoding(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Starts adding a stream of records to the table of decoded ones at
     ``path``, in a folder per hour of arrival. Returns the streaming query."""
-    decoded = decode_records(records).withColumn("hour", unit_index("arrival_ms", MS_PER_HOUR))
     return (
-        decoded.repartition("hour").writeStream.format("parquet").partitionBy("hour")
-        .option("path", path).option("checkpointLocation", checkpoint)
+        records.writeStream.foreachBatch(lambda landed, epoch: add_decoded(landed, path))
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 second"})).start()
     )
 
