@@ -50,11 +50,19 @@ def live_summary(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000)
 
 def _write_live_view(spark: SparkSession, tables_dir: str, interval_ms: int = 1_000) -> str:
     out = new_work_dir(spark, "live_summary")
-    decoded = DC.decode_records(_records_stream(spark, tables_dir))
-    LV.start_live_summary(decoded, f"{out}/view", f"{out}/checkpoint", interval_ms, DRAIN, "epoch").awaitTermination()
+    _run_live_summary(spark, _records_stream(spark, tables_dir), out, interval_ms)
     return f"{out}/view"
 
 
+def _run_live_summary(spark: SparkSession, records: DataFrame, root: str, interval_ms: int) -> None:
+    """Takes what is new in a stream of records into the live view under ``root``."""
+    decoded = f"{root}/decoded"
+    DC.start_decoding(records, decoded, f"{root}/decoding_checkpoint", DRAIN).awaitTermination()
+    LV.start_live_summary(
+        DC.decoded_stream(spark, decoded), f"{root}/view", f"{root}/checkpoint", interval_ms, DRAIN, "epoch"
+    ).awaitTermination()
+
+
 def topic_to_archive(spark: SparkSession, tables_dir: str, folder_ms: int = AS.BACKLOG_FOLDER_MS) -> DataFrame:
     """Valid trades appended to the CSV archive, read back."""
     out = new_work_dir(spark, "topic_to_archive")
@@ -82,8 +90,7 @@ def correct_live_view(spark: SparkSession, records: DataFrame, root: str, interv
     send nothing. Bad records are set aside."""
     view = f"{root}/view"
     since = LV.next_epoch(spark, view)
-    decoded = DC.decode_records(records)
-    LV.start_live_summary(decoded, view, f"{root}/checkpoint", interval_ms, DRAIN, "epoch").awaitTermination()
+    _run_live_summary(spark, records, root, interval_ms)
     CF.run_change_feed(spark, view, f"{root}/feed", f"{root}/feed_checkpoint").awaitTermination()
     return LV.corrected_documents(spark, view, since)
 
